@@ -100,3 +100,30 @@ def classify_call_time(c: Column | str) -> Column:
         .when(is_junk(v) | v.contains(F.lit(MAIL_WORD)), junk_label(original))
         .otherwise(F.lit(LABEL_NA))
     )
+
+
+# ---------------------------------------------------------------------------
+# The same rules in DuckDB SQL over a column named ``phrase``, used to check
+# the Spark expressions against an independent engine.
+# ---------------------------------------------------------------------------
+
+
+def _sql_any(v: str, words: list[str]) -> str:
+    return "(" + " OR ".join(f"contains({v}, '{w}')" for w in words) + ")"
+
+
+NORMALIZED_PHRASE_SQL = f"regexp_replace(lower(phrase), '{STRIP_PATTERN}', '', 'g')"
+HAS_ANYTIME_SQL = _sql_any(NORMALIZED_PHRASE_SQL, ANYTIME_WORDS)
+HAS_MORNING_SQL = _sql_any(NORMALIZED_PHRASE_SQL, MORNING_WORDS)
+HAS_EVENING_SQL = _sql_any(NORMALIZED_PHRASE_SQL, EVENING_WORDS)
+IS_WORKING_HOURS_SQL = f"regexp_matches({NORMALIZED_PHRASE_SQL}, '{WORKING_HOURS_PATTERN}')"
+IS_JUNK_SQL = f"regexp_matches({NORMALIZED_PHRASE_SQL}, '{JUNK_PATTERN}')"
+CALL_TIME_LABEL_SQL = (
+    f"CASE WHEN phrase IS NULL THEN '{LABEL_NA}' "
+    f"WHEN {HAS_ANYTIME_SQL} THEN '{LABEL_ANYTIME}' "
+    f"WHEN {IS_WORKING_HOURS_SQL} THEN '{LABEL_WORKING_HOURS}' "
+    f"WHEN {HAS_MORNING_SQL} THEN '{LABEL_MORNING}' "
+    f"WHEN {HAS_EVENING_SQL} THEN '{LABEL_EVENING}' "
+    f"WHEN {IS_JUNK_SQL} OR contains({NORMALIZED_PHRASE_SQL}, '{MAIL_WORD}') THEN '{JUNK_PREFIX}' || phrase "
+    f"ELSE '{LABEL_NA}' END"
+)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.text import JUNK_PREFIX
 from tidewater.operators import dimensions
-from tidewater.plans.batches import cleaned_leads, cleaned_sales
+from tidewater.plans.batches import CLEANED_LEADS_SQL, CLEANED_SALES_SQL, cleaned_leads, cleaned_sales
 from tidewater.sources import tables
 
 NA_TEXT_BUCKET = "NA_TEXT"
@@ -131,3 +131,73 @@ def reservation_to_contract_lag(spark: SparkSession, source_dir: str) -> DataFra
         F.min("lag").alias("min_lag_days"),
         F.max("lag").alias("max_lag_days"),
     )
+
+
+# ---------------------------------------------------------------------------
+# The reports in DuckDB SQL over views named like the source tables.
+# ---------------------------------------------------------------------------
+
+LEADS_BY_CALL_TIME_SQL = (
+    f"WITH cleaned AS ({CLEANED_LEADS_SQL}) "
+    f"SELECT CASE WHEN starts_with(time_to_call, '{JUNK_PREFIX}') THEN '{NA_TEXT_BUCKET}' ELSE time_to_call END AS bucket, "
+    "count(*) AS leads, CAST(sum(budget) AS BIGINT) AS budget_sum FROM cleaned GROUP BY 1"
+)
+
+CAMPAIGN_SOURCE_MIX_SQL = (
+    f"WITH cleaned AS ({CLEANED_LEADS_SQL}) "
+    "SELECT lead_source, campaign, count(*) AS leads, count(*) FILTER (WHERE is_buyer) AS buyers, "
+    "CAST(sum(budget) AS BIGINT) AS budget_sum FROM cleaned GROUP BY 1, 2"
+)
+
+AGENT_LEAD_FUNNEL_SQL = (
+    f"WITH cleaned AS ({CLEANED_LEADS_SQL}), "
+    "users AS (SELECT user_id, name FROM agents UNION ALL "
+    "SELECT 0, 'Unknown' WHERE NOT EXISTS (SELECT 1 FROM agents WHERE user_id = 0)) "
+    "SELECT c.user_id, c.status_name, u.name AS agent_name, count(*) AS leads "
+    "FROM cleaned c LEFT JOIN users u ON u.user_id = c.user_id GROUP BY 1, 2, 3"
+)
+
+LEAD_CONVERSION_BY_COMPOUND_SQL = (
+    f"WITH cleaned AS ({CLEANED_LEADS_SQL}), sold AS (SELECT DISTINCT lead_id FROM property_sales WHERE lead_id IS NOT NULL) "
+    "SELECT c.compound_id, count(*) AS leads, count(s.lead_id) AS converted, "
+    "CAST(count(s.lead_id) AS DOUBLE) / count(*) AS conversion_rate "
+    "FROM cleaned c LEFT JOIN sold s ON s.lead_id = c.lead_id GROUP BY 1"
+)
+
+SALES_BY_DEVELOPER_MONTH_SQL = (
+    f"WITH cleaned AS ({CLEANED_SALES_SQL}), "
+    "developers_seeded AS (SELECT developer_id, name FROM developers UNION ALL "
+    "SELECT * FROM (VALUES (8, 'TMG'), (33, 'El Morshedy'), (87, 'IGI'), (65, 'SODIC'), (64, 'Palm Hills'), (16, 'Marakez')) s(developer_id, name) "
+    "WHERE developer_id NOT IN (SELECT developer_id FROM developers)) "
+    "SELECT cp.developer_id, d.name AS developer_name, CAST(date_trunc('month', s.date_of_reservation) AS DATE) AS month, "
+    "count(*) AS sales, CAST(sum(s.unit_value) AS BIGINT) AS unit_value_sum "
+    "FROM cleaned s LEFT JOIN compounds cp ON cp.compound_id = s.compound_id "
+    "LEFT JOIN developers_seeded d ON d.developer_id = cp.developer_id "
+    "WHERE s.date_of_reservation IS NOT NULL GROUP BY 1, 2, 3"
+)
+
+SALES_VALUE_ROLLUP_SQL = (
+    f"WITH cleaned AS ({CLEANED_SALES_SQL}), "
+    "located AS (SELECT a.region, s.area_id, s.unit_value FROM cleaned s LEFT JOIN areas a ON a.area_id = s.area_id) "
+    "SELECT 'area' AS level, region, area_id, count(*) AS sales, CAST(sum(unit_value) AS BIGINT) AS unit_value_sum "
+    "FROM located GROUP BY region, area_id "
+    "UNION ALL SELECT 'region', region, NULL, count(*), CAST(sum(unit_value) AS BIGINT) FROM located GROUP BY region "
+    "UNION ALL SELECT 'total', NULL, NULL, count(*), CAST(sum(unit_value) AS BIGINT) FROM located"
+)
+
+TOP_COMPOUNDS_BY_SALES_SQL = (
+    f"WITH cleaned AS ({CLEANED_SALES_SQL}), "
+    "per AS (SELECT compound_id, count(*) AS sales, CAST(sum(unit_value) AS BIGINT) AS unit_value_sum "
+    "FROM cleaned WHERE compound_id <> 0 GROUP BY 1), "
+    "ranked AS (SELECT CAST(row_number() OVER (ORDER BY unit_value_sum DESC, compound_id) AS INTEGER) AS rank, * FROM per) "
+    "SELECT r.rank, r.compound_id, c.name, r.sales, r.unit_value_sum FROM ranked r "
+    "LEFT JOIN compounds c ON c.compound_id = r.compound_id WHERE r.rank <= 10"
+)
+
+RESERVATION_TO_CONTRACT_LAG_SQL = (
+    "WITH lag AS (SELECT property_type_id, "
+    "CAST(date_diff('microsecond', date_of_reservation, date_of_contraction) AS DOUBLE) / 86400000000.0 AS lag "
+    "FROM property_sales WHERE date_of_reservation IS NOT NULL AND date_of_contraction IS NOT NULL) "
+    "SELECT property_type_id, count(*) AS sales, avg(lag) AS avg_lag_days, min(lag) AS min_lag_days, "
+    "max(lag) AS max_lag_days FROM lag GROUP BY 1"
+)

@@ -10,7 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import clean, incremental, merge, quality
-from tidewater.plans.batches import extract_leads, extract_sales
+from tidewater.plans.batches import (
+    CAST_LEADS_SQL,
+    CHANGED_LEADS_SQL,
+    DEDUPED_SQL,
+    FILLED_LEADS_SQL,
+    LEAD_MARKS_SQL,
+    NEWER_SALES_SQL,
+    PROJECTED_LEADS_SQL,
+    PROJECTED_SALES_SQL,
+    SALES_MARK_SQL,
+    TRANSFORMED_LEADS_SQL,
+    TRANSFORMED_SALES_SQL,
+    UNSTORED_NEWER_SALES_SQL,
+    extract_leads,
+    extract_sales,
+)
 from tidewater.sources import tables
 
 
@@ -126,3 +141,62 @@ def transform_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 def batch_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row count and each column's type and non-null count of the extracted leads batch."""
     return quality.profile(extract_leads_batch(spark, source_dir))
+
+
+# ---------------------------------------------------------------------------
+# The steps in DuckDB SQL over views named like the source tables.
+# ---------------------------------------------------------------------------
+
+SOURCE_SCAN_SQL = "SELECT * FROM leads"
+SOURCE_COUNT_SQL = "SELECT count(*) AS rows FROM property_sales"
+LEADS_PROJECT_SQL = PROJECTED_LEADS_SQL
+SALES_PROJECT_SQL = PROJECTED_SALES_SQL.format(frame="property_sales")
+LEADS_FILL_SQL = f"WITH projected AS ({PROJECTED_LEADS_SQL}) {FILLED_LEADS_SQL}"
+SALES_FILL_SQL = (
+    "SELECT sale_id, lead_id, date_of_reservation, date_of_contraction, property_type_id, unit_location, "
+    "CASE WHEN unit_value IS NULL OR isnan(unit_value) THEN 0 ELSE unit_value END AS unit_value, "
+    "CASE WHEN expected_value IS NULL OR isnan(expected_value) THEN 0 ELSE expected_value END AS expected_value, "
+    "CASE WHEN actual_value IS NULL OR isnan(actual_value) THEN 0 ELSE actual_value END AS actual_value, "
+    "CASE WHEN years_of_payment IS NULL OR isnan(years_of_payment) THEN 0 ELSE years_of_payment END AS years_of_payment, "
+    "sale_category, property_type, coalesce(area_id, 0) AS area_id, coalesce(compound_id, 0) AS compound_id "
+    f"FROM ({SALES_PROJECT_SQL})"
+)
+LEADS_CAST_SQL = f"WITH projected AS ({PROJECTED_LEADS_SQL}) " + CAST_LEADS_SQL.format(frame="projected")
+SALES_CAST_SQL = (
+    "SELECT sale_id, lead_id, date_of_reservation, date_of_contraction, property_type_id, "
+    "coalesce(unit_location, 'None') AS unit_location, CAST(trunc(unit_value) AS BIGINT) AS unit_value, "
+    "CAST(trunc(expected_value) AS BIGINT) AS expected_value, CAST(trunc(actual_value) AS BIGINT) AS actual_value, "
+    "years_of_payment, coalesce(sale_category, 'None') AS sale_category, "
+    "coalesce(property_type, 'None') AS property_type, area_id, compound_id "
+    f"FROM ({SALES_PROJECT_SQL})"
+)
+LEADS_DEDUP_SQL = f"WITH projected AS ({PROJECTED_LEADS_SQL}) " + DEDUPED_SQL.format(frame="projected")
+DIMENSION_DROPNA_SQL = (
+    "SELECT property_type_id, property_type FROM property_sales "
+    "WHERE property_type_id IS NOT NULL AND property_type IS NOT NULL"
+)
+PROPERTY_TYPE_DISTINCT_SQL = f"SELECT property_type_id, min(property_type) AS property_type FROM ({DIMENSION_DROPNA_SQL}) GROUP BY 1"
+LEAD_TYPE_DISTINCT_SQL = (
+    f"SELECT lead_type_id, min(lead_type) AS lead_type FROM ({LEADS_DEDUP_SQL}) "
+    "WHERE lead_type_id IS NOT NULL AND lead_type IS NOT NULL GROUP BY 1"
+)
+FCT_LEADS_SHAPE_SQL = (
+    "SELECT lead_id, customer_id, user_id, compound_id, lead_type_id, budget, is_buyer, is_seller, is_commercial, "
+    "is_merged, do_not_call, meeting_flag, lead_source, campaign, method_of_contact, status_name, time_to_call, "
+    f"created_at, updated_at, date_of_last_request, date_of_last_contact FROM ({PROJECTED_LEADS_SQL})"
+)
+FCT_SALES_SHAPE_SQL = (
+    "SELECT sale_id, lead_id, "
+    "CAST(year(date_of_reservation) * 10000 + month(date_of_reservation) * 100 + day(date_of_reservation) AS INTEGER) AS date_of_reservation_id, "
+    "CAST(year(date_of_contraction) * 10000 + month(date_of_contraction) * 100 + day(date_of_contraction) AS INTEGER) AS date_of_contraction_id, "
+    "property_type_id, compound_id, unit_value, expected_value, actual_value, years_of_payment, sale_category "
+    f"FROM ({SALES_PROJECT_SQL})"
+)
+LEADS_HIGH_WATER_SQL = LEAD_MARKS_SQL
+SALES_HIGH_WATER_SQL = SALES_MARK_SQL
+LEADS_INCREMENTAL_SQL = CHANGED_LEADS_SQL
+SALES_INCREMENTAL_SQL = NEWER_SALES_SQL
+EXTRACT_LEADS_BATCH_SQL = PROJECTED_LEADS_SQL.replace("FROM leads", f"FROM ({CHANGED_LEADS_SQL})")
+EXTRACT_SALES_BATCH_SQL = PROJECTED_SALES_SQL.format(frame=f"({UNSTORED_NEWER_SALES_SQL})")
+TRANSFORM_LEADS_SQL = TRANSFORMED_LEADS_SQL
+TRANSFORM_SALES_SQL = TRANSFORMED_SALES_SQL
