@@ -17,7 +17,7 @@ from tidewater.operators import dimensions, quality
 from tidewater.plans import steps
 from tidewater.sources import tables
 
-# Table of each source file: name -> (reader kind, first column).
+# The ten given tables and their identifying first column.
 SOURCE_KEYS = [
     ("leads", "id"),
     ("property_sales", "id"),
@@ -144,3 +144,74 @@ def warehouse_integrity_report(spark: SparkSession, source_dir: str) -> DataFram
             )
         )
     return _union(frames)
+
+
+# ---------------------------------------------------------------------------
+# The same audits in DuckDB SQL over views named like the source tables.
+# ---------------------------------------------------------------------------
+
+PRIMARY_KEY_CHECK_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, CAST({k} AS BIGINT) AS key_value, count(*) AS copies FROM {t} "
+    f"WHERE {k} IS NOT NULL GROUP BY {k} HAVING count(*) > 1"
+    for t, k in SOURCE_KEYS
+)
+
+NOT_NULL_CHECK_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_rows FROM {t}"
+    for t, c in NOT_NULL_PAIRS
+)
+
+# Parent key sets of the eleven foreign keys, as the load builds them.
+_PARENTS_SQL = {
+    "leads": "SELECT lead_id AS k FROM dwh_leads",
+    "calendar": (
+        "SELECT CAST(strftime(d, '%Y%m%d') AS BIGINT) AS k FROM "
+        "(SELECT unnest(generate_series(DATE '2020-01-01', DATE '2026-12-31', INTERVAL 1 DAY)) AS d)"
+    ),
+    "property_types": "SELECT DISTINCT property_type_id AS k FROM property_sales WHERE property_type_id IS NOT NULL AND property_type IS NOT NULL",
+    "compounds": "SELECT compound_id AS k FROM compounds UNION SELECT 0",
+    "customers": "SELECT customer_id AS k FROM customer_profiles",
+    "users": "SELECT user_id AS k FROM agents UNION SELECT 0",
+    "lead_types": "SELECT lead_type_id AS k FROM lead_types",
+    "areas": "SELECT area_id AS k FROM areas",
+    "developers": "SELECT developer_id AS k FROM developers UNION SELECT unnest([8, 33, 87, 65, 64, 16])",
+}
+
+_FOREIGN_KEYS_SQL = [
+    ("dwh_sales", "lead_id", "sale_id", "leads"),
+    ("dwh_sales", "date_of_reservation_id", "sale_id", "calendar"),
+    ("dwh_sales", "date_of_contraction_id", "sale_id", "calendar"),
+    ("dwh_sales", "property_type_id", "sale_id", "property_types"),
+    ("dwh_sales", "compound_id", "sale_id", "compounds"),
+    ("dwh_leads", "customer_id", "lead_id", "customers"),
+    ("dwh_leads", "user_id", "lead_id", "users"),
+    ("dwh_leads", "compound_id", "lead_id", "compounds"),
+    ("dwh_leads", "lead_type_id", "lead_id", "lead_types"),
+    ("compounds", "area_id", "compound_id", "areas"),
+    ("compounds", "developer_id", "compound_id", "developers"),
+]
+
+
+def _orphans_sql(table: str, column: str, key: str, parent: str) -> str:
+    return (
+        f"SELECT '{table}' AS child_table, '{column}' AS child_column, CAST({key} AS BIGINT) AS child_key, "
+        f"CAST({column} AS BIGINT) AS value FROM {table} WHERE {column} IS NOT NULL "
+        f"AND CAST({column} AS BIGINT) NOT IN (SELECT k FROM ({_PARENTS_SQL[parent]}) WHERE k IS NOT NULL)"
+    )
+
+
+FOREIGN_KEY_CHECK_SQL = " UNION ALL ".join(_orphans_sql(*fk) for fk in _FOREIGN_KEYS_SQL)
+
+WAREHOUSE_INTEGRITY_REPORT_SQL = " UNION ALL ".join(
+    [
+        f"SELECT 'primary_key' AS check_name, '{t}' AS table_name, '{k}' AS column_name, "
+        f"(SELECT count(*) FROM {t} x WHERE x.{k} IS NULL OR x.{k} IN "
+        f"(SELECT {k} FROM {t} GROUP BY {k} HAVING count(*) > 1)) AS violations"
+        for t, k in INTEGRITY_PRIMARY_KEYS
+    ]
+    + ["SELECT 'not_null', 'dwh_sales', 'lead_id', (SELECT count(*) FROM dwh_sales WHERE lead_id IS NULL)"]
+    + [
+        f"SELECT 'foreign_key', '{t}', '{c}', (SELECT count(*) FROM ({_orphans_sql(t, c, k, p)}))"
+        for t, c, k, p in _FOREIGN_KEYS_SQL
+    ]
+)

@@ -58,3 +58,25 @@ def junk_label(spark: SparkSession, source_dir: str) -> DataFrame:
         .where(F.col("phrase").isNotNull() & (text.is_junk(v) | v.contains(F.lit(text.MAIL_WORD))))
         .select("phrase", text.junk_label("phrase").alias("label"))
     )
+
+
+# ---------------------------------------------------------------------------
+# The same views in DuckDB SQL over a view named leads.
+# ---------------------------------------------------------------------------
+
+_PHRASES_SQL = "SELECT DISTINCT best_time_to_call AS phrase FROM leads"
+CALL_TIME_CLASSIFY_SQL = (
+    f"SELECT phrase, {text.CALL_TIME_LABEL_SQL} AS label, rows FROM "
+    "(SELECT best_time_to_call AS phrase, count(*) AS rows FROM leads GROUP BY 1)"
+)
+TEXT_NORMALIZE_SQL = f"SELECT phrase, {text.NORMALIZED_PHRASE_SQL} AS normalized FROM ({_PHRASES_SQL})"
+KEYWORD_MATCH_SQL = (
+    f"SELECT phrase, {text.HAS_ANYTIME_SQL} AS has_anytime, {text.HAS_MORNING_SQL} AS has_morning, "
+    f"{text.HAS_EVENING_SQL} AS has_evening FROM ({_PHRASES_SQL})"
+)
+WORKING_HOURS_MATCH_SQL = f"SELECT phrase, {text.IS_WORKING_HOURS_SQL} AS is_working_hours FROM ({_PHRASES_SQL})"
+JUNK_MATCH_SQL = f"SELECT phrase, {text.IS_JUNK_SQL} AS is_junk FROM ({_PHRASES_SQL})"
+JUNK_LABEL_SQL = (
+    f"SELECT phrase, '{text.JUNK_PREFIX}' || phrase AS label FROM ({_PHRASES_SQL}) "
+    f"WHERE phrase IS NOT NULL AND ({text.IS_JUNK_SQL} OR contains({text.NORMALIZED_PHRASE_SQL}, '{text.MAIL_WORD}'))"
+)
