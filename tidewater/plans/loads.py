@@ -15,7 +15,7 @@ from tidewater import model
 from tidewater.operators import clean, dimensions, merge, quality
 from tidewater.operators.clean import to_table_types
 from tidewater.plans import steps
-from tidewater.plans.batches import cleaned_leads, cleaned_sales
+from tidewater.plans.batches import CLEANED_LEADS_SQL, CLEANED_SALES_SQL, cleaned_leads, cleaned_sales
 from tidewater.session import new_work_dir
 from tidewater.sources import tables
 from tidewater.sources.warehouse import Version, Warehouse
@@ -158,3 +158,95 @@ def load_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("table_name", F.col("rows_loaded").cast("long"))
+
+
+# ---------------------------------------------------------------------------
+# The single-table loads in DuckDB SQL over views named like the source tables.
+# ---------------------------------------------------------------------------
+
+_LEAD_FACT_SQL = (
+    "SELECT lead_id, customer_id, user_id, compound_id, lead_type_id, budget, is_buyer, is_seller, is_commercial, "
+    "is_merged, do_not_call, meeting_flag, lead_source, campaign, method_of_contact, status_name, time_to_call, "
+    "created_at, updated_at, date_of_last_request, date_of_last_contact FROM ({frame})"
+)
+_LEAD_FACT_TYPED_SQL = (
+    "SELECT CAST(lead_id AS INTEGER) AS lead_id, CAST(customer_id AS INTEGER) AS customer_id, "
+    "CAST(user_id AS INTEGER) AS user_id, CAST(compound_id AS INTEGER) AS compound_id, "
+    "CAST(lead_type_id AS INTEGER) AS lead_type_id, CAST(budget AS INTEGER) AS budget, is_buyer, is_seller, "
+    "is_commercial, is_merged, do_not_call, CAST(meeting_flag AS INTEGER) AS meeting_flag, lead_source, campaign, "
+    "method_of_contact, status_name, time_to_call, created_at, updated_at, date_of_last_request, "
+    "date_of_last_contact FROM ({frame})"
+)
+
+
+def _sale_fact_typed_sql(frame: str) -> str:
+    def key(c: str) -> str:
+        return f"CAST(year({c}) * 10000 + month({c}) * 100 + day({c}) AS INTEGER)"
+
+    return (
+        f"SELECT CAST(sale_id AS INTEGER) AS sale_id, CAST(lead_id AS INTEGER) AS lead_id, "
+        f"{key('date_of_reservation')} AS date_of_reservation_id, {key('date_of_contraction')} AS date_of_contraction_id, "
+        "CAST(property_type_id AS INTEGER) AS property_type_id, CAST(compound_id AS INTEGER) AS compound_id, "
+        "CAST(unit_value AS INTEGER) AS unit_value, CAST(expected_value AS INTEGER) AS expected_value, "
+        "CAST(actual_value AS INTEGER) AS actual_value, CAST(round(years_of_payment, 1) AS DECIMAL(4,1)) AS years_of_payment, "
+        f"sale_category FROM ({frame})"
+    )
+
+
+def _upsert_sql(target: str, batch: str, key: str) -> str:
+    return f"SELECT * FROM ({target}) t WHERE t.{key} NOT IN (SELECT {key} FROM ({batch})) UNION ALL SELECT * FROM ({batch})"
+
+
+_DWH_SALES_TYPED_SQL = (
+    "SELECT CAST(sale_id AS INTEGER) AS sale_id, CAST(lead_id AS INTEGER) AS lead_id, "
+    "CAST(date_of_reservation_id AS INTEGER) AS date_of_reservation_id, "
+    "CAST(date_of_contraction_id AS INTEGER) AS date_of_contraction_id, "
+    "CAST(property_type_id AS INTEGER) AS property_type_id, CAST(compound_id AS INTEGER) AS compound_id, "
+    "CAST(unit_value AS INTEGER) AS unit_value, CAST(expected_value AS INTEGER) AS expected_value, "
+    "CAST(actual_value AS INTEGER) AS actual_value, CAST(years_of_payment AS DECIMAL(4,1)) AS years_of_payment, "
+    "sale_category FROM dwh_sales"
+)
+
+STAGING_REPLACE_SQL = _LEAD_FACT_SQL.format(frame=steps.TRANSFORM_LEADS_SQL)
+WAREHOUSE_CONFORM_SQL = _DWH_SALES_TYPED_SQL
+SALES_APPEND_SQL = (
+    f"SELECT * FROM ({_sale_fact_typed_sql(CLEANED_SALES_SQL)}) "
+    "WHERE sale_id NOT IN (SELECT sale_id FROM dwh_sales WHERE sale_id IS NOT NULL)"
+)
+LOAD_FCT_SALES_SQL = f"{_DWH_SALES_TYPED_SQL} UNION ALL {_sale_fact_typed_sql(steps.TRANSFORM_SALES_SQL)}"
+LOAD_FCT_LEADS_SQL = _upsert_sql(
+    _LEAD_FACT_TYPED_SQL.format(frame="SELECT * FROM dwh_leads"),
+    _LEAD_FACT_TYPED_SQL.format(frame=_LEAD_FACT_SQL.format(frame=steps.TRANSFORM_LEADS_SQL)),
+    "lead_id",
+)
+LEADS_UPSERT_SQL = _upsert_sql(
+    _LEAD_FACT_TYPED_SQL.format(frame="SELECT * FROM dwh_leads"),
+    _LEAD_FACT_TYPED_SQL.format(frame=_LEAD_FACT_SQL.format(frame=CLEANED_LEADS_SQL)),
+    "lead_id",
+)
+
+
+def _label_pairs_sql(frame: str, key: str, label: str) -> str:
+    return (
+        f"SELECT {key}, coalesce(min({label}) FILTER (WHERE {label} <> 'None'), min({label})) AS {label} "
+        f"FROM ({frame}) WHERE {key} IS NOT NULL AND {label} IS NOT NULL GROUP BY {key}"
+    )
+
+
+LOAD_LEAD_TYPE_DIM_SQL = (
+    f"WITH batch AS ({_label_pairs_sql(steps.TRANSFORM_LEADS_SQL, 'lead_type_id', 'lead_type')}) "
+    "SELECT CAST(coalesce(b.lead_type_id, t.lead_type_id) AS INTEGER) AS lead_type_id, "
+    "CASE WHEN b.lead_type_id IS NOT NULL THEN b.lead_type ELSE t.lead_type END AS lead_type, t.description "
+    "FROM lead_types t FULL OUTER JOIN batch b ON b.lead_type_id = t.lead_type_id"
+)
+LOAD_PROPERTY_TYPE_DIM_SQL = (
+    "SELECT CAST(property_type_id AS INTEGER) AS property_type_id, property_type FROM ("
+    + _label_pairs_sql(steps.TRANSFORM_SALES_SQL, "property_type_id", "property_type")
+    + ")"
+)
+LOAD_COUNTS_SQL = (
+    f"SELECT 'fct_leads' AS table_name, count(*) AS rows_loaded FROM ({steps.TRANSFORM_LEADS_SQL}) "
+    f"UNION ALL SELECT 'fct_sales', count(*) FROM ({steps.TRANSFORM_SALES_SQL}) "
+    f"UNION ALL SELECT 'dim_lead_type', count(*) FROM ({_label_pairs_sql(steps.TRANSFORM_LEADS_SQL, 'lead_type_id', 'lead_type')}) "
+    f"UNION ALL SELECT 'dim_property_type', count(*) FROM ({_label_pairs_sql(steps.TRANSFORM_SALES_SQL, 'property_type_id', 'property_type')})"
+)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater import model
 from tidewater.operators import clean, incremental, merge, quality
 from tidewater.plans.batches import (
     CAST_LEADS_SQL,
@@ -200,3 +201,9 @@ EXTRACT_LEADS_BATCH_SQL = PROJECTED_LEADS_SQL.replace("FROM leads", f"FROM ({CHA
 EXTRACT_SALES_BATCH_SQL = PROJECTED_SALES_SQL.format(frame=f"({UNSTORED_NEWER_SALES_SQL})")
 TRANSFORM_LEADS_SQL = TRANSFORMED_LEADS_SQL
 TRANSFORM_SALES_SQL = TRANSFORMED_SALES_SQL
+
+BATCH_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS column_name, '{kind}' AS data_type, count({name}) AS non_null, count(*) AS rows "
+    f"FROM ({EXTRACT_LEADS_BATCH_SQL})"
+    for name, kind in zip(model.renamed_lead_columns(), [i.split(" ")[1] for i in model.SOURCE_LEADS_DDL.split(", ")])
+)
