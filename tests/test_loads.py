@@ -25,12 +25,12 @@ CASES = [
 APPENDS = {loads.sales_append, loads.load_fct_sales}
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-@pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
+RUNS = [("sf0.001", q, s) for q, s in CASES] + [("odd", q, s) for q, s in CASES if q not in APPENDS]
+
+
+@pytest.mark.parametrize("folder,query,sql", RUNS, ids=[f"{f}-{q.__name__}" for f, q, _ in RUNS])
 def test_load_matches_sql(spark, data_dir, folder, query, sql):
     source = f"{data_dir}/{folder}"
-    if folder == "odd" and query in APPENDS:
-        pytest.skip("covered by test_append_refuses_repeated_sale_ids")
     assert_same(query(spark, source), duck(source), sql)
 
 
