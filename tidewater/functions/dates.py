@@ -64,3 +64,39 @@ def date_range(spark: SparkSession, start: str, end: str) -> DataFrame:
 def calendar(days: DataFrame) -> DataFrame:
     """The date dimension over a one-column frame of dates (full_date)."""
     return days.select(date_key("full_date").alias("date_id"), F.col("full_date"), *calendar_columns("full_date"))
+
+
+EPOCH_NTZ = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+MICROS_PER_DAY = 86_400_000_000
+
+
+def wall_clock_micros(c: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a TIMESTAMP_NTZ's wall clock, with no time zone involved.
+
+    Built from the calendar date and the time-of-day fields, which read a
+    TIMESTAMP_NTZ as stored; casting to TIMESTAMP would pass through the
+    session zone and shift values that fall in a daylight-saving gap.
+    """
+    t = _col(c)
+    seconds = F.date_part(F.lit("SECOND"), t) * F.lit(1_000_000)
+    return (
+        F.unix_date(t.cast("date")).cast("long") * F.lit(MICROS_PER_DAY)
+        + F.hour(t).cast("long") * F.lit(3_600_000_000)
+        + F.minute(t).cast("long") * F.lit(60_000_000)
+        + seconds.cast("long")
+    )
+
+
+def wall_clock_instant(c: Column | str) -> Column:
+    """A TIMESTAMP_NTZ as the TIMESTAMP instant with the same wall clock in UTC.
+
+    Event-time operators (watermarks, windows) need TIMESTAMP. Going through
+    epoch microseconds keeps the session time zone out of it, so hour windows
+    stay aligned to the stored wall clock in every zone.
+    """
+    return F.timestamp_micros(wall_clock_micros(c))
+
+
+def instant_wall_clock(c: Column) -> Column:
+    """The inverse of ``wall_clock_instant``: an instant back to its UTC wall clock as TIMESTAMP_NTZ."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(c), F.expr(EPOCH_NTZ))

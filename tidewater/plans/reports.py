@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.functions.dates import wall_clock_micros
 from tidewater.functions.text import JUNK_PREFIX
 from tidewater.operators import dimensions
 from tidewater.plans.batches import CLEANED_LEADS_SQL, CLEANED_SALES_SQL, cleaned_leads, cleaned_sales
@@ -122,8 +123,8 @@ def reservation_to_contract_lag(spark: SparkSession, source_dir: str) -> DataFra
     sales = tables.read_sales(spark, source_dir).where(
         F.col("date_of_reservation").isNotNull() & F.col("date_of_contraction").isNotNull()
     )
-    # timestampdiff on TIMESTAMP_NTZ counts wall-clock microseconds, untouched by any time zone.
-    micros = F.expr("timestampdiff(MICROSECOND, date_of_reservation, date_of_contraction)")
+    # Wall-clock microseconds of each TIMESTAMP_NTZ, untouched by any time zone.
+    micros = wall_clock_micros("date_of_contraction") - wall_clock_micros("date_of_reservation")
     lag = sales.select("property_type_id", (micros.cast("double") / F.lit(86_400_000_000.0)).alias("lag"))
     return lag.groupBy("property_type_id").agg(
         F.count(F.lit(1)).alias("sales"),
