@@ -16,7 +16,7 @@ labels are defined over Unicode white space, letters and digits.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Unicode white space: tab through carriage return, the information
@@ -87,10 +87,8 @@ def junk_label(original: Column | str) -> Column:
     return F.concat(F.lit(JUNK_PREFIX), _col(original))
 
 
-def classify_call_time(c: Column | str) -> Column:
-    """Bucket free text into ANYTIME, WORKING_HOURS, MORNING, EVENING, 'NA - <text>' or NA."""
-    original = _col(c)
-    v = normalize(original)
+def classify_normalized(original: Column, v: Column) -> Column:
+    """The label of ``original`` given its normalized form ``v`` (see ``classify_call_time``)."""
     return (
         F.when(original.isNull(), F.lit(LABEL_NA))
         .when(has_anytime(v), F.lit(LABEL_ANYTIME))
@@ -102,6 +100,23 @@ def classify_call_time(c: Column | str) -> Column:
     )
 
 
+def classify_call_time(c: Column | str) -> Column:
+    """Bucket free text into ANYTIME, WORKING_HOURS, MORNING, EVENING, 'NA - <text>' or NA."""
+    original = _col(c)
+    return classify_normalized(original, normalize(original))
+
+
+def with_call_time_label(df: DataFrame, source: str, target: str) -> DataFrame:
+    """Add (or replace) ``target`` with the label of ``source``, normalizing each text once.
+
+    The normalized text is its own projected column, which the optimizer keeps
+    rather than inlining it into every keyword test.
+    """
+    normalized = "_normalized_call_time"
+    staged = df.withColumn(normalized, normalize(source))
+    return staged.withColumn(target, classify_normalized(F.col(source), F.col(normalized))).drop(normalized)
+
+
 # ---------------------------------------------------------------------------
 # The same rules in DuckDB SQL over a column named ``phrase``, used to check
 # the Spark expressions against an independent engine.

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from tidewater import model
 from tidewater.functions.dates import date_key
-from tidewater.functions.text import classify_call_time
+from tidewater.functions.text import with_call_time_label
 
 INT_MIN = -(2**31)
 INT_MAX = 2**31 - 1
@@ -147,7 +147,7 @@ def transform_leads(extracted: DataFrame, null_text: str | None = model.NULL_TEX
     """Fill, keep one row per lead, classify the call time from its original text, then cast."""
     filled = fill_lead_defaults(extracted)
     unique = dedupe_leads(filled)
-    classified = unique.withColumn("time_to_call", classify_call_time("time_to_call"))
+    classified = with_call_time_label(unique, "time_to_call", "time_to_call")
     return cast_leads(classified, null_text)
 
 

@@ -25,7 +25,8 @@ def _phrases(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def call_time_classify(spark: SparkSession, source_dir: str) -> DataFrame:
-    return phrase_counts(spark, source_dir).select("phrase", text.classify_call_time("phrase").alias("label"), "rows")
+    labelled = text.with_call_time_label(phrase_counts(spark, source_dir), "phrase", "label")
+    return labelled.select("phrase", "label", "rows")
 
 
 def text_normalize(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tidewater import model
 from tidewater.functions.dates import wall_clock_micros
-from tidewater.functions.text import classify_call_time
+from tidewater.functions.text import with_call_time_label
 from tidewater.operators import clean, merge
 from tidewater.operators.clean import to_table_types
 from tidewater.session import new_work_dir
@@ -53,7 +53,7 @@ def winners(filled: DataFrame) -> DataFrame:
 
 def finish(winning: DataFrame) -> DataFrame:
     """Classify and cast winning rows, and bind them to the lead fact's columns and types."""
-    classified = winning.withColumn("time_to_call", classify_call_time("time_to_call"))
+    classified = with_call_time_label(winning, "time_to_call", "time_to_call")
     return to_table_types(clean.shape_lead_fact(clean.cast_leads(classified)), model.WAREHOUSE_DDL["fct_leads"])
 
 
