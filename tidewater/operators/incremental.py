@@ -45,6 +45,11 @@ class SalesMark:
     day: str
 
 
+def day_of_key(key: int) -> str:
+    """'yyyy-MM-dd' of a yyyyMMdd key, split the way ``date_from_key`` splits it."""
+    return f"{key // 10000:04d}-{key // 100 % 100:02d}-{key % 100:02d}"
+
+
 def freeze_lead_marks(fct_leads: DataFrame) -> LeadMarks:
     row = lead_marks(fct_leads).select(F.col("updated_mark").cast("string"), F.col("created_mark").cast("string")).first()
     return LeadMarks(updated=row[0], created=row[1])

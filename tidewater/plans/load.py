@@ -96,6 +96,7 @@ class PreparedLoad:
     extracted_rows: dict[str, int]
     new_paths: dict[str, list[str]]
     new_rows: dict[str, int]
+    new_meta: dict[str, dict]
     violations: dict[str, int]
     published: bool = False
 
@@ -104,72 +105,116 @@ class PreparedLoad:
         return all(v == 0 for v in self.violations.values())
 
 
+# Marks kept in a fact version's metadata, observed while the version is written.
+def lead_mark_stats() -> dict:
+    return {"updated_mark": F.max("updated_at").cast("string"), "created_mark": F.max("created_at").cast("string")}
+
+
+def sales_mark_stats() -> dict:
+    return {"reservation_key": F.max("date_of_reservation_id")}
+
+
+def lead_marks_of(wh: Warehouse, fct_leads: DataFrame) -> incremental.LeadMarks:
+    """The lead marks of the published lead fact: from its metadata, or one aggregate job."""
+    v = wh.current("fct_leads")
+    if v is None:
+        return incremental.LeadMarks(model.FLOOR_TIMESTAMP, model.FLOOR_TIMESTAMP)
+    if "updated_mark" in v.meta and "created_mark" in v.meta:
+        return incremental.LeadMarks(v.meta["updated_mark"] or model.FLOOR_TIMESTAMP, v.meta["created_mark"] or model.FLOOR_TIMESTAMP)
+    return incremental.freeze_lead_marks(fct_leads)
+
+
+def sales_mark_of(wh: Warehouse, fct_sales: DataFrame) -> incremental.SalesMark:
+    """The sales mark day of the published sale fact: from its metadata, or one aggregate job."""
+    v = wh.current("fct_sales")
+    if v is None:
+        return incremental.SalesMark(model.FLOOR_DATE)
+    if "reservation_key" in v.meta:
+        key = v.meta["reservation_key"]
+        return incremental.SalesMark(model.FLOOR_DATE if key is None else incremental.day_of_key(int(key)))
+    return incremental.freeze_sales_mark(fct_sales)
+
+
 def _stage(wh: Warehouse, table: str, df: DataFrame) -> tuple[DataFrame, int]:
-    """Write a cleaned batch to its staging table, publish it, and read it back."""
-    version = wh.replace(table, df)
-    return wh.read(table), version.rows
+    """Write a cleaned batch once to its staging table and read it back from there.
+
+    The staging table is replaced only by a non-empty batch.
+    """
+    folder, rows = wh.write_data(table, to_table_types(df, wh.ddl[table]))
+    if rows:
+        wh.publish(table, [folder], rows)
+    return wh.read_paths(table, [folder]), rows
 
 
 def prepare_load(spark: SparkSession, sources: Sources, wh: Warehouse, build_reference: bool = False) -> PreparedLoad:
-    """Steps 1 to 5: write every changed table's new version and check the new state."""
+    """Steps 1 to 5: stage the batches, write every changed table's new version and check the new state."""
     rows_before = {t: wh.rows(t) for t in model.WAREHOUSE_TABLES}
     current = {t: wh.read(t) for t in model.WAREHOUSE_TABLES}
 
     # 1. Frozen marks from the published facts.
-    lead_marks = incremental.freeze_lead_marks(current["fct_leads"])
-    sales_mark = incremental.freeze_sales_mark(current["fct_sales"])
+    lead_marks = lead_marks_of(wh, current["fct_leads"])
+    sales_mark = sales_mark_of(wh, current["fct_sales"])
 
-    # 2. Extract, clean, stage.
+    # 2. Extract, clean and stage.
     extracted_leads = clean.project_leads(incremental.leads_changed_since(sources.leads, lead_marks))
     newer_sales = clean.project_sales(incremental.sales_reserved_after(sources.sales, sales_mark))
     extracted_sales = merge.skip_stored(newer_sales, current["fct_sales"], "sale_id")
     leads_batch, n_leads = _stage(wh, "stg_leads_clean", clean.transform_leads(extracted_leads))
     sales_batch, n_sales = _stage(wh, "stg_sales", clean.transform_sales(extracted_sales))
 
-    # 3. Dimension labels from the staged batches.
-    lead_types, n_lead_types = _stage(wh, "stg_lead_type", dimensions.lead_type_pairs(leads_batch))
-    property_types, n_property_types = _stage(wh, "stg_property_type", dimensions.property_type_pairs(sales_batch))
-
-    # 4. New versions, unpublished.
+    # 3. New states, still lazy: dimensions, then the lead upsert and the sale append.
     new_frames: dict[str, DataFrame] = {}
-    batch_rows = {t: 0 for t in model.WAREHOUSE_TABLES}
+    # Extracted rows before any dedup or skipping; counting them only reads the timestamps.
+    counted: dict[str, DataFrame] = {"_extracted_leads": extracted_leads, "_extracted_sales": newer_sales}
     if build_reference:
         for table, (builder, source_name) in REFERENCE_DIMENSIONS.items():
             new_frames[table] = builder(sources.reference[source_name])
-        stored_calendar = current["dim_date"]
-        new_frames["dim_date"] = dimensions.extend_calendar(stored_calendar, model.CALENDAR_START, model.CALENDAR_END)
-    if n_lead_types:
-        new_frames["dim_lead_type"] = dimensions.upsert_lead_types(current["dim_lead_type"], lead_types)
-        batch_rows["dim_lead_type"] = n_lead_types
-    if n_property_types:
-        new_frames["dim_property_type"] = dimensions.upsert_property_types(current["dim_property_type"], property_types)
-        batch_rows["dim_property_type"] = n_property_types
+        new_frames["dim_date"] = dimensions.extend_calendar(current["dim_date"], model.CALENDAR_START, model.CALENDAR_END)
+        counted.update({t: new_frames[t] for t in [*REFERENCE_DIMENSIONS, "dim_date"]})
+    lead_types = dimensions.lead_type_pairs(leads_batch)
+    property_types = dimensions.property_type_pairs(sales_batch)
     if n_leads:
+        new_frames["dim_lead_type"] = dimensions.upsert_lead_types(current["dim_lead_type"], lead_types)
+        counted["dim_lead_type"] = lead_types
         lead_fact_batch = to_table_types(clean.shape_lead_fact(leads_batch), model.WAREHOUSE_DDL["fct_leads"])
         new_frames["fct_leads"] = merge.upsert(current["fct_leads"], lead_fact_batch, "lead_id", n_leads)
-        batch_rows["fct_leads"] = n_leads
+    sale_fact_batch = None
+    if n_sales:
+        new_frames["dim_property_type"] = dimensions.upsert_property_types(current["dim_property_type"], property_types)
+        counted["dim_property_type"] = property_types
+        sale_fact_batch = to_table_types(clean.shape_sale_fact(sales_batch), model.WAREHOUSE_DDL["fct_sales"])
+        new_frames["fct_sales"] = current["fct_sales"].unionByName(sale_fact_batch)
 
+    # 4. The new versions, each written to a new unpublished folder; the sale
+    # fact only gains one folder next to its stored ones.
+    typed = {t: to_table_types(new_frames[t], wh.ddl[t]) for t in new_frames if t != "fct_sales"}
     new_paths: dict[str, list[str]] = {}
     new_rows: dict[str, int] = {}
+    new_meta: dict[str, dict] = {}
     for table in PUBLISH_ORDER:
-        if table in new_frames:
-            folder, rows = wh.write_data(table, to_table_types(new_frames[table], wh.ddl[table]))
-            new_paths[table] = [folder]
-            new_rows[table] = rows
-            if build_reference and (table in REFERENCE_DIMENSIONS or table == "dim_date"):
-                batch_rows[table] = new_rows[table]
-    if n_sales:
-        # Append only: the stored folders stay as they are, one folder is added.
-        sale_fact_batch = to_table_types(clean.shape_sale_fact(sales_batch), model.WAREHOUSE_DDL["fct_sales"])
-        folder, rows = wh.write_data("fct_sales", sale_fact_batch)
+        if table in typed:
+            stats = lead_mark_stats() if table == "fct_leads" else None
+            folder, rows, observed = wh.write_observed(table, typed[table], stats)
+            new_paths[table], new_rows[table], new_meta[table] = [folder], rows, observed
+    if sale_fact_batch is not None:
+        folder, rows, observed = wh.write_observed("fct_sales", sale_fact_batch, sales_mark_stats())
         previous = wh.current("fct_sales")
+        keys = [k for k in [observed["reservation_key"], previous.meta.get("reservation_key") if previous else None] if k is not None]
         new_paths["fct_sales"] = [*(previous.paths if previous else ()), folder]
         new_rows["fct_sales"] = rows_before["fct_sales"] + rows
-        batch_rows["fct_sales"] = n_sales
+        new_meta["fct_sales"] = {"reservation_key": max(keys) if keys else None}
 
-    # 5. Checks on the new state, read back from the written folders.
+    # 5. Every check on the new state read back from the written folders, with the
+    # batch sizes, in one job.
     state = {t: (wh.read_paths(t, new_paths[t]) if t in new_paths else current[t]) for t in model.WAREHOUSE_TABLES}
-    violations = check_state(state)
+    violations, sizes = check_state(state, counted)
+    batch_rows = {t: 0 for t in model.WAREHOUSE_TABLES}
+    batch_rows.update({t: n for t, n in sizes.items() if t in batch_rows})
+    batch_rows["fct_leads"] = n_leads
+    batch_rows["fct_sales"] = n_sales
+    if n_sales and not sizes.get("dim_property_type"):
+        # No sale names a property type: the dimension stays as it is.
+        new_paths.pop("dim_property_type", None)
 
     return PreparedLoad(
         warehouse=wh,
@@ -177,20 +222,21 @@ def prepare_load(spark: SparkSession, sources: Sources, wh: Warehouse, build_ref
         sales_mark=sales_mark,
         rows_before=rows_before,
         batch_rows=batch_rows,
-        extracted_rows={"leads": extracted_leads.count(), "sales": newer_sales.count()},
+        extracted_rows={"leads": sizes["_extracted_leads"], "sales": sizes["_extracted_sales"]},
         new_paths=new_paths,
         new_rows=new_rows,
+        new_meta=new_meta,
         violations=violations,
     )
 
 
-def check_state(state: dict[str, DataFrame]) -> dict[str, int]:
-    """Rows of each table breaking a primary-key, not-null or foreign-key rule, each row once.
+def check_state(state: dict[str, DataFrame], sizes_of: dict[str, DataFrame] | None = None) -> tuple[dict[str, int], dict[str, int]]:
+    """Rows of each table breaking a primary-key, not-null or foreign-key rule (each row once), and frame sizes.
 
-    The ten per-table counts are one Spark job (a union of ten one-row
-    aggregates), so independent stages run side by side.
+    The ten violation counts and the row counts of ``sizes_of`` are one Spark
+    job (a union of one-row aggregates), so independent stages run side by side.
     """
-    counts = []
+    parts = []
     for table in model.WAREHOUSE_TABLES:
         parents = [
             (column, state[parent], parent_column)
@@ -198,12 +244,21 @@ def check_state(state: dict[str, DataFrame]) -> dict[str, int]:
             if child == table
         ]
         bad = quality.violating_rows(state[table], model.PRIMARY_KEYS[table], model.REQUIRED_COLUMNS.get(table), parents)
-        counts.append(bad.agg(F.count(F.lit(1)).alias("violations")).select(F.lit(table).alias("table_name"), "violations"))
-    union = counts[0]
-    for c in counts[1:]:
-        union = union.unionByName(c)
-    found = {r["table_name"]: int(r["violations"]) for r in union.collect()}
-    return {t: found.get(t, 0) for t in model.WAREHOUSE_TABLES}
+        parts.append(bad.agg(F.count(F.lit(1)).alias("n")).select(F.lit("violations").alias("kind"), F.lit(table).alias("name"), "n"))
+    for name, df in (sizes_of or {}).items():
+        parts.append(df.agg(F.count(F.lit(1)).alias("n")).select(F.lit("size").alias("kind"), F.lit(name).alias("name"), "n"))
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    found = [(r["kind"], r["name"], int(r["n"])) for r in union.collect()]
+    violations = {t: 0 for t in model.WAREHOUSE_TABLES}
+    sizes = {}
+    for kind, name, n in found:
+        if kind == "violations":
+            violations[name] = n
+        else:
+            sizes[name] = n
+    return violations, sizes
 
 
 def publish_load(prepared: PreparedLoad, tables_to_publish: list[str] | None = None) -> None:
@@ -217,7 +272,8 @@ def publish_load(prepared: PreparedLoad, tables_to_publish: list[str] | None = N
             continue
         if tables_to_publish is not None and table not in tables_to_publish:
             continue
-        wh.publish(table, prepared.new_paths[table], prepared.new_rows[table], {"batch_rows": prepared.batch_rows[table]})
+        meta = {"batch_rows": prepared.batch_rows[table], **prepared.new_meta.get(table, {})}
+        wh.publish(table, prepared.new_paths[table], prepared.new_rows[table], meta)
         log.info("published %s: %d rows loaded, %d rows now", table, prepared.batch_rows[table], prepared.new_rows[table])
     prepared.published = tables_to_publish is None
 
@@ -253,8 +309,8 @@ def bootstrap_from_exports(spark: SparkSession, source_dir: str, wh: Warehouse)
     list is seeded and the calendar covers the default range. The
     property-type dimension starts empty.
     """
-    wh.adopt("fct_leads", [tables.table_path(source_dir, "dwh_leads")])
-    wh.adopt("fct_sales", [tables.table_path(source_dir, "dwh_sales")])
+    wh.adopt("fct_leads", [tables.table_path(source_dir, "dwh_leads")], observe=lead_mark_stats())
+    wh.adopt("fct_sales", [tables.table_path(source_dir, "dwh_sales")], observe=sales_mark_stats())
     wh.adopt("dim_lead_type", [tables.table_path(source_dir, "lead_types")])
     for table, (builder, source_name) in REFERENCE_DIMENSIONS.items():
         wh.replace(table, builder(tables.read_reference(spark, source_dir, source_name)))

@@ -24,7 +24,7 @@ import json
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater import model
@@ -121,16 +121,23 @@ class Warehouse:
 
     # -- writing ------------------------------------------------------------
 
-    def write_data(self, table: str, df: DataFrame) -> tuple[str, int]:
+    def write_observed(self, table: str, df: DataFrame, observe: dict[str, Column] | None = None) -> tuple[str, int, dict]:
         """Write ``df`` (already in table shape) to a new, unpublished data folder.
 
-        Returns the folder and its row count, observed during the write
-        itself rather than by a second job.
+        Returns the folder, its row count and the ``observe`` aggregates, all
+        computed during the write itself rather than by a second job.
         """
         folder = f"{self.root}/{table}/data-{uuid.uuid4().hex}"
         seen = Observation(f"rows_{uuid.uuid4().hex}")
-        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(folder)
-        return folder, int(seen.get["rows"])
+        extra = [c.alias(name) for name, c in (observe or {}).items()]
+        df.observe(seen, F.count(F.lit(1)).alias("rows"), *extra).write.mode("errorifexists").parquet(folder)
+        got = seen.get
+        return folder, int(got["rows"]), {name: got[name] for name in (observe or {})}
+
+    def write_data(self, table: str, df: DataFrame) -> tuple[str, int]:
+        """Write ``df`` to a new, unpublished data folder; returns the folder and its row count."""
+        folder, rows, _ = self.write_observed(table, df)
+        return folder, rows
 
     def publish(self, table: str, paths: list[str] | tuple[str, ...], rows: int, meta: dict | None = None) -> Version:
         """Make ``paths`` the next version of ``table`` in one atomic step."""
@@ -140,16 +147,27 @@ class Warehouse:
         self._write_new_file(self._path(table, COMMITS), f"{n:010d}.json", json.dumps(body))
         return Version(table, n, tuple(paths), int(rows), meta or {})
 
-    def replace(self, table: str, df: DataFrame, meta: dict | None = None) -> Version:
-        """Write ``df`` as the complete new version of ``table`` and publish it."""
+    def replace(self, table: str, df: DataFrame, meta: dict | None = None, observe: dict[str, Column] | None = None) -> Version:
+        """Write ``df`` as the complete new version of ``table`` and publish it.
+
+        Aggregates in ``observe`` are computed during the write and kept in the
+        version's metadata.
+        """
         shaped = to_table_types(df, self.ddl[table])
-        folder, rows = self.write_data(table, shaped)
-        return self.publish(table, [folder], rows, meta)
+        folder, rows, stats = self.write_observed(table, shaped, observe)
+        return self.publish(table, [folder], rows, {**(meta or {}), **stats})
+
+    def adopt(self, table: str, paths: list[str], meta: dict | None = None, observe: dict[str, Column] | None = None) -> Version:
+        """Publish existing Parquet files (for example an export of a running warehouse) as a version.
 
-    def adopt(self, table: str, paths: list[str], meta: dict | None = None) -> Version:
-        """Publish existing Parquet files (for example an export of a running warehouse) as a version."""
-        rows = self.spark.read.parquet(*paths).count()
-        return self.publish(table, list(paths), rows, meta)
+        One job counts the rows and computes the ``observe`` aggregates, which
+        are kept in the version's metadata.
+        """
+        conformed = self.read_paths(table, list(paths))
+        aggs = [F.count(F.lit(1)).alias("rows"), *[c.alias(name) for name, c in (observe or {}).items()]]
+        row = conformed.agg(*aggs).first()
+        stats = {name: row[name] for name in (observe or {})}
+        return self.publish(table, list(paths), int(row["rows"]), {**(meta or {}), **stats})
 
 
 def create(spark: SparkSession, root: str) -> Warehouse:
