@@ -87,3 +87,20 @@ def test_restart_completes_a_stopped_run(spark, consistent, tmp_path, stop_after
     load.run_load(spark, sources, wh)
     for table in ["fct_leads", "fct_sales", "dim_lead_type", "dim_property_type"]:
         assert _rows(wh.read(table)) == _rows(ref.read(table)), table
+
+
+@pytest.mark.parametrize("consistent_data", [False, True])
+def test_incremental_checks_equal_full_checks(spark, data_dir, consistent, tmp_path, consistent_data):
+    from tidewater.plans import checks
+
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    if consistent_data:
+        sources = load.read_sources(spark, consistent, True)
+        load.run_load(spark, load.known_by(sources, "2023-06-30"), wh, build_reference=True)
+    else:
+        source = f"{data_dir}/odd"
+        load.bootstrap_from_exports(spark, source, wh)
+        sources = load.read_sources(spark, source)
+    prepared = load.prepare_load(spark, sources, wh)
+    full, _ = checks.check_new_state(wh, prepared.states, prepared.published_states, full=True, remember=False)
+    assert prepared.violations == full

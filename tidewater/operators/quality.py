@@ -64,17 +64,53 @@ def orphan_report(
     )
 
 
+# Parent key sets up to this many rows are broadcast to the check (one
+# bigint each), so checking against a dimension needs no shuffle at all.
+BROADCAST_PARENT_ROWS = 10_000_000
+
+
+def _flag_orphans(
+    df: DataFrame,
+    column: str,
+    parent: DataFrame,
+    parent_column: str,
+    parent_rows: int | None,
+    marker: str,
+    child_rows: int | None = None,
+) -> DataFrame:
+    """Add ``marker``: true when ``column`` is non-null and has no parent."""
+    keys = parent.select(F.col(parent_column).cast("long").alias("_parent_key")).where(F.col("_parent_key").isNotNull())
+    if parent_rows is not None and parent_rows <= BROADCAST_PARENT_ROWS:
+        # Small parent with a counted size: broadcast its keys and look each row up.
+        found = df.join(F.broadcast(keys.distinct()), df[column].cast("long") == F.col("_parent_key"), "left")
+        return found.withColumn(marker, F.col(column).isNotNull() & F.col("_parent_key").isNull()).drop("_parent_key")
+    if child_rows is not None and child_rows <= BROADCAST_PARENT_ROWS:
+        # Small child, large parent: keep only the parent keys the child names
+        # (a broadcast semi join over one scanned column), then look them up.
+        wanted = df.select(F.col(column).cast("long").alias("_parent_key")).where(F.col("_parent_key").isNotNull()).distinct()
+        hits = keys.join(F.broadcast(wanted), "_parent_key", "left_semi").distinct()
+        found = df.join(F.broadcast(hits), df[column].cast("long") == F.col("_parent_key"), "left")
+        return found.withColumn(marker, F.col(column).isNotNull() & F.col("_parent_key").isNull()).drop("_parent_key")
+    # Large or unknown parent: reduce both sides to distinct values first, then
+    # bring the (few) missing values back to the rows.
+    bad = missing_parent_values(df, column, parent, parent_column).select(F.col(column), F.lit(True).alias(marker))
+    return df.join(bad, column, "left").withColumn(marker, F.col(marker).isNotNull())
+
+
 def violating_rows(
     df: DataFrame,
     key: str,
     required: list[str] | None = None,
-    parents: list[tuple[str, DataFrame, str]] | None = None,
+    parents: list[tuple] | None = None,
+    rows: int | None = None,
 ) -> DataFrame:
     """Rows breaking any rule of one table, each row once.
 
     Rules: null or repeated ``key``; null in a ``required`` column; a
     non-null value of a foreign-key column with no parent. ``parents`` holds
-    (column, parent frame, parent column).
+    (column, parent frame, parent column) or (column, parent frame, parent
+    column, parent row count); a known small count lets the parent keys be
+    broadcast.
     """
     flagged = df
     tests: list[Column] = [F.col(key).isNull()]
@@ -83,11 +119,12 @@ def violating_rows(
     tests.append(F.col("_dup_key").isNotNull())
     for c in required or []:
         tests.append(F.col(c).isNull())
-    for i, (column, parent, parent_column) in enumerate(parents or []):
+    for i, spec in enumerate(parents or []):
+        column, parent, parent_column = spec[:3]
+        parent_rows = spec[3] if len(spec) > 3 else None
         marker = f"_orphan_{i}"
-        bad = missing_parent_values(df, column, parent, parent_column).select(F.col(column), F.lit(True).alias(marker))
-        flagged = flagged.join(bad, column, "left")
-        tests.append(F.col(marker).isNotNull())
+        flagged = _flag_orphans(flagged, column, parent, parent_column, parent_rows, marker, rows)
+        tests.append(F.col(marker))
     return flagged.where(reduce(lambda a, b: a | b, tests)).select(*df.columns)
 
 

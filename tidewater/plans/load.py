@@ -10,7 +10,9 @@ Order of work, each step reading what the previous one wrote:
 3. Derive the lead-type and property-type labels from the staged batches.
 4. Write the new version of every changed table to unpublished folders:
    dimensions, then the lead fact (upsert), then the sale fact (append).
-5. Run every key check on the new state of all ten tables.
+5. Run every key check on the new state of all ten tables; for the facts
+   only the batch and the rows that already broke a rule are read
+   (see ``tidewater.plans.checks``).
 6. Publish only when no check fails: dimensions first, then leads, then
    sales, each one an atomic commit. Marks move only with their own fact,
    so a run that stops between two publishes is completed by the next run.
@@ -27,7 +29,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater import model
-from tidewater.operators import clean, dimensions, incremental, merge, quality
+from tidewater.operators import clean, dimensions, incremental, merge
+from tidewater.plans import checks
 from tidewater.operators.clean import to_table_types
 from tidewater.sources import tables
 from tidewater.sources.warehouse import Warehouse
@@ -98,6 +101,8 @@ class PreparedLoad:
     new_rows: dict[str, int]
     new_meta: dict[str, dict]
     violations: dict[str, int]
+    states: dict = field(default_factory=dict)
+    published_states: dict = field(default_factory=dict)
     published: bool = False
 
     @property
@@ -171,6 +176,7 @@ def prepare_load(spark: SparkSession, sources: Sources, wh: Warehouse, build_ref
             new_frames[table] = builder(sources.reference[source_name])
         new_frames["dim_date"] = dimensions.extend_calendar(current["dim_date"], model.CALENDAR_START, model.CALENDAR_END)
         counted.update({t: new_frames[t] for t in [*REFERENCE_DIMENSIONS, "dim_date"]})
+    lead_fact_batch = None
     lead_types = dimensions.lead_type_pairs(leads_batch)
     property_types = dimensions.property_type_pairs(sales_batch)
     if n_leads:
@@ -196,18 +202,32 @@ def prepare_load(spark: SparkSession, sources: Sources, wh: Warehouse, build_ref
             stats = lead_mark_stats() if table == "fct_leads" else None
             folder, rows, observed = wh.write_observed(table, typed[table], stats)
             new_paths[table], new_rows[table], new_meta[table] = [folder], rows, observed
+    sale_folder = None
     if sale_fact_batch is not None:
-        folder, rows, observed = wh.write_observed("fct_sales", sale_fact_batch, sales_mark_stats())
+        sale_folder, rows, observed = wh.write_observed("fct_sales", sale_fact_batch, sales_mark_stats())
         previous = wh.current("fct_sales")
         keys = [k for k in [observed["reservation_key"], previous.meta.get("reservation_key") if previous else None] if k is not None]
-        new_paths["fct_sales"] = [*(previous.paths if previous else ()), folder]
+        new_paths["fct_sales"] = [*(previous.paths if previous else ()), sale_folder]
         new_rows["fct_sales"] = rows_before["fct_sales"] + rows
         new_meta["fct_sales"] = {"reservation_key": max(keys) if keys else None}
 
-    # 5. Every check on the new state read back from the written folders, with the
+    # 5. Every check on the new state (incremental for the facts), with the
     # batch sizes, in one job.
-    state = {t: (wh.read_paths(t, new_paths[t]) if t in new_paths else current[t]) for t in model.WAREHOUSE_TABLES}
-    violations, sizes = check_state(state, counted)
+    published = {}
+    for t in model.WAREHOUSE_TABLES:
+        v = wh.current(t)
+        published[t] = checks.TableState(current[t], tuple(v.paths) if v else (), rows_before[t])
+    states = dict(published)
+    for t, paths in new_paths.items():
+        states[t] = checks.TableState(wh.read_paths(t, paths), tuple(paths), new_rows[t])
+    if "fct_leads" in new_paths:
+        states["fct_leads"].delta = lead_fact_batch
+        states["fct_leads"].delta_rows = n_leads
+        states["fct_leads"].replaces = True
+    if sale_folder is not None:
+        states["fct_sales"].delta = wh.read_paths("fct_sales", [sale_folder])
+        states["fct_sales"].delta_rows = new_rows["fct_sales"] - rows_before["fct_sales"]
+    violations, sizes = checks.check_new_state(wh, states, published, full=build_reference, sizes_of=counted)
     batch_rows = {t: 0 for t in model.WAREHOUSE_TABLES}
     batch_rows.update({t: n for t, n in sizes.items() if t in batch_rows})
     batch_rows["fct_leads"] = n_leads
@@ -227,40 +247,11 @@ def prepare_load(spark: SparkSession, sources: Sources, wh: Warehouse, build_ref
         new_rows=new_rows,
         new_meta=new_meta,
         violations=violations,
+        states=states,
+        published_states=published,
     )
 
 
-def check_state(state: dict[str, DataFrame], sizes_of: dict[str, DataFrame] | None = None) -> tuple[dict[str, int], dict[str, int]]:
-    """Rows of each table breaking a primary-key, not-null or foreign-key rule (each row once), and frame sizes.
-
-    The ten violation counts and the row counts of ``sizes_of`` are one Spark
-    job (a union of one-row aggregates), so independent stages run side by side.
-    """
-    parts = []
-    for table in model.WAREHOUSE_TABLES:
-        parents = [
-            (column, state[parent], parent_column)
-            for child, column, parent, parent_column in model.FOREIGN_KEYS
-            if child == table
-        ]
-        bad = quality.violating_rows(state[table], model.PRIMARY_KEYS[table], model.REQUIRED_COLUMNS.get(table), parents)
-        parts.append(bad.agg(F.count(F.lit(1)).alias("n")).select(F.lit("violations").alias("kind"), F.lit(table).alias("name"), "n"))
-    for name, df in (sizes_of or {}).items():
-        parts.append(df.agg(F.count(F.lit(1)).alias("n")).select(F.lit("size").alias("kind"), F.lit(name).alias("name"), "n"))
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    found = [(r["kind"], r["name"], int(r["n"])) for r in union.collect()]
-    violations = {t: 0 for t in model.WAREHOUSE_TABLES}
-    sizes = {}
-    for kind, name, n in found:
-        if kind == "violations":
-            violations[name] = n
-        else:
-            sizes[name] = n
-    return violations, sizes
-
-
 def publish_load(prepared: PreparedLoad, tables_to_publish: list[str] | None = None) -> None:
     """Step 6: publish the new versions in dependency order, only if every check passed."""
     if not prepared.clean:
@@ -273,7 +264,9 @@ def publish_load(prepared: PreparedLoad, tables_to_publish: list[str] | None = N
         if tables_to_publish is not None and table not in tables_to_publish:
             continue
         meta = {"batch_rows": prepared.batch_rows[table], **prepared.new_meta.get(table, {})}
-        wh.publish(table, prepared.new_paths[table], prepared.new_rows[table], meta)
+        version = wh.publish(table, prepared.new_paths[table], prepared.new_rows[table], meta)
+        # A published version passed every check: later runs need not look at its rows again.
+        wh.save_check_record(table, version.number, 0, None)
         log.info("published %s: %d rows loaded, %d rows now", table, prepared.batch_rows[table], prepared.new_rows[table])
     prepared.published = tables_to_publish is None
 

@@ -31,6 +31,7 @@ from tidewater import model
 from tidewater.operators.clean import to_table_types
 
 COMMITS = "_commits"
+CHECKS = "_verified"
 
 
 @dataclass(frozen=True)
@@ -157,6 +158,19 @@ class Warehouse:
         folder, rows, stats = self.write_observed(table, shaped, observe)
         return self.publish(table, [folder], rows, {**(meta or {}), **stats})
 
+    def check_record(self, table: str, number: int) -> dict | None:
+        """The stored key-check result of version ``number`` of ``table``, if any."""
+        path = self._path(table, CHECKS, f"{number:010d}.json")
+        if not self._fs.exists(path):
+            return None
+        return json.loads(self._read_text(path))
+
+    def save_check_record(self, table: str, number: int, violations: int, folder: str | None) -> None:
+        """Keep the key-check result of a version: its violation count and a folder of the violating rows."""
+        name = f"{number:010d}.json"
+        if not self._fs.exists(self._path(table, CHECKS, name)):
+            self._write_new_file(self._path(table, CHECKS), name, json.dumps({"violations": violations, "folder": folder}))
+
     def adopt(self, table: str, paths: list[str], meta: dict | None = None, observe: dict[str, Column] | None = None) -> Version:
         """Publish existing Parquet files (for example an export of a running warehouse) as a version.
 
