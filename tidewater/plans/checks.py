@@ -50,6 +50,8 @@ class TableState:
     delta: DataFrame | None = None
     delta_rows: int = 0
     replaces: bool = False
+    # Not written yet: ``paths`` is empty and ``rows`` an upper bound.
+    pending: bool = False
 
 
 def _parents(table: str, states: dict[str, TableState]) -> list[tuple]:
@@ -60,8 +62,11 @@ def _parents(table: str, states: dict[str, TableState]) -> list[tuple]:
     ]
 
 
-def _memo_key(table: str, states: dict[str, TableState]) -> tuple:
+def _memo_key(table: str, states: dict[str, TableState]) -> tuple | None:
+    """The folders that decide a table's result; None when any of them is not written yet."""
     parents = sorted({parent for child, _, parent, _ in model.FOREIGN_KEYS if child == table})
+    if states[table].pending or any(states[p].pending for p in parents):
+        return None
     return (table, states[table].paths, tuple((p, states[p].paths) for p in parents))
 
 
@@ -109,7 +114,7 @@ def check_new_state(
     keys: dict[str, tuple] = {}
     for table in model.WAREHOUSE_TABLES:
         key = _memo_key(table, states)
-        if remember and key in _REMEMBERED:
+        if remember and key is not None and key in _REMEMBERED:
             violations[table] = _REMEMBERED[key]
             continue
         keys[table] = key
@@ -136,7 +141,8 @@ def check_new_state(
         for r in union.collect():
             if r["kind"] == "violations":
                 violations[r["name"]] = int(r["n"])
-                _REMEMBERED[keys[r["name"]]] = int(r["n"])
+                if keys[r["name"]] is not None:
+                    _REMEMBERED[keys[r["name"]]] = int(r["n"])
             else:
                 sizes[r["name"]] = int(r["n"])
     return violations, sizes

@@ -8,11 +8,12 @@ Order of work, each step reading what the previous one wrote:
    cleaned batch once (a written table cuts the lineage, so no later action
    recomputes the scan, the dedup shuffle or the classifier).
 3. Derive the lead-type and property-type labels from the staged batches.
-4. Write the new version of every changed table to unpublished folders:
-   dimensions, then the lead fact (upsert), then the sale fact (append).
-5. Run every key check on the new state of all ten tables; for the facts
-   only the batch and the rows that already broke a rule are read
-   (see ``tidewater.plans.checks``).
+4. Run every key check on the new state of all ten tables, before any of
+   it is written; for the facts only the batch and the rows that already
+   broke a rule are read (see ``tidewater.plans.checks``).
+5. When every check passes, write the new version of every changed table to
+   unpublished folders: dimensions, the lead fact (upsert), and one new
+   folder of the sale fact (append).
 6. Publish only when no check fails: dimensions first, then leads, then
    sales, each one an atomic commit. Marks move only with their own fact,
    so a run that stops between two publishes is completed by the next run.
@@ -89,7 +90,7 @@ def known_by(sources: Sources, day: str) -> Sources:
 
 @dataclass
 class PreparedLoad:
-    """A run whose new table versions are written and checked but not yet published."""
+    """A run whose new state is checked and, when clean, written but not yet published."""
 
     warehouse: Warehouse
     lead_marks: incremental.LeadMarks
@@ -152,7 +153,7 @@ def _stage(wh: Warehouse, table: str, df: DataFrame) -> tuple[DataFrame, int]:
 
 
 def prepare_load(spark: SparkSession, sources: Sources, wh: Warehouse, build_reference: bool = False) -> PreparedLoad:
-    """Steps 1 to 5: stage the batches, write every changed table's new version and check the new state."""
+    """Steps 1 to 5: stage the batches, check the new state, and write it when clean."""
     rows_before = {t: wh.rows(t) for t in model.WAREHOUSE_TABLES}
     current = {t: wh.read(t) for t in model.WAREHOUSE_TABLES}
 
@@ -191,42 +192,27 @@ def prepare_load(spark: SparkSession, sources: Sources, wh: Warehouse, build_ref
         sale_fact_batch = to_table_types(clean.shape_sale_fact(sales_batch), model.WAREHOUSE_DDL["fct_sales"])
         new_frames["fct_sales"] = current["fct_sales"].unionByName(sale_fact_batch)
 
-    # 4. The new versions, each written to a new unpublished folder; the sale
-    # fact only gains one folder next to its stored ones.
-    typed = {t: to_table_types(new_frames[t], wh.ddl[t]) for t in new_frames if t != "fct_sales"}
-    new_paths: dict[str, list[str]] = {}
-    new_rows: dict[str, int] = {}
-    new_meta: dict[str, dict] = {}
-    for table in PUBLISH_ORDER:
-        if table in typed:
-            stats = lead_mark_stats() if table == "fct_leads" else None
-            folder, rows, observed = wh.write_observed(table, typed[table], stats)
-            new_paths[table], new_rows[table], new_meta[table] = [folder], rows, observed
-    sale_folder = None
-    if sale_fact_batch is not None:
-        sale_folder, rows, observed = wh.write_observed("fct_sales", sale_fact_batch, sales_mark_stats())
-        previous = wh.current("fct_sales")
-        keys = [k for k in [observed["reservation_key"], previous.meta.get("reservation_key") if previous else None] if k is not None]
-        new_paths["fct_sales"] = [*(previous.paths if previous else ()), sale_folder]
-        new_rows["fct_sales"] = rows_before["fct_sales"] + rows
-        new_meta["fct_sales"] = {"reservation_key": max(keys) if keys else None}
-
-    # 5. Every check on the new state (incremental for the facts), with the
-    # batch sizes, in one job.
+    # 4. Every check on the new state, still lazy (incremental for the facts),
+    # with the batch sizes, in one job. Row counts of changed tables are
+    # upper bounds (stored rows plus batch rows), enough to decide broadcasts.
+    typed = {t: to_table_types(new_frames[t], wh.ddl[t]) for t in new_frames}
+    bounds = {
+        "fct_leads": rows_before["fct_leads"] + n_leads,
+        "fct_sales": rows_before["fct_sales"] + n_sales,
+        "dim_lead_type": rows_before["dim_lead_type"] + n_leads,
+        "dim_property_type": rows_before["dim_property_type"] + n_sales,
+    }
     published = {}
     for t in model.WAREHOUSE_TABLES:
         v = wh.current(t)
         published[t] = checks.TableState(current[t], tuple(v.paths) if v else (), rows_before[t])
     states = dict(published)
-    for t, paths in new_paths.items():
-        states[t] = checks.TableState(wh.read_paths(t, paths), tuple(paths), new_rows[t])
-    if "fct_leads" in new_paths:
-        states["fct_leads"].delta = lead_fact_batch
-        states["fct_leads"].delta_rows = n_leads
-        states["fct_leads"].replaces = True
-    if sale_folder is not None:
-        states["fct_sales"].delta = wh.read_paths("fct_sales", [sale_folder])
-        states["fct_sales"].delta_rows = new_rows["fct_sales"] - rows_before["fct_sales"]
+    for t, frame in typed.items():
+        states[t] = checks.TableState(frame, (), bounds.get(t), pending=True)
+    if n_leads:
+        states["fct_leads"].delta, states["fct_leads"].delta_rows, states["fct_leads"].replaces = lead_fact_batch, n_leads, True
+    if n_sales:
+        states["fct_sales"].delta, states["fct_sales"].delta_rows = sale_fact_batch, n_sales
     violations, sizes = checks.check_new_state(wh, states, published, full=build_reference, sizes_of=counted)
     batch_rows = {t: 0 for t in model.WAREHOUSE_TABLES}
     batch_rows.update({t: n for t, n in sizes.items() if t in batch_rows})
@@ -234,7 +220,27 @@ def prepare_load(spark: SparkSession, sources: Sources, wh: Warehouse, build_ref
     batch_rows["fct_sales"] = n_sales
     if n_sales and not sizes.get("dim_property_type"):
         # No sale names a property type: the dimension stays as it is.
-        new_paths.pop("dim_property_type", None)
+        typed.pop("dim_property_type")
+
+    # 5. A clean new state is written, each table to a new unpublished folder;
+    # the sale fact only gains one folder next to its stored ones.
+    new_paths: dict[str, list[str]] = {}
+    new_rows: dict[str, int] = {}
+    new_meta: dict[str, dict] = {}
+    if all(v == 0 for v in violations.values()):
+        for table in PUBLISH_ORDER:
+            if table not in typed or table == "fct_sales":
+                continue
+            stats = lead_mark_stats() if table == "fct_leads" else None
+            folder, rows, observed = wh.write_observed(table, typed[table], stats)
+            new_paths[table], new_rows[table], new_meta[table] = [folder], rows, observed
+        if n_sales:
+            folder, rows, observed = wh.write_observed("fct_sales", sale_fact_batch, sales_mark_stats())
+            previous = wh.current("fct_sales")
+            keys = [k for k in [observed["reservation_key"], previous.meta.get("reservation_key") if previous else None] if k is not None]
+            new_paths["fct_sales"] = [*(previous.paths if previous else ()), folder]
+            new_rows["fct_sales"] = rows_before["fct_sales"] + rows
+            new_meta["fct_sales"] = {"reservation_key": max(keys) if keys else None}
 
     return PreparedLoad(
         warehouse=wh,
