@@ -152,6 +152,15 @@ def _stage(wh: Warehouse, table: str, df: DataFrame) -> tuple[DataFrame, int]:
     return wh.read_paths(table, [folder]), rows
 
 
+def count_all(frames: dict[str, DataFrame]) -> dict[str, int]:
+    """Row counts of several frames in one job."""
+    parts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("name"), "n") for name, df in frames.items()]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return {r["name"]: int(r["n"]) for r in union.collect()}
+
+
 def prepare_load(spark: SparkSession, sources: Sources, wh: Warehouse, build_reference: bool = False) -> PreparedLoad:
     """Steps 1 to 5: stage the batches, check the new state, and write it when clean."""
     rows_before = {t: wh.rows(t) for t in model.WAREHOUSE_TABLES}
@@ -172,11 +181,13 @@ def prepare_load(spark: SparkSession, sources: Sources, wh: Warehouse, build_ref
     new_frames: dict[str, DataFrame] = {}
     # Extracted rows before any dedup or skipping; counting them only reads the timestamps.
     counted: dict[str, DataFrame] = {"_extracted_leads": extracted_leads, "_extracted_sales": newer_sales}
+    reference_rows: dict[str, int] = {}
     if build_reference:
         for table, (builder, source_name) in REFERENCE_DIMENSIONS.items():
             new_frames[table] = builder(sources.reference[source_name])
         new_frames["dim_date"] = dimensions.extend_calendar(current["dim_date"], model.CALENDAR_START, model.CALENDAR_END)
-        counted.update({t: new_frames[t] for t in [*REFERENCE_DIMENSIONS, "dim_date"]})
+        # Their exact sizes (one small job) let the checks broadcast them.
+        reference_rows = count_all({t: new_frames[t] for t in [*REFERENCE_DIMENSIONS, "dim_date"]})
     lead_fact_batch = None
     lead_types = dimensions.lead_type_pairs(leads_batch)
     property_types = dimensions.property_type_pairs(sales_batch)
@@ -197,6 +208,7 @@ def prepare_load(spark: SparkSession, sources: Sources, wh: Warehouse, build_ref
     # upper bounds (stored rows plus batch rows), enough to decide broadcasts.
     typed = {t: to_table_types(new_frames[t], wh.ddl[t]) for t in new_frames}
     bounds = {
+        **reference_rows,
         "fct_leads": rows_before["fct_leads"] + n_leads,
         "fct_sales": rows_before["fct_sales"] + n_sales,
         "dim_lead_type": rows_before["dim_lead_type"] + n_leads,
@@ -213,8 +225,12 @@ def prepare_load(spark: SparkSession, sources: Sources, wh: Warehouse, build_ref
         states["fct_leads"].delta, states["fct_leads"].delta_rows, states["fct_leads"].replaces = lead_fact_batch, n_leads, True
     if n_sales:
         states["fct_sales"].delta, states["fct_sales"].delta_rows = sale_fact_batch, n_sales
-    violations, sizes = checks.check_new_state(wh, states, published, full=build_reference, sizes_of=counted)
+    # Rebuilt reference dimensions may drop keys that stored fact rows use, so
+    # those rows need a full check; with no stored rows the batch is everything.
+    full = build_reference and (rows_before["fct_leads"] > 0 or rows_before["fct_sales"] > 0)
+    violations, sizes = checks.check_new_state(wh, states, published, full=full, sizes_of=counted)
     batch_rows = {t: 0 for t in model.WAREHOUSE_TABLES}
+    batch_rows.update(reference_rows)
     batch_rows.update({t: n for t, n in sizes.items() if t in batch_rows})
     batch_rows["fct_leads"] = n_leads
     batch_rows["fct_sales"] = n_sales

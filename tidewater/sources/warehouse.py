@@ -58,7 +58,7 @@ class Warehouse:
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._fs = self._Path(self.root).getFileSystem(self._conf)
         self._io = jvm.org.apache.commons.io.IOUtils
-        self._schemas: dict[tuple, object] = {}
+        self._frames: dict[tuple, DataFrame] = {}
 
     # -- file helpers -------------------------------------------------------
 
@@ -114,11 +114,13 @@ class Warehouse:
         ddl = self.ddl[table]
         if not paths:
             return self.spark.createDataFrame([], model.schema(ddl))
-        key = tuple(paths)
-        if key not in self._schemas:
-            # Folders never change once written, so their schema is read from the footers once.
-            self._schemas[key] = self.spark.read.parquet(*paths).schema
-        return to_table_types(self.spark.read.schema(self._schemas[key]).parquet(*paths), ddl)
+        key = (table, tuple(paths))
+        if key not in self._frames:
+            # Folders never change once written, so the conformed frame over
+            # them is built (and its schema read from the footers) only once.
+            schema = self.spark.read.parquet(*paths).schema
+            self._frames[key] = to_table_types(self.spark.read.schema(schema).parquet(*paths), ddl)
+        return self._frames[key]
 
     def read(self, table: str) -> DataFrame:
         """The published version of ``table``; no rows, with the table's schema, when missing."""
