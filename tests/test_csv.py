@@ -54,3 +54,10 @@ def test_unparsable_line_goes_to_rejects(spark):
     assert [tuple(r) for r in back.collect()] == [(1, "fine")]
     bad = rejects.collect()
     assert len(bad) == 1 and "not a number" in bad[0]["raw"] and bad[0]["file"].endswith("bad.csv")
+
+
+def test_round_trip_matches_sql(spark, data_dir):
+    from tests.oracle import assert_same, duck
+
+    source = f"{data_dir}/sf0.001"
+    assert_same(ingest.csv_ingest(spark, source), duck(source), ingest.CSV_INGEST_SQL)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, duck
@@ -111,3 +113,9 @@ def test_late_reservations_are_dropped_after_the_watermark(spark):
     got = {(r["hour"].hour, r["reservations"]) for r in wh.read("hourly_reservations").collect()}
     # The watermark reached 14:15 after the first batch: the 10:20 sale is dropped, the 14:45 one counted.
     assert got == {(10, 1), (14, 1), (15, 1)}
+
+
+@pytest.mark.parametrize("query,sql", [(leads.leads_stream_upsert, leads.LEADS_STREAM_UPSERT_SQL), (sales.sales_stream_append, sales.SALES_STREAM_APPEND_SQL)], ids=["leads", "sales"])
+def test_streams_match_sql(spark, data_dir, query, sql):
+    source = f"{data_dir}/sf0.001"
+    assert_same(query(spark, source), duck(source), sql)

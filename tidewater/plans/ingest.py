@@ -30,3 +30,7 @@ def csv_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     csv.write_csv(tables.read_leads(spark, source_dir), f"{folder}/leads")
     csv.write_csv(tables.read_sales(spark, source_dir), f"{folder}/property_sales")
     return ingest_csv(spark, f"{folder}/leads", f"{folder}/property_sales").leads
+
+
+# DuckDB statement of the round trip's result: the source leads, unchanged.
+CSV_INGEST_SQL = "SELECT * FROM leads"

@@ -23,6 +23,7 @@ from tidewater.functions.dates import wall_clock_micros
 from tidewater.functions.text import with_call_time_label
 from tidewater.operators import clean, merge
 from tidewater.operators.clean import to_table_types
+from tidewater.plans.batches import CLEANED_LEADS_SQL
 from tidewater.session import new_work_dir
 from tidewater.sources import tables
 from tidewater.sources.warehouse import Warehouse
@@ -91,3 +92,14 @@ def leads_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse(spark, new_work_dir(spark, "stream"))
     run_to_end(start_leads_upsert(spark, tables.table_path(source_dir, "leads"), wh))
     return wh.read("fct_leads")
+
+
+# DuckDB statement of the final lead fact: every source lead cleaned, in fact shape and types.
+LEADS_STREAM_UPSERT_SQL = (
+    "SELECT CAST(lead_id AS INTEGER) AS lead_id, CAST(customer_id AS INTEGER) AS customer_id, "
+    "CAST(user_id AS INTEGER) AS user_id, CAST(compound_id AS INTEGER) AS compound_id, "
+    "CAST(lead_type_id AS INTEGER) AS lead_type_id, CAST(budget AS INTEGER) AS budget, is_buyer, is_seller, "
+    "is_commercial, is_merged, do_not_call, CAST(meeting_flag AS INTEGER) AS meeting_flag, lead_source, campaign, "
+    "method_of_contact, status_name, time_to_call, created_at, updated_at, date_of_last_request, "
+    f"date_of_last_contact FROM ({CLEANED_LEADS_SQL})"
+)

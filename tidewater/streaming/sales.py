@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tidewater import model
 from tidewater.operators import clean, merge
 from tidewater.operators.clean import to_table_types
+from tidewater.plans.batches import CLEANED_SALES_SQL
 from tidewater.session import new_work_dir
 from tidewater.sources import tables
 from tidewater.sources.warehouse import Warehouse
@@ -62,3 +63,24 @@ def sales_stream_append(spark: SparkSession, source_dir: str) -> DataFrame:
     wh.adopt("fct_sales", [tables.table_path(source_dir, "dwh_sales")])
     run_to_end(start_sales_append(spark, tables.table_path(source_dir, "property_sales"), wh))
     return wh.read("fct_sales")
+
+
+# DuckDB statement of the final sale fact when no sale id repeats in the source:
+# the stored sales plus every cleaned, dated source sale not stored yet.
+SALES_STREAM_APPEND_SQL = (
+    "SELECT CAST(sale_id AS INTEGER) AS sale_id, CAST(lead_id AS INTEGER) AS lead_id, "
+    "CAST(date_of_reservation_id AS INTEGER) AS date_of_reservation_id, "
+    "CAST(date_of_contraction_id AS INTEGER) AS date_of_contraction_id, "
+    "CAST(property_type_id AS INTEGER) AS property_type_id, CAST(compound_id AS INTEGER) AS compound_id, "
+    "CAST(unit_value AS INTEGER) AS unit_value, CAST(expected_value AS INTEGER) AS expected_value, "
+    "CAST(actual_value AS INTEGER) AS actual_value, CAST(years_of_payment AS DECIMAL(4,1)) AS years_of_payment, "
+    "sale_category FROM dwh_sales UNION ALL "
+    "SELECT CAST(sale_id AS INTEGER), CAST(lead_id AS INTEGER), "
+    "CAST(year(date_of_reservation) * 10000 + month(date_of_reservation) * 100 + day(date_of_reservation) AS INTEGER), "
+    "CAST(year(date_of_contraction) * 10000 + month(date_of_contraction) * 100 + day(date_of_contraction) AS INTEGER), "
+    "CAST(property_type_id AS INTEGER), CAST(compound_id AS INTEGER), CAST(unit_value AS INTEGER), "
+    "CAST(expected_value AS INTEGER), CAST(actual_value AS INTEGER), "
+    "CAST(round(years_of_payment, 1) AS DECIMAL(4,1)), sale_category "
+    f"FROM ({CLEANED_SALES_SQL}) WHERE date_of_reservation IS NOT NULL "
+    "AND sale_id NOT IN (SELECT sale_id FROM dwh_sales WHERE sale_id IS NOT NULL)"
+)
