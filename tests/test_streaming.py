@@ -110,7 +110,7 @@ def test_late_reservations_are_dropped_after_the_watermark(spark):
     run_to_end(counts.start_hourly_reservations(spark, inbox, wh, "1 hour"))
     spark.createDataFrame(late, schema).coalesce(1).write.mode("append").parquet(inbox)
     run_to_end(counts.start_hourly_reservations(spark, inbox, wh, "1 hour"))
-    got = {(r["hour"].hour, r["reservations"]) for r in wh.read("hourly_reservations").collect()}
+    got = {(r["hour"].hour, r["reservations"]) for r in counts.hourly_counts(wh).collect()}
     # The watermark reached 14:15 after the first batch: the 10:20 sale is dropped, the 14:45 one counted.
     assert got == {(10, 1), (14, 1), (15, 1)}
 
@@ -119,3 +119,16 @@ def test_late_reservations_are_dropped_after_the_watermark(spark):
 def test_streams_match_sql(spark, data_dir, query, sql):
     source = f"{data_dir}/sf0.001"
     assert_same(query(spark, source), duck(source), sql)
+
+
+def test_daily_counts_independent_of_batches_and_restarts(spark, data_dir):
+    source = f"{data_dir}/odd"
+    work = tempfile.mkdtemp(prefix="tidewater-stream-test-")
+    paths = _split(tables.read_leads(spark, source), f"{work}/parts", 5, seed=11)
+    inbox = f"{work}/inbox"
+    wh = Warehouse(spark, f"{work}/wh", {"day_lead_rows": counts.DAY_LEAD_DDL})
+    _stage_files(spark, paths[:2], inbox)
+    run_to_end(counts.start_daily_lead_counts(spark, inbox, wh, files_per_batch=1))
+    _stage_files(spark, paths[2:], inbox)
+    run_to_end(counts.start_daily_lead_counts(spark, inbox, wh, files_per_batch=1))
+    assert_same(counts.daily_counts(wh), duck(source), counts.DAILY_LEAD_COUNTS_SQL)

@@ -1,13 +1,18 @@
 """Counts over the source read as a stream: leads per day and hourly reservations per compound.
 
 ``daily_lead_counts`` keeps no row out as late: a streaming aggregation by
-(day, lead id) counts rows, each micro-batch upserts the changed pairs into
-a table, and the per-day result (distinct leads, rows) is a batch query over
-that table, so it does not depend on arrival order or batch boundaries.
+(day, lead id) counts rows in the state store, and each micro-batch appends
+the pairs whose count changed. Counts only grow, so the current count of a
+pair is the largest one appended; the per-day result (distinct leads, rows)
+is a batch query over the appended pairs, and does not depend on arrival
+order or batch boundaries.
 
 ``hourly_reservations`` bounds lateness with a watermark on the reservation
 time: rows older than the watermark when they arrive are dropped, and each
-(compound, hour) count is upserted as it changes.
+(compound, hour) count is appended as it changes, read back the same way.
+
+Appending keeps each micro-batch's write proportional to what changed in
+it, never to everything counted so far.
 """
 
 from __future__ import annotations
@@ -27,21 +32,26 @@ HOURLY_DDL = "compound_id bigint, hour timestamp_ntz, reservations bigint"
 DEFAULT_LATENESS = "2 hours"
 
 
-def _upsert_counts(wh: Warehouse, table: str, keys: list[str], stream: str):
+def _append_counts(wh: Warehouse, table: str, stream: str):
+    """A foreachBatch function appending the changed counts of each micro-batch, once."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
         if already_committed(wh, table, stream, batch_id):
             return
-        changed = batch.persist()
-        if changed.count():
-            stored = wh.read(table)
-            # Null-safe key match: the compound id may be null and is its own group.
-            kept = stored.join(changed.select(*keys), [stored[k].eqNullSafe(changed[k]) for k in keys], "left_anti")
-            wh.replace(table, kept.unionByName(changed), commit_meta(wh, table, stream, batch_id))
-        changed.unpersist()
+        folder, rows = wh.write_data(table, batch)
+        previous = wh.current(table)
+        paths = [*(previous.paths if previous else ()), *([folder] if rows else [])]
+        total = (previous.rows if previous else 0) + rows
+        wh.publish(table, paths, total, commit_meta(wh, table, stream, batch_id))
 
     return write
 
 
+def latest_counts(appended: DataFrame, keys: list[str], count: str) -> DataFrame:
+    """The current count per key: the largest appended, since counts only grow (null keys group together)."""
+    return appended.groupBy(*keys).agg(F.max(count).alias(count))
+
+
 def start_daily_lead_counts(spark: SparkSession, source_path: str, wh: Warehouse, files_per_batch: int | None = None):
     source = stream_source(spark, source_path, model.SOURCE_LEADS_DDL, files_per_batch)
     pairs = (
@@ -52,7 +62,7 @@ def start_daily_lead_counts(spark: SparkSession, source_path: str, wh: Warehouse
     return (
         pairs.writeStream.outputMode("update")
         .option("checkpointLocation", f"{wh.root}/_streams/daily_lead_counts")
-        .foreachBatch(_upsert_counts(wh, "day_lead_rows", ["day", "lead_id"], "daily_lead_counts"))
+        .foreachBatch(_append_counts(wh, "day_lead_rows", "daily_lead_counts"))
         .trigger(availableNow=True)
         .start()
     )
@@ -60,7 +70,7 @@ def start_daily_lead_counts(spark: SparkSession, source_path: str, wh: Warehouse
 
 def daily_counts(wh: Warehouse) -> DataFrame:
     """day, leads (distinct lead ids created that day), rows (rows created that day)."""
-    pairs = wh.read("day_lead_rows")
+    pairs = latest_counts(wh.read("day_lead_rows"), ["day", "lead_id"], "rows")
     return pairs.groupBy("day").agg(F.count(F.lit(1)).alias("leads"), F.sum("rows").cast("long").alias("rows"))
 
 
@@ -84,7 +94,7 @@ def start_hourly_reservations(
     return (
         hourly.writeStream.outputMode("update")
         .option("checkpointLocation", f"{wh.root}/_streams/hourly_reservations")
-        .foreachBatch(_upsert_counts(wh, "hourly_reservations", ["compound_id", "hour"], "hourly_reservations"))
+        .foreachBatch(_append_counts(wh, "hourly_reservations", "hourly_reservations"))
         .trigger(availableNow=True)
         .start()
     )
@@ -94,7 +104,14 @@ def late_reservations_stream(spark: SparkSession, source_dir: str, lateness: str
     """compound_id, hour, reservations from the sales stream, rows later than ``lateness`` dropped."""
     wh = Warehouse(spark, new_work_dir(spark, "stream"), {"hourly_reservations": HOURLY_DDL})
     run_to_end(start_hourly_reservations(spark, tables.table_path(source_dir, "property_sales"), wh, lateness))
-    return wh.read("hourly_reservations")
+    return hourly_counts(wh)
+
+
+def hourly_counts(wh: Warehouse) -> DataFrame:
+    """compound_id, hour, reservations: the current count of each (compound, hour)."""
+    return latest_counts(wh.read("hourly_reservations"), ["compound_id", "hour"], "reservations").select(
+        "compound_id", "hour", "reservations"
+    )
 
 
 
