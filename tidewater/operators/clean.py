@@ -160,9 +160,6 @@ def transform_sales(extracted: DataFrame, null_text: str | None = model.NULL_TEX
 # Fact shapes.
 # ---------------------------------------------------------------------------
 
-SALE_SHAPE_DROPS = ["unit_location", "property_type", "area_id"]
-
-
 def shape_lead_fact(leads: DataFrame) -> DataFrame:
     """The 21 lead-fact columns in fact order (drops developer_id, area_id, lead_type, location)."""
     return leads.select(*model.LEAD_FACT_COLUMNS)

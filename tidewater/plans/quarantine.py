@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from tidewater import model
 from tidewater.functions.dates import date_key
-from tidewater.operators import clean, dimensions, incremental, merge
+from tidewater.operators import clean, dimensions, incremental, merge, quality
 from tidewater.operators.clean import INT_MAX, INT_MIN, to_table_types
 from tidewater.plans import load
 from tidewater.plans.batches import TRANSFORMED_LEADS_SQL, TRANSFORMED_SALES_SQL
@@ -58,11 +58,14 @@ def _overflows(df: DataFrame, columns: list[str]) -> Column:
     return reduce(lambda a, b: a | b, tests)
 
 
-def _with_parent_flag(df: DataFrame, column: str, parent_keys: DataFrame, flag: str) -> DataFrame:
-    """Add ``flag``: true when ``column`` is non-null and absent from ``parent_keys`` (one column named ``_k``)."""
-    present = parent_keys.where(F.col("_k").isNotNull()).distinct().withColumn(flag, F.lit(False))
-    joined = df.join(present, df[column].cast("long") == present["_k"].cast("long"), "left").drop("_k")
-    return joined.withColumn(flag, F.col(column).isNotNull() & F.col(flag).isNull())
+def _with_parent_flag(df: DataFrame, column: str, parent_keys: DataFrame, flag: str, parent_rows: int | None = None) -> DataFrame:
+    """Add ``flag``: true when ``column`` is non-null and absent from ``parent_keys`` (one column named ``_k``).
+
+    A parent with a counted size up to the broadcast limit is broadcast, so a
+    hot key of the batch (one compound with a large share of the rows) never
+    meets its parent in a single task.
+    """
+    return quality._flag_orphans(df, column, parent_keys, "_k", parent_rows, flag)
 
 
 def _first_reason(pairs: list[tuple[Column, str]]) -> Column:
@@ -72,18 +75,19 @@ def _first_reason(pairs: list[tuple[Column, str]]) -> Column:
     return out
 
 
-def lead_reasons(leads: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+def lead_reasons(leads: DataFrame, parents: dict[str, DataFrame], sizes: dict[str, int] | None = None) -> DataFrame:
     """Cleaned leads with ``reason``: overflow, then the first foreign-key column lacking a parent."""
     flagged = leads
     tests: list[tuple[Column, str]] = [(_overflows(leads, ["lead_id", "customer_id", "user_id", "compound_id", "lead_type_id", "budget", "meeting_flag"]), "overflow")]
     for column, parent, parent_column in LEAD_PARENTS:
         flag = f"_missing_{column}"
-        flagged = _with_parent_flag(flagged, column, parents[parent].select(F.col(parent_column).alias("_k")), flag)
+        keys = parents[parent].select(F.col(parent_column).alias("_k"))
+        flagged = _with_parent_flag(flagged, column, keys, flag, (sizes or {}).get(parent))
         tests.append((F.col(flag), column))
     return flagged.withColumn("reason", _first_reason(tests)).select(*leads.columns, "reason")
 
 
-def sale_reasons(sales: DataFrame, lead_fact: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+def sale_reasons(sales: DataFrame, lead_fact: DataFrame, parents: dict[str, DataFrame], sizes: dict[str, int] | None = None) -> DataFrame:
     """Shaped-to-be sales with ``reason``: repeated_key, overflow, then the first failing fact column."""
     keyed = sales.withColumns(
         {
@@ -103,14 +107,16 @@ def sale_reasons(sales: DataFrame, lead_fact: DataFrame, parents: dict[str, Data
     # lead_id: null, or absent from the new lead fact (reduced to the batch's lead ids first).
     batch_leads = keyed.select(F.col("lead_id")).where(F.col("lead_id").isNotNull()).distinct()
     known = merge.stored_matches(lead_fact.select(F.col("lead_id").cast("long").alias("lead_id")), batch_leads, "lead_id")
-    flagged = _with_parent_flag(flagged, "lead_id", known.select(F.col("lead_id").alias("_k")), "_missing_lead_id")
+    # At most one matching lead per distinct batch lead id, so no more rows than the batch.
+    flagged = _with_parent_flag(flagged, "lead_id", known.select(F.col("lead_id").alias("_k")), "_missing_lead_id", (sizes or {}).get("_batch"))
     tests.append((F.col("lead_id").isNull() | F.col("_missing_lead_id"), "lead_id"))
     calendar = parents["dim_date"].select(F.col("date_id").alias("_k"))
     for column in SALE_DATE_PARENTS:
-        flagged = _with_parent_flag(flagged, column, calendar, f"_missing_{column}")
+        flagged = _with_parent_flag(flagged, column, calendar, f"_missing_{column}", (sizes or {}).get("dim_date"))
         tests.append((F.col(f"_missing_{column}"), column))
     for column, parent in [("property_type_id", "dim_property_type"), ("compound_id", "dim_compound")]:
-        flagged = _with_parent_flag(flagged, column, parents[parent].select(F.col(column).alias("_k")), f"_missing_{column}")
+        keys = parents[parent].select(F.col(column).alias("_k"))
+        flagged = _with_parent_flag(flagged, column, keys, f"_missing_{column}", (sizes or {}).get(parent))
         tests.append((F.col(f"_missing_{column}"), column))
     return flagged.withColumn("reason", _first_reason(tests)).select(*sales.columns, "reason")
 
@@ -131,6 +137,11 @@ def run_quarantined_load(spark: SparkSession, sources: load.Sources, wh: Warehou
     property_types, n_property_types = load._stage(wh, "stg_property_type", dimensions.property_type_pairs(sales_batch))
 
     parents = dict(current)
+    # Parent sizes: stored rows from the commits, plus at most one row per batch row for upserted dimensions.
+    sizes = {t: wh.rows(t) for t in model.WAREHOUSE_TABLES}
+    sizes["dim_lead_type"] += n_lead_types
+    sizes["dim_property_type"] += n_property_types
+    sizes["_batch"] = n_sales
     new_versions: dict[str, tuple[list[str], int]] = {}
     if n_lead_types:
         folder, rows = wh.write_data("dim_lead_type", to_table_types(dimensions.upsert_lead_types(current["dim_lead_type"], lead_types), wh.ddl["dim_lead_type"]))
@@ -144,7 +155,7 @@ def run_quarantined_load(spark: SparkSession, sources: load.Sources, wh: Warehou
         parents["dim_property_type"] = wh.read_paths("dim_property_type", [folder])
 
     # Leads: divert, then upsert the rest.
-    judged_leads = lead_reasons(leads_batch, parents)
+    judged_leads = lead_reasons(leads_batch, parents, sizes)
     folder, rows = wh.write_data("quarantine_leads", judged_leads.where(F.col("reason").isNotNull()))
     new_versions["quarantine_leads"] = ([folder], rows)
     good_leads = judged_leads.where(F.col("reason").isNull()).drop("reason")
@@ -156,7 +167,7 @@ def run_quarantined_load(spark: SparkSession, sources: load.Sources, wh: Warehou
         lead_fact = wh.read_paths("fct_leads", [folder])
 
     # Sales: divert, then append the rest.
-    judged_sales = sale_reasons(sales_batch, lead_fact, parents)
+    judged_sales = sale_reasons(sales_batch, lead_fact, parents, sizes)
     folder, rows = wh.write_data("quarantine_sales", judged_sales.where(F.col("reason").isNotNull()))
     new_versions["quarantine_sales"] = ([folder], rows)
     if n_sales:
