@@ -104,3 +104,31 @@ def test_incremental_checks_equal_full_checks(spark, data_dir, consistent, tmp_p
     prepared = load.prepare_load(spark, sources, wh)
     full, _ = checks.check_new_state(wh, prepared.states, prepared.published_states, full=True, remember=False)
     assert prepared.violations == full
+
+
+def test_lead_ranges_rewrite_only_touched_folders(spark, consistent, tmp_path, monkeypatch):
+    from tidewater.plans import ranges
+
+    sources = load.read_sources(spark, consistent, True)
+    seen = load.known_by(sources, "2023-06-30")
+    # The first run sees only sales of leads it sees, so that it publishes.
+    visible = seen.leads.select(F.col("id").alias("lead_id"))
+    early = load.Sources(seen.leads, seen.sales.join(visible, "lead_id", "left_semi").select(*seen.sales.columns), sources.reference)
+    later = sources
+    # Reference: the default range size puts every lead of these tables in one folder.
+    ref = Warehouse(spark, str(tmp_path / "ref"))
+    load.run_load(spark, early, ref, build_reference=True)
+    load.run_load(spark, later, ref)
+    # Small ranges: the second run must reuse the folders of ranges it does not touch.
+    monkeypatch.setattr(ranges, "LEAD_RANGE_SIZE", 500)
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    load.run_load(spark, early, wh, build_reference=True)
+    first = wh.current("fct_leads")
+    assert first is not None and len(first.meta["ranges"]) > 3
+    load.run_load(spark, later, wh)
+    second = wh.current("fct_leads")
+    reused = set(first.paths) & set(second.paths)
+    assert reused and len(reused) < len(second.paths)
+    assert _rows(wh.read("fct_leads")) == _rows(ref.read("fct_leads"))
+    assert second.rows == wh.read("fct_leads").count()
+    assert load.lead_marks_of(wh, wh.read("fct_leads")) == load.lead_marks_of(ref, ref.read("fct_leads"))

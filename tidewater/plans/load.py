@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from tidewater import model
 from tidewater.operators import clean, dimensions, incremental, merge
-from tidewater.plans import checks
+from tidewater.plans import checks, ranges
 from tidewater.operators.clean import to_table_types
 from tidewater.sources import tables
 from tidewater.sources.warehouse import Warehouse
@@ -195,7 +195,8 @@ def prepare_load(spark: SparkSession, sources: Sources, wh: Warehouse, build_ref
         new_frames["dim_lead_type"] = dimensions.upsert_lead_types(current["dim_lead_type"], lead_types)
         counted["dim_lead_type"] = lead_types
         lead_fact_batch = to_table_types(clean.shape_lead_fact(leads_batch), model.WAREHOUSE_DDL["fct_leads"])
-        new_frames["fct_leads"] = merge.upsert(current["fct_leads"], lead_fact_batch, "lead_id", n_leads)
+        lead_upsert = ranges.plan_upsert(wh, current["fct_leads"], lead_fact_batch, n_leads)
+        new_frames["fct_leads"] = lead_upsert.frame
     sale_fact_batch = None
     if n_sales:
         new_frames["dim_property_type"] = dimensions.upsert_property_types(current["dim_property_type"], property_types)
@@ -245,11 +246,13 @@ def prepare_load(spark: SparkSession, sources: Sources, wh: Warehouse, build_ref
     new_meta: dict[str, dict] = {}
     if all(v == 0 for v in violations.values()):
         for table in PUBLISH_ORDER:
-            if table not in typed or table == "fct_sales":
+            if table not in typed or table in ("fct_leads", "fct_sales"):
                 continue
-            stats = lead_mark_stats() if table == "fct_leads" else None
-            folder, rows, observed = wh.write_observed(table, typed[table], stats)
-            new_paths[table], new_rows[table], new_meta[table] = [folder], rows, observed
+            folder, rows = wh.write_data(table, typed[table])
+            new_paths[table], new_rows[table], new_meta[table] = [folder], rows, {}
+        if n_leads:
+            # Only the lead-id ranges the batch touches are rewritten.
+            new_paths["fct_leads"], new_rows["fct_leads"], new_meta["fct_leads"] = ranges.write_upsert(wh, lead_upsert)
         if n_sales:
             folder, rows, observed = wh.write_observed("fct_sales", sale_fact_batch, sales_mark_stats())
             previous = wh.current("fct_sales")

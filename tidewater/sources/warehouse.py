@@ -129,22 +129,28 @@ class Warehouse:
 
     # -- writing ------------------------------------------------------------
 
-    def write_observed(self, table: str, df: DataFrame, observe: dict[str, Column] | None = None) -> tuple[str, int, dict]:
+    def write_observed(
+        self, table: str, df: DataFrame, observe: dict[str, Column] | None = None, partition_by: str | None = None
+    ) -> tuple[str, int, dict]:
         """Write ``df`` (already in table shape) to a new, unpublished data folder.
 
         Returns the folder, its row count and the ``observe`` aggregates, all
         computed during the write itself rather than by a second job.
+        ``partition_by`` splits the folder into one subfolder per value.
         """
         folder = f"{self.root}/{table}/data-{uuid.uuid4().hex}"
         seen = Observation(f"rows_{uuid.uuid4().hex}")
         extra = [c.alias(name) for name, c in (observe or {}).items()]
-        df.observe(seen, F.count(F.lit(1)).alias("rows"), *extra).write.mode("errorifexists").parquet(folder)
+        writer = df.observe(seen, F.count(F.lit(1)).alias("rows"), *extra).write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(folder)
         got = seen.get
         return folder, int(got["rows"]), {name: got[name] for name in (observe or {})}
 
-    def write_data(self, table: str, df: DataFrame) -> tuple[str, int]:
+    def write_data(self, table: str, df: DataFrame, partition_by: str | None = None) -> tuple[str, int]:
         """Write ``df`` to a new, unpublished data folder; returns the folder and its row count."""
-        folder, rows, _ = self.write_observed(table, df)
+        folder, rows, _ = self.write_observed(table, df, partition_by=partition_by)
         return folder, rows
 
     def publish(self, table: str, paths: list[str] | tuple[str, ...], rows: int, meta: dict | None = None) -> Version:
