@@ -7,7 +7,7 @@ import pytest
 
 from tidewater.functions import text
 
-# (phrase, label): each phrase exercises one rule or one pitfall of the rules.
+# (phrase, label): made-up phrases, each exercising one rule or one pitfall of the rules.
 PHRASES = [
     (None, "NA"),
     ("", "NA"),

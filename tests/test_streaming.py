@@ -100,6 +100,7 @@ def test_late_reservations_are_dropped_after_the_watermark(spark):
 
     import datetime as dt
 
+    # Four made-up sales of one compound: two on time, then one too late and one within the bound.
     t = dt.datetime(2024, 1, 1, 10, 15)
     first = [sale(1, t, 7), sale(2, t + dt.timedelta(hours=5), 7)]
     late = [sale(3, t + dt.timedelta(minutes=5), 7), sale(4, t + dt.timedelta(hours=4, minutes=30), 7)]
