@@ -28,6 +28,7 @@ CASES = [
     (integrity.not_null_check, integrity.NOT_NULL_CHECK_SQL),
     (integrity.foreign_key_check, integrity.FOREIGN_KEY_CHECK_SQL),
     (integrity.warehouse_integrity_report, integrity.WAREHOUSE_INTEGRITY_REPORT_SQL),
+    (integrity.missed_leads, integrity.MISSED_LEADS_SQL),
 ]
 
 

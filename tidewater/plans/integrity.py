@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater import model
-from tidewater.operators import dimensions, quality
+from tidewater.operators import dimensions, incremental, quality
 from tidewater.plans import steps
 from tidewater.sources import tables
 
@@ -215,3 +215,36 @@ WAREHOUSE_INTEGRITY_REPORT_SQL = " UNION ALL ".join(
         for t, c, k, p in _FOREIGN_KEYS_SQL
     ]
 )
+
+
+def missed_leads(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Source leads that incremental runs can never load, per lead id and reason.
+
+    A run extracts a row only when its updated_at or created_at is after that
+    column's mark, so a lead whose every row is at or below both marks (or has
+    no timestamp at all) and that the lead fact does not hold is lost for
+    good. reason is 'no_timestamps' when none of its rows has a timestamp,
+    otherwise 'late'; rows counts its source rows.
+    """
+    fact = tables.read_exported_fact(spark, source_dir, "dwh_leads")
+    marks = incremental.freeze_lead_marks(fact)
+    leads = tables.read_leads(spark, source_dir)
+    loadable = incremental.leads_changed_since(leads, marks).select("id").distinct()
+    stored = fact.select(F.col("lead_id").alias("id"))
+    missed = leads.join(loadable, "id", "left_anti").join(stored, "id", "left_anti")
+    per_lead = missed.groupBy(F.col("id").alias("lead_id")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.coalesce("created_at", "updated_at")).alias("_stamped"),
+    )
+    reason = F.when(F.col("_stamped") == 0, F.lit("no_timestamps")).otherwise(F.lit("late"))
+    return per_lead.select("lead_id", reason.alias("reason"), "rows")
+
+
+MISSED_LEADS_SQL = (
+    "WITH marks AS (SELECT coalesce(max(updated_at), TIMESTAMP '1900-01-01') AS mu, "
+    "coalesce(max(created_at), TIMESTAMP '1900-01-01') AS mc FROM dwh_leads), "
+    "loadable AS (SELECT DISTINCT id FROM leads, marks WHERE updated_at > mu OR created_at > mc) "
+    "SELECT id AS lead_id, CASE WHEN count(coalesce(created_at, updated_at)) = 0 THEN 'no_timestamps' ELSE 'late' END AS reason, "
+    "count(*) AS rows FROM leads WHERE id NOT IN (SELECT id FROM loadable) "
+    "AND id NOT IN (SELECT lead_id FROM dwh_leads WHERE lead_id IS NOT NULL) GROUP BY id"
+)
