@@ -2,8 +2,9 @@
 
 The stored tables are large and the daily batch small. Removing the batch's
 keys from a stored table is therefore done with the batch's key set as the
-broadcast side when that set is provably small (its size is counted, not
-guessed), so the stored table is scanned once and never shuffled. Above the
+broadcast side when that set is provably small (its size is counted or
+bounded by a counted size, never guessed), so the stored table is scanned
+once and never shuffled. Above the
 limit the same result comes from an ordinary shuffled anti join, which AQE
 can split when a key is hot.
 """
@@ -23,8 +24,9 @@ BROADCAST_KEY_LIMIT = 20_000_000
 def without_keys(stored: DataFrame, keys: DataFrame, key: str, key_count: int | None = None) -> DataFrame:
     """``stored`` rows whose ``key`` is not in ``keys`` (a one-column frame of distinct keys).
 
-    ``key_count`` is the exact number of rows of ``keys`` if the caller
-    knows it; otherwise it is counted here. Only then is ``keys`` broadcast.
+    ``key_count`` is the number of rows of ``keys``, or a proven upper bound
+    on it, if the caller knows one; otherwise it is counted here. Only a key
+    set within the limit is broadcast.
     """
     n = keys.count() if key_count is None else key_count
     if n <= BROADCAST_KEY_LIMIT:
@@ -43,16 +45,18 @@ def stored_matches(stored: DataFrame, keys: DataFrame, key: str, key_count: int
     return stored.select(key).join(side, key, "left_semi").distinct()
 
 
-def skip_stored(batch: DataFrame, stored: DataFrame, key: str, batch_key: str | None = None) -> DataFrame:
+def skip_stored(batch: DataFrame, stored: DataFrame, key: str, batch_key: str | None = None, key_bound: int | None = None) -> DataFrame:
     """Batch rows whose key is not already stored.
 
     Reduces the stored side to the keys the batch actually has before the
     anti join, so a huge stored table is scanned (one column) but never
-    shuffled when the batch is small.
+    shuffled when the batch is small. ``key_bound`` is a proven upper bound
+    on the batch's distinct keys (such as its source's row count); without
+    it the keys are counted.
     """
     batch_key = batch_key or key
     keys = batch.select(F.col(batch_key).alias(key)).where(F.col(key).isNotNull()).distinct()
-    n = keys.count()
+    n = keys.count() if key_bound is None else key_bound
     known = stored_matches(stored, keys, key, n)
     return batch.join(known.withColumnRenamed(key, batch_key), batch_key, "left_anti")
 

@@ -99,7 +99,9 @@ def staging_replace(spark: SparkSession, source_dir: str) -> DataFrame:
 def sales_append(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every cleaned source sale not yet stored, appended to the exported sale fact; returns the appended rows."""
     wh = exported_warehouse(spark, source_dir, {"fct_sales": "dwh_sales"})
-    batch = merge.skip_stored(shaped_sales(cleaned_sales(spark, source_dir)), wh.read("fct_sales"), "sale_id")
+    # The source's row count (from Parquet metadata) bounds the batch's keys.
+    bound = tables.read_sales(spark, source_dir).count()
+    batch = merge.skip_stored(shaped_sales(cleaned_sales(spark, source_dir)), wh.read("fct_sales"), "sale_id", key_bound=bound)
     return append_sales(wh, batch)
 
 
@@ -134,7 +136,8 @@ def leads_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every cleaned lead (no mark) upserted into the exported lead fact."""
     target = to_table_types(tables.read_exported_fact(spark, source_dir, "dwh_leads"), model.WAREHOUSE_DDL["fct_leads"])
     batch = to_table_types(clean.shape_lead_fact(cleaned_leads(spark, source_dir)), model.WAREHOUSE_DDL["fct_leads"])
-    return merge.upsert(target, batch, "lead_id")
+    # The source's row count (from Parquet metadata) bounds the batch's distinct keys.
+    return merge.upsert(target, batch, "lead_id", tables.read_leads(spark, source_dir).count())
 
 
 LOAD_COUNTS_DDL = "table_name string, rows_loaded bigint"
