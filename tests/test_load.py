@@ -132,3 +132,22 @@ def test_lead_ranges_rewrite_only_touched_folders(spark, consistent, tmp_path, m
     assert _rows(wh.read("fct_leads")) == _rows(ref.read("fct_leads"))
     assert second.rows == wh.read("fct_leads").count()
     assert load.lead_marks_of(wh, wh.read("fct_leads")) == load.lead_marks_of(ref, ref.read("fct_leads"))
+
+
+@pytest.mark.parametrize("folder", ["odd", "consistent"])
+def test_keyed_replay_equals_day_by_day(spark, data_dir, consistent, tmp_path, folder):
+    from tidewater.plans import runs
+
+    source = consistent if folder == "consistent" else f"{data_dir}/{folder}"
+    results = {}
+    for keyed in (False, True):
+        wh = Warehouse(spark, str(tmp_path / f"wh-{keyed}"))
+        if folder == "consistent":
+            load.run_load(spark, load.known_by(load.read_sources(spark, source, True), "2024-06-25"), wh, build_reference=True)
+        else:
+            load.bootstrap_from_exports(spark, source, wh)
+        report = runs.daily_backfill(spark, source, wh, "2024-06-28", "2024-07-06", keyed=keyed)
+        results[keyed] = sorted(tuple(r) for r in report.collect())
+        results[(keyed, "facts")] = (_rows(wh.read("fct_leads")), _rows(wh.read("fct_sales")))
+    assert results[True] == results[False]
+    assert results[(True, "facts")] == results[(False, "facts")]

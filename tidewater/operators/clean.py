@@ -122,14 +122,15 @@ def latest_first_order(df: DataFrame, key: str, recency: str) -> list[Column]:
     return [F.col(recency).desc_nulls_last(), *rest]
 
 
-def keep_first(df: DataFrame, key: str, order: list[Column]) -> DataFrame:
-    """One whole row per ``key``: the first under ``order``.
+def keep_first(df: DataFrame, key: str | list[str], order: list[Column]) -> DataFrame:
+    """One whole row per ``key`` (a column or a list of columns): the first under ``order``.
 
     ``row_number() = 1`` lets Spark insert a partial per-partition top-1
     (WindowGroupLimit) before the shuffle, so a key with many copies is
     reduced map-side and never lands whole in one task.
     """
-    rank = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    keys = [key] if isinstance(key, str) else list(key)
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return df.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
@@ -195,11 +196,13 @@ def _conform_expression(name: str, data_type: T.DataType) -> str:
     return f"CAST({c} AS {data_type.simpleString()}) AS {c}"
 
 
-def to_table_types(df: DataFrame, ddl: str) -> DataFrame:
+def to_table_types(df: DataFrame, ddl: str, carry: tuple[str, ...] = ()) -> DataFrame:
     """Bind ``df`` by name to a warehouse column list: exact columns, order and types.
 
     Integers must fit 32 bits and years_of_payment decimal(4,1) (rounded half
     up); otherwise the job fails rather than storing a wrapped or null value.
-    The projection is sent as one list of SQL expressions.
+    The projection is sent as one list of SQL expressions. Columns in
+    ``carry`` are kept after the table's columns, unchanged.
     """
-    return df.selectExpr(*[_conform_expression(f.name, f.dataType) for f in model.schema(ddl).fields])
+    exprs = [_conform_expression(f.name, f.dataType) for f in model.schema(ddl).fields]
+    return df.selectExpr(*exprs, *[f"`{c}`" for c in carry])

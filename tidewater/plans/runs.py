@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.plans import load
+from tidewater.plans import load, replay
 from tidewater.session import new_work_dir
 from tidewater.sources.warehouse import Warehouse
 
@@ -34,23 +34,38 @@ def initial_full_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return load.report(spark, prepared)
 
 
-def daily_backfill(spark: SparkSession, source_dir: str, wh: Warehouse, start: str, end: str) -> DataFrame:
-    """Run the daily load once per day from ``start`` to ``end`` in order, each seeing the rows known by then."""
+def _run_day(spark: SparkSession, sources: load.Sources, wh: Warehouse, day: dt.date) -> tuple:
+    prepared = load.run_load(spark, load.known_by(sources, day.isoformat()), wh)
+    row = (day, prepared.extracted_rows["leads"], prepared.extracted_rows["sales"], sum(prepared.violations.values()), prepared.published)
+    return row
+
+
+def daily_backfill(spark: SparkSession, source_dir: str, wh: Warehouse, start: str, end: str, keyed: bool = True) -> DataFrame:
+    """Run the daily load once per day from ``start`` to ``end`` in order, each seeing the rows known by then.
+
+    With ``keyed``, a streak of days that would not publish (and so leave
+    the warehouse as it is) is evaluated in one day-keyed pass
+    (``tidewater.plans.replay``); the first day that would publish, and the
+    days after a publishing run, run as ordinary loads.
+    """
     sources = load.read_sources(spark, source_dir)
     day = dt.date.fromisoformat(start)
     last = dt.date.fromisoformat(end)
     rows = []
+    use_pass = keyed
     while day <= last:
-        prepared = load.run_load(spark, load.known_by(sources, day.isoformat()), wh)
-        rows.append(
-            (
-                day,
-                prepared.extracted_rows["leads"],
-                prepared.extracted_rows["sales"],
-                sum(prepared.violations.values()),
-                prepared.published,
-            )
-        )
+        if use_pass:
+            results = replay.evaluate_days(spark, sources, wh, day, last)
+            publishing = [r for r in results if r.violations == 0]
+            stop = publishing[0].run_date if publishing else None
+            rows += [(r.run_date, r.leads_batch_rows, r.sales_batch_rows, r.violations, False) for r in results if stop is None or r.run_date < stop]
+            if stop is None:
+                break
+            day = stop
+        row = _run_day(spark, sources, wh, day)
+        rows.append(row)
+        # After a failing run the warehouse is unchanged again: the next days can share one pass.
+        use_pass = keyed and not row[4]
         day += dt.timedelta(days=1)
     return spark.createDataFrame(rows, BACKFILL_DDL)
 
