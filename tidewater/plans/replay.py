@@ -11,6 +11,10 @@ incremental rules of ``tidewater.plans.checks``: stored rows that passed
 stay valid, so per day only the batch rows and the stored violators are
 checked, with every key carrying the day.
 
+The pass handles as many rows as the day-by-day runs would together (while
+nothing publishes, each run re-reads its whole, growing batch), but in one
+set of stages instead of one load per day.
+
 The first day whose new state would pass every check publishes and changes
 the warehouse; the replay then runs that day as an ordinary load (see
 ``tidewater.plans.runs.daily_backfill``).
