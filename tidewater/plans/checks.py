@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from tidewater import model
 from tidewater.operators import quality
+from tidewater.session import run_together
 from tidewater.sources.warehouse import Warehouse
 
 FACTS = ("fct_leads", "fct_sales")
@@ -112,6 +113,11 @@ def check_new_state(
     parts = []
     violations: dict[str, int] = {}
     keys: dict[str, tuple] = {}
+    # The stored violators of both facts (a one-time full check for a version
+    # without a record) are independent jobs, so they run side by side.
+    pending_facts = [t for t in FACTS if not full and not (remember and _memo_key(t, states) in _REMEMBERED)]
+    found = run_together(*[lambda t=t: stored_violators(wh, t, published) for t in pending_facts])
+    stored = dict(zip(pending_facts, found))
     for table in model.WAREHOUSE_TABLES:
         key = _memo_key(table, states)
         if remember and key is not None and key in _REMEMBERED:
@@ -120,7 +126,7 @@ def check_new_state(
         keys[table] = key
         state = states[table]
         if table in FACTS and not full:
-            old_bad, old_n = stored_violators(wh, table, published)
+            old_bad, old_n = stored[table]
             if state.delta is not None:
                 if state.replaces:
                     old_bad = old_bad.join(state.delta.select(model.PRIMARY_KEYS[table]), model.PRIMARY_KEYS[table], "left_anti")

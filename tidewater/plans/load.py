@@ -33,6 +33,7 @@ from tidewater import model
 from tidewater.operators import clean, dimensions, incremental, merge
 from tidewater.plans import checks, ranges
 from tidewater.operators.clean import to_table_types
+from tidewater.session import run_together
 from tidewater.sources import tables
 from tidewater.sources.warehouse import Warehouse
 
@@ -174,8 +175,10 @@ def prepare_load(spark: SparkSession, sources: Sources, wh: Warehouse, build_ref
     extracted_leads = clean.project_leads(incremental.leads_changed_since(sources.leads, lead_marks))
     newer_sales = clean.project_sales(incremental.sales_reserved_after(sources.sales, sales_mark))
     extracted_sales = merge.skip_stored(newer_sales, current["fct_sales"], "sale_id")
-    leads_batch, n_leads = _stage(wh, "stg_leads_clean", clean.transform_leads(extracted_leads))
-    sales_batch, n_sales = _stage(wh, "stg_sales", clean.transform_sales(extracted_sales))
+    (leads_batch, n_leads), (sales_batch, n_sales) = run_together(
+        lambda: _stage(wh, "stg_leads_clean", clean.transform_leads(extracted_leads)),
+        lambda: _stage(wh, "stg_sales", clean.transform_sales(extracted_sales)),
+    )
 
     # 3. New states, still lazy: dimensions, then the lead upsert and the sale append.
     new_frames: dict[str, DataFrame] = {}
@@ -327,9 +330,13 @@ def bootstrap_from_exports(spark: SparkSession, source_dir: str, wh: Warehouse)
     list is seeded and the calendar covers the default range. The
     property-type dimension starts empty.
     """
-    wh.adopt("fct_leads", [tables.table_path(source_dir, "dwh_leads")], observe=lead_mark_stats())
-    wh.adopt("fct_sales", [tables.table_path(source_dir, "dwh_sales")], observe=sales_mark_stats())
-    wh.adopt("dim_lead_type", [tables.table_path(source_dir, "lead_types")])
+    tasks = [
+        lambda: wh.adopt("fct_leads", [tables.table_path(source_dir, "dwh_leads")], observe=lead_mark_stats()),
+        lambda: wh.adopt("fct_sales", [tables.table_path(source_dir, "dwh_sales")], observe=sales_mark_stats()),
+        lambda: wh.adopt("dim_lead_type", [tables.table_path(source_dir, "lead_types")]),
+        lambda: wh.replace("dim_date", dimensions.build_calendar(spark)),
+    ]
     for table, (builder, source_name) in REFERENCE_DIMENSIONS.items():
-        wh.replace(table, builder(tables.read_reference(spark, source_dir, source_name)))
-    wh.replace("dim_date", dimensions.build_calendar(spark))
+        tasks.append(lambda t=table, b=builder, n=source_name: wh.replace(t, b(tables.read_reference(spark, source_dir, n))))
+    # Each table is its own job and its own commit, so they can run side by side.
+    run_together(*tasks)

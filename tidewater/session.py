@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+T = TypeVar("T")
+
 
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
@@ -41,3 +46,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A folder under the checkpoint root that no other run uses."""
     return f"{checkpoint_root(spark)}/tidewater/{purpose}-{uuid.uuid4().hex}"
+
+
+def run_together(*tasks: Callable[[], T], workers: int = 4) -> list[T]:
+    """Run independent Spark actions from a few driver threads; results in task order.
+
+    Spark schedules jobs submitted from several threads side by side, so small
+    independent writes overlap instead of waiting for each other.
+    """
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks)) or 1) as pool:
+        futures = [pool.submit(task) for task in tasks]
+        return [f.result() for f in futures]
