@@ -248,21 +248,27 @@ def prepare_load(spark: SparkSession, sources: Sources, wh: Warehouse, build_ref
     new_rows: dict[str, int] = {}
     new_meta: dict[str, dict] = {}
     if all(v == 0 for v in violations.values()):
-        for table in PUBLISH_ORDER:
-            if table not in typed or table in ("fct_leads", "fct_sales"):
-                continue
+
+        def write_table(table: str) -> tuple[list[str], int, dict]:
             folder, rows = wh.write_data(table, typed[table])
-            new_paths[table], new_rows[table], new_meta[table] = [folder], rows, {}
-        if n_leads:
-            # Only the lead-id ranges the batch touches are rewritten.
-            new_paths["fct_leads"], new_rows["fct_leads"], new_meta["fct_leads"] = ranges.write_upsert(wh, lead_upsert)
-        if n_sales:
+            return [folder], rows, {}
+
+        def write_sales() -> tuple[list[str], int, dict]:
             folder, rows, observed = wh.write_observed("fct_sales", sale_fact_batch, sales_mark_stats())
             previous = wh.current("fct_sales")
             keys = [k for k in [observed["reservation_key"], previous.meta.get("reservation_key") if previous else None] if k is not None]
-            new_paths["fct_sales"] = [*(previous.paths if previous else ()), folder]
-            new_rows["fct_sales"] = rows_before["fct_sales"] + rows
-            new_meta["fct_sales"] = {"reservation_key": max(keys) if keys else None}
+            paths = [*(previous.paths if previous else ()), folder]
+            return paths, rows_before["fct_sales"] + rows, {"reservation_key": max(keys) if keys else None}
+
+        writes: dict[str, object] = {t: (lambda t=t: write_table(t)) for t in PUBLISH_ORDER if t in typed and t not in ("fct_leads", "fct_sales")}
+        if n_leads:
+            # Only the lead-id ranges the batch touches are rewritten.
+            writes["fct_leads"] = lambda: ranges.write_upsert(wh, lead_upsert)
+        if n_sales:
+            writes["fct_sales"] = write_sales
+        # Every new version goes to its own unpublished folder, so the writes run side by side.
+        for table, (paths, rows, meta) in zip(writes, run_together(*writes.values())):
+            new_paths[table], new_rows[table], new_meta[table] = paths, rows, meta
 
     return PreparedLoad(
         warehouse=wh,
