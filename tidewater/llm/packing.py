@@ -171,6 +171,8 @@ def pack(items: DataFrame, capacity: int, epochs: int = 2, rounds: int = 12) ->
     loose = numbered.filter(F.col("length") < capacity)
     islands = max(1, math.ceil(loose.count() / ISLAND_PIECES))
     loose = loose.withColumn("_island", F.pmod(F.xxhash64("_row"), F.lit(islands)))
+    # The rows are few bytes but much work, so they must not be gathered in partitions of a fixed size.
+    loose = loose.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "_island")
     elites = spark.createDataFrame([], "_island long, lengths binary, sizes binary")
 
     def search(island: int, group: pd.DataFrame, known: pd.DataFrame) -> Bins:
