@@ -37,13 +37,12 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     become empty.
     Rows that repeat both doc_id and text count as one document.
     """
-    covered = repeated_lines(docs).select(F.col("doc_id").alias("_doc_id"), F.col("text_key").alias("_key"), "covered")
-    same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.xxhash64("text") == F.col("_key"))
-    kept = F.filter(F.split("text", "\n", -1), lambda line, i: ~F.array_contains("covered", i))
-    text = F.when(F.col("covered").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    names = [c for c in docs.columns if c != "removed_lines"]
-    joined = docs.join(covered, same, "left")
-    return joined.select(*[text.alias(c) if c == "text" else F.col(f"`{c}`") for c in names], F.coalesce(F.size("covered"), F.lit(0)).alias("removed_lines"))
+    rows = docs.select(F.struct(*[c for c in docs.columns if c != "removed_lines"]).alias("doc"))
+    same = F.col("doc.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("doc.text") == F.col("text_key"))
+    joined = rows.join(repeated_lines(docs), same, "left")
+    kept = F.filter(F.split("doc.text", "\n", -1), lambda line, i: ~F.array_contains("covered", i))
+    text = F.when(F.col("covered").isNull(), F.col("doc.text")).otherwise(F.array_join(kept, "\n"))
+    return joined.select(F.col("doc").withField("text", text).alias("doc"), F.coalesce(F.size("covered"), F.lit(0)).alias("removed_lines")).select("doc.*", "removed_lines")
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

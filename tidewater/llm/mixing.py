@@ -55,7 +55,7 @@ def target_rates(docs: DataFrame, weights: dict[str | None, float] | None = None
     if weights is None:
         shares = counts.withColumn("weight", F.pow("count", F.lit(TEMPERATURE_POWER)))
     else:
-        given = spark.createDataFrame(list(weights.items()), "name string, weight double")
+        given = spark.createDataFrame([(name, float(w)) for name, w in weights.items()], "name string, weight double")
         shares = counts.join(F.broadcast(given), F.col("source").eqNullSafe(F.col("name"))).drop("name")
     total = shares.agg(F.sum("weight")).first()[0]
     whole = size if size is not None else counts.agg(F.sum("count")).first()[0]
@@ -70,15 +70,14 @@ def mix(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     sources are a source of their own. Rows that repeat a doc_id get the
     same number of copies each.
     """
-    rates = rates.select(F.col("source").alias("_source"), F.col("rate").alias("_rate"))
     if rates.count() <= BROADCAST_SOURCES:
         rates = F.broadcast(rates)
-    kept = docs.drop("copy")
-    rated = kept.join(rates, F.col("source").eqNullSafe(F.col("_source")))
-    counted = rated.withColumn("_n", poisson(F.col("_rate"), F.lit(seed), F.col("doc_id"))).filter("_n > 0")
-    copies = counted.select(*[F.col(f"`{c}`") for c in kept.columns], F.explode(F.sequence(F.lit(0), F.col("_n") - 1)).alias("copy"))
-    place = F.xxhash64(F.lit(seed + 1), "doc_id", "copy")
-    return copies.withColumn("_place", place).repartition("_place").sortWithinPartitions("_place").drop("_place")
+    rows = docs.select(F.struct(*[c for c in docs.columns if c != "copy"]).alias("doc"))
+    rated = rows.join(rates, F.col("doc.source").eqNullSafe(F.col("source")))
+    counted = rated.select("doc", poisson(F.col("rate"), F.lit(seed), F.col("doc.doc_id")).alias("n")).filter("n > 0")
+    copies = counted.select("doc", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("copy"))
+    placed = copies.withColumn("place", F.xxhash64(F.lit(seed + 1), "doc.doc_id", "copy"))
+    return placed.repartition("place").sortWithinPartitions("place").select("doc.*", "copy")
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

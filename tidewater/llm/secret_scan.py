@@ -87,18 +87,17 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RU
     the candidates of each, rows without one for all rules. A column named
     ``secrets`` is replaced.
     """
-    names = [c for c in docs.columns if c != "secrets"]
-    found = saved(candidates(trigram_postings(docs, rules), rules), "secret-candidates").select(F.col("doc_id").alias("_doc_id"), "kinds")
+    found = saved(candidates(trigram_postings(docs, rules), rules), "secret-candidates")
     none = F.expr("cast(array() as array<struct<start:int,order:int,end:int,value:int>>)")
-    text = F.coalesce("text", F.lit(""))
+    text = F.coalesce("doc.text", F.lit(""))
     spans = []
     for order, rule in enumerate(rules):
-        tried = (F.array_contains("kinds", rule.kind) | F.col("doc_id").isNull()) if rule.words else F.lit(True)
+        tried = (F.array_contains("kinds", rule.kind) | F.col("doc.doc_id").isNull()) if rule.words else F.lit(True)
         spans.append(F.when(tried & F.rlike(text, F.lit(rule.pattern)), _spans(text, rule, order)).otherwise(none))
     kinds = F.array(*[F.lit(r.kind) for r in rules])
     named = F.transform(F.array_sort(F.concat(*spans)), lambda s: F.struct(kinds[s["order"]].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
-    joined = docs.join(found, F.col("doc_id") == F.col("_doc_id"), "left")
-    return joined.select(*[F.col(f"`{c}`") for c in names], named.alias("secrets"))
+    rows = docs.select(F.struct(*[c for c in docs.columns if c != "secrets"]).alias("doc"))
+    return rows.join(found, F.col("doc.doc_id") == F.col("doc_id"), "left").select("doc.*", named.alias("secrets"))
 
 
 def _listed(secrets: Column) -> Column:
