@@ -41,7 +41,8 @@ PHRASES = [
     ("noon", "NA"),
     ("9-5 pm", "WORKING_HOURS"),
     (" Evening ", "EVENING"),
-    ("9\n5pm", "WORKING_HOURS"),
+    ("9\n5pm", "EVENING"),
+    ("9 - 5\npm", "WORKING_HOURS"),
     ("9 to\n5 pm", "EVENING"),
     ("½", "NA"),
     ("٣", "NA - ٣"),

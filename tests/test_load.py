@@ -55,6 +55,22 @@ def test_failing_checks_publish_nothing(spark, data_dir, tmp_path):
     assert {t: wh.current(t) for t in model.WAREHOUSE_TABLES} == versions
 
 
+def test_calendar_grows_with_later_sales(spark, consistent, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    sources = load.read_sources(spark, consistent, True)
+    load.run_load(spark, sources, wh, build_reference=True)
+    days = _rows(wh.read("dim_date"))
+    late = F.lit("2027-02-03 10:00:00").cast("timestamp_ntz")
+    first = sources.sales.where("date_of_reservation is not null").limit(1)
+    sources.sales = first.withColumns({"id": F.lit(987654321).cast("long"), "date_of_reservation": late})
+    refused = load.run_load(spark, sources, wh)
+    assert not refused.published and refused.violations["fct_sales"] == 1
+    grown = load.run_load(spark, sources, wh, calendar=(model.CALENDAR_START, "2027-12-31"))
+    assert grown.published and wh.read("fct_sales").where("date_of_reservation_id = 20270203").count() == 1
+    after = _rows(wh.read("dim_date"))
+    assert set(days) <= set(after) and len(after) == len(days) + 365
+
+
 def test_rerun_leaves_sales_alone_and_empty_batch_changes_nothing(spark, consistent, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"))
     sources = load.read_sources(spark, consistent, True)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.oracle import assert_same, duck
-from tidewater.plans import reports
+from tidewater.plans import mart, reports
 
 CASES = [
     (reports.leads_by_call_time, reports.LEADS_BY_CALL_TIME_SQL),
@@ -16,6 +16,8 @@ CASES = [
     (reports.sales_value_rollup, reports.SALES_VALUE_ROLLUP_SQL),
     (reports.top_compounds_by_sales, reports.TOP_COMPOUNDS_BY_SALES_SQL),
     (reports.reservation_to_contract_lag, reports.RESERVATION_TO_CONTRACT_LAG_SQL),
+    (reports.lead_cohort_conversion, reports.LEAD_COHORT_CONVERSION_SQL),
+    (mart.sales_mart, mart.SALES_MART_SQL),
 ]
 
 

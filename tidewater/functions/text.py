@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 WHITE_SPACE = r"[\t-\r\x1c-\x1f\x85\p{Z}]"
 STRIP_PATTERN = rf"\A{WHITE_SPACE}+|{WHITE_SPACE}+\z"
 # An 8, 9 or 10, later a 4, 5 or 6 and then "pm", with no line feed between.
-WORKING_HOURS_PATTERN = rf"(8|9|10){WHITE_SPACE}*[^\n]*[456]{WHITE_SPACE}*pm"
+WORKING_HOURS_PATTERN = rf"(8|9|10)[^\n]*[456]{WHITE_SPACE}*pm"
 # Non-empty text with no letter, letter-number, other-number or underscore.
 JUNK_PATTERN = r"\A[^\p{L}\p{Nl}\p{No}_]+\z"
 

@@ -72,6 +72,14 @@ def extend_calendar(stored: DataFrame, start: str, end: str) -> DataFrame:
     return stored.unionByName(new_days.join(stored.select("date_id"), "date_id", "left_anti"))
 
 
+def extend_calendar_to_sales(stored: DataFrame, sales: DataFrame) -> DataFrame:
+    """Add the days from the earliest to the latest reservation or contract that the stored calendar lacks."""
+    days = [F.to_date(c) for c in ("date_of_reservation", "date_of_contraction")]
+    bounds = sales.agg(F.least(*map(F.min, days)).alias("start"), F.greatest(*map(F.max, days)).alias("end"))
+    new_days = dates.calendar(dates.days_between(bounds))
+    return stored.unionByName(new_days.join(stored.select("date_id"), "date_id", "left_anti"))
+
+
 def property_type_pairs(sales: DataFrame) -> DataFrame:
     """One (property_type_id, property_type) per id from cleaned sales; 'None' only when nothing else."""
     pairs = sales.select("property_type_id", "property_type").where(F.col("property_type_id").isNotNull())

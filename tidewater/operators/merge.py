@@ -18,7 +18,7 @@ from tidewater import model
 
 # Most keys broadcast as a join side: 8 bytes each plus hash-map overhead
 # stays well below a typical 1 GB broadcast ceiling at this count.
-BROADCAST_KEY_LIMIT = 20_000_000
+BROADCAST_KEY_LIMIT = 1_000_000
 
 
 def without_keys(stored: DataFrame, keys: DataFrame, key: str, key_count: int | None = None) -> DataFrame:

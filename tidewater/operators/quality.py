@@ -66,7 +66,7 @@ def orphan_report(
 
 # Parent key sets up to this many rows are broadcast to the check (one
 # bigint each), so checking against a dimension needs no shuffle at all.
-BROADCAST_PARENT_ROWS = 10_000_000
+BROADCAST_PARENT_ROWS = 1_000_000
 
 
 def _flag_orphans(

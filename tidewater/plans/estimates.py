@@ -1,6 +1,6 @@
 """Estimates over the source leads: distinct customers, budget quartiles and frequent phrases.
 
-The sketches are Spark's built-in aggregates (HyperLogLog++ and the
+The sketches are Spark's built-in aggregates (HyperLogLog and the
 Greenwald-Khanna quantile summary), merged partially per partition, so each
 group's state stays small however many rows it has.
 """
@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tidewater.functions import text
 from tidewater.sources import tables
 
-# HyperLogLog++ relative standard deviation: 1% keeps a 5% bound at five sigma.
-DISTINCT_RSD = 0.01
+# log2 of the sketch's buckets: an error of 0.65% for large groups, far less for small ones.
+DISTINCT_LOG_BUCKETS = 14
 # Quantile summary accuracy: rank error at most 1/ACCURACY of the group size.
 QUANTILE_ACCURACY = 100_000
 # Phrases at or above this share of all phrases are reported.
@@ -23,9 +23,8 @@ FREQUENT_SHARE = 0.01
 
 def approx_distinct_customers_by_compound(spark: SparkSession, source_dir: str) -> DataFrame:
     leads = tables.read_leads(spark, source_dir)
-    return leads.groupBy("compound_id").agg(
-        F.approx_count_distinct("customer_id", DISTINCT_RSD).cast("double").alias("distinct_customers")
-    )
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", F.lit(DISTINCT_LOG_BUCKETS)))
+    return leads.groupBy("compound_id").agg(F.coalesce(estimate, F.lit(0)).cast("double").alias("distinct_customers"))
 
 
 def budget_quantiles_by_area(spark: SparkSession, source_dir: str) -> DataFrame:

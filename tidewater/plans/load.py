@@ -162,8 +162,15 @@ def count_all(frames: dict[str, DataFrame]) -> dict[str, int]:
     return {r["name"]: int(r["n"]) for r in union.collect()}
 
 
-def prepare_load(spark: SparkSession, sources: Sources, wh: Warehouse, build_reference: bool = False) -> PreparedLoad:
-    """Steps 1 to 5: stage the batches, check the new state, and write it when clean."""
+def prepare_load(
+    spark: SparkSession, sources: Sources, wh: Warehouse, build_reference: bool = False, calendar: tuple[str, str] | None = None
+) -> PreparedLoad:
+    """Steps 1 to 5: stage the batches, check the new state, and write it when clean.
+
+    ``calendar`` is the first and last day that the date dimension must hold;
+    days it lacks are inserted. Without it, a run that builds the reference
+    dimensions uses the default range and any other leaves the days alone.
+    """
     rows_before = {t: wh.rows(t) for t in model.WAREHOUSE_TABLES}
     current = {t: wh.read(t) for t in model.WAREHOUSE_TABLES}
 
@@ -188,9 +195,16 @@ def prepare_load(spark: SparkSession, sources: Sources, wh: Warehouse, build_ref
     if build_reference:
         for table, (builder, source_name) in REFERENCE_DIMENSIONS.items():
             new_frames[table] = builder(sources.reference[source_name])
-        new_frames["dim_date"] = dimensions.extend_calendar(current["dim_date"], model.CALENDAR_START, model.CALENDAR_END)
+        calendar = calendar or (model.CALENDAR_START, model.CALENDAR_END)
+    if calendar:
+        new_frames["dim_date"] = dimensions.extend_calendar(current["dim_date"], *calendar)
+    if new_frames:
         # Their exact sizes (one small job) let the checks broadcast them.
-        reference_rows = count_all({t: new_frames[t] for t in [*REFERENCE_DIMENSIONS, "dim_date"]})
+        reference_rows = count_all(new_frames)
+    if not build_reference and reference_rows.get("dim_date") == rows_before["dim_date"]:
+        # No day is missing: the calendar stays as it is.
+        new_frames.pop("dim_date")
+        reference_rows.pop("dim_date")
     lead_fact_batch = None
     lead_types = dimensions.lead_type_pairs(leads_batch)
     property_types = dimensions.property_type_pairs(sales_batch)
@@ -314,17 +328,24 @@ def report(spark: SparkSession, prepared: PreparedLoad) -> DataFrame:
     return spark.createDataFrame(rows, REPORT_DDL)
 
 
-def run_load(spark: SparkSession, sources: Sources, wh: Warehouse, build_reference: bool = False) -> PreparedLoad:
+def run_load(
+    spark: SparkSession, sources: Sources, wh: Warehouse, build_reference: bool = False, calendar: tuple[str, str] | None = None
+) -> PreparedLoad:
     """One complete run: prepare, check, and publish when clean."""
-    prepared = prepare_load(spark, sources, wh, build_reference)
+    prepared = prepare_load(spark, sources, wh, build_reference, calendar)
     publish_load(prepared)
     return prepared
 
 
-def run_daily_load(spark: SparkSession, source_dir: str, warehouse_root: str, build_reference: bool = False) -> DataFrame:
-    """Entry point taking locations: run one daily load of ``source_dir`` into ``warehouse_root``."""
+def run_daily_load(
+    spark: SparkSession, source_dir: str, warehouse_root: str, build_reference: bool = False, calendar: tuple[str, str] | None = None
+) -> DataFrame:
+    """Entry point taking locations: run one daily load of ``source_dir`` into ``warehouse_root``.
+
+    ``calendar`` names the first and last day the date dimension must hold.
+    """
     wh = Warehouse(spark, warehouse_root)
-    prepared = run_load(spark, read_sources(spark, source_dir, build_reference), wh, build_reference)
+    prepared = run_load(spark, read_sources(spark, source_dir, build_reference), wh, build_reference, calendar)
     return report(spark, prepared)
 
 

@@ -62,6 +62,21 @@ def lead_conversion_by_compound(spark: SparkSession, source_dir: str) -> DataFra
     )
 
 
+def lead_cohort_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many leads of each creation month had bought a unit after each number of months."""
+    leads = cleaned_leads(spark, source_dir).where(F.col("created_at").isNotNull())
+    leads = leads.select("lead_id", F.trunc(F.col("created_at").cast("date"), "month").alias("cohort_month"))
+    first = tables.read_sales(spark, source_dir).groupBy("lead_id").agg(F.min("date_of_reservation").cast("date").alias("sold"))
+    months = lambda day: F.year(day) * 12 + F.month(day)
+    after = (months("sold") - months("cohort_month")).cast("int").alias("months_after")
+    counts = leads.join(first, "lead_id", "left").groupBy("cohort_month", after).agg(F.count(F.lit(1)).alias("leads"))
+    # From here on there is one row per month and distance, however many leads.
+    cohort = Window.partitionBy("cohort_month")
+    so_far = F.sum(F.when(F.col("months_after").isNotNull(), F.col("leads"))).over(cohort.orderBy("months_after"))
+    cohorts = counts.select("cohort_month", "months_after", F.sum("leads").over(cohort).alias("cohort_leads"), F.col("leads").alias("converted"), so_far.alias("converted_so_far"))
+    return cohorts.where(F.col("months_after").isNotNull()).withColumn("conversion_rate", F.col("converted_so_far") / F.col("cohort_leads"))
+
+
 def sales_by_developer_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly sales and unit value per developer, through compound -> developer."""
     sales = (
@@ -202,3 +217,13 @@ RESERVATION_TO_CONTRACT_LAG_SQL = (
     "SELECT property_type_id, count(*) AS sales, avg(lag) AS avg_lag_days, min(lag) AS min_lag_days, "
     "max(lag) AS max_lag_days FROM lag GROUP BY 1"
 )
+LEAD_COHORT_CONVERSION_SQL = (
+    f"WITH l AS (SELECT lead_id, date_trunc('month', created_at)::DATE AS cohort_month FROM ({CLEANED_LEADS_SQL}) WHERE created_at IS NOT NULL), "
+    "s AS (SELECT lead_id, min(date_of_reservation) AS sold FROM property_sales GROUP BY 1), "
+    "j AS (SELECT cohort_month, CAST(date_diff('month', cohort_month, sold) AS INTEGER) AS months_after FROM l LEFT JOIN s USING (lead_id)), "
+    "n AS (SELECT cohort_month, count(*) AS cohort_leads FROM j GROUP BY 1), "
+    "c AS (SELECT cohort_month, months_after, count(*) AS converted FROM j WHERE months_after IS NOT NULL GROUP BY 1, 2) "
+    "SELECT cohort_month, months_after, cohort_leads, converted, "
+    "CAST(sum(converted) OVER (PARTITION BY cohort_month ORDER BY months_after) AS BIGINT) AS converted_so_far, "
+    "sum(converted) OVER (PARTITION BY cohort_month ORDER BY months_after) / CAST(cohort_leads AS DOUBLE) AS conversion_rate FROM c JOIN n USING (cohort_month)"
+)
