@@ -34,7 +34,7 @@ def test_sales_round_trip_and_no_rejects(spark, data_dir):
 
 def test_awkward_text_survives(spark):
     # Made-up free text covering padding, quotes, commas, line breaks, Arabic and emoji.
-    texts = [None, "", " ", "\t pad \t", 'say "hi", ok', "two\nlines", "\r\nx", "أي وقت", "☎️ 📞", "\\", "a,b"]
+    texts = [None, "", " ", "\t pad \t", 'say "hi", ok', "two\nlines", "\r\nx", "أي وقت", "☎️ 📞", "\\", "a,b", "\\N", "\\\\N", "\\N "]
     ts = dt.datetime(2024, 1, 2, 3, 4, 5, 678901)
     rows = [(i, t, 0.1 + i / 3, ts) for i, t in enumerate(texts)]
     df = spark.createDataFrame(rows, "id bigint, txt string, x double, at timestamp_ntz")
@@ -56,6 +56,12 @@ def test_unparsable_line_goes_to_rejects(spark):
     assert len(bad) == 1 and "not a number" in bad[0]["raw"] and bad[0]["file"].endswith("bad.csv")
 
 
+def test_other_dialects_are_read_with_options(spark, tmp_path):
+    (tmp_path / "other.csv").write_text("id;txt\n1;'a,b;c'\n2;\n", encoding="utf-8")
+    back, rejects = csv.read_csv(spark, str(tmp_path / "other.csv"), "id bigint, txt string", sep=";", quote="'", nullValue="", multiLine="false")
+    assert _multiset(back) == [(1, "a,b;c"), (2, None)] and rejects.count() == 0
+
+
 def test_round_trip_matches_sql(spark, data_dir):
     from tests.oracle import assert_same, duck
 

@@ -23,7 +23,7 @@ from tidewater import model
 from tidewater.functions.dates import date_key
 from tidewater.operators import clean, dimensions, incremental, merge, quality
 from tidewater.operators.clean import INT_MAX, INT_MIN, to_table_types
-from tidewater.plans import load
+from tidewater.plans import load, ranges
 from tidewater.plans.batches import TRANSFORMED_LEADS_SQL, TRANSFORMED_SALES_SQL
 from tidewater.session import new_work_dir
 from tidewater.sources.warehouse import Warehouse
@@ -47,6 +47,13 @@ def _fits_int(c: Column) -> Column:
     return c.isNull() | c.between(INT_MIN, INT_MAX)
 
 
+def _within_long(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Draws amounts beyond 64 bits in to ones that cleaning accepts and that still overflow a warehouse column."""
+    most = F.lit(9e18)
+    bounded = lambda c: F.when(F.abs(c) > most, F.signum(c) * most).otherwise(c)
+    return df.withColumns({c: F.when(F.isnan(c), F.col(c)).otherwise(bounded(F.col(c))) for c in columns})
+
+
 def _overflows(df: DataFrame, columns: list[str]) -> Column:
     tests = []
     types = {f.name: f.dataType for f in df.schema.fields}
@@ -131,10 +138,10 @@ def run_quarantined_load(spark: SparkSession, sources: load.Sources, wh: Warehou
     extracted_leads = clean.project_leads(incremental.leads_changed_since(sources.leads, lead_marks))
     newer_sales = clean.project_sales(incremental.sales_reserved_after(sources.sales, sales_mark))
     extracted_sales = merge.skip_stored(newer_sales, current["fct_sales"], "sale_id")
-    leads_batch, n_leads = load._stage(wh, "stg_leads_clean", clean.transform_leads(extracted_leads))
-    sales_batch, n_sales = load._stage(wh, "stg_sales", clean.transform_sales(extracted_sales))
-    lead_types, n_lead_types = load._stage(wh, "stg_lead_type", dimensions.lead_type_pairs(leads_batch))
-    property_types, n_property_types = load._stage(wh, "stg_property_type", dimensions.property_type_pairs(sales_batch))
+    leads_batch, n_leads = load._stage(wh, "stg_leads_clean", clean.transform_leads(_within_long(extracted_leads, ["budget"])))
+    sales_batch, n_sales = load._stage(wh, "stg_sales", clean.transform_sales(_within_long(extracted_sales, ["unit_value", "expected_value", "actual_value"])))
+    lead_types, n_lead_types = load._stage(wh, "stg_lead_type", dimensions.lead_type_pairs(leads_batch.where(_fits_int(F.col("lead_type_id")))))
+    property_types, n_property_types = load._stage(wh, "stg_property_type", dimensions.property_type_pairs(sales_batch.where(_fits_int(F.col("property_type_id")))))
 
     parents = dict(current)
     # Parent sizes: stored rows from the commits, plus at most one row per batch row for upserted dimensions.
@@ -142,7 +149,7 @@ def run_quarantined_load(spark: SparkSession, sources: load.Sources, wh: Warehou
     sizes["dim_lead_type"] += n_lead_types
     sizes["dim_property_type"] += n_property_types
     sizes["_batch"] = n_sales
-    new_versions: dict[str, tuple[list[str], int]] = {}
+    new_versions: dict[str, tuple] = {}
     if n_lead_types:
         folder, rows = wh.write_data("dim_lead_type", to_table_types(dimensions.upsert_lead_types(current["dim_lead_type"], lead_types), wh.ddl["dim_lead_type"]))
         new_versions["dim_lead_type"] = ([folder], rows)
@@ -155,16 +162,18 @@ def run_quarantined_load(spark: SparkSession, sources: load.Sources, wh: Warehou
         parents["dim_property_type"] = wh.read_paths("dim_property_type", [folder])
 
     # Leads: divert, then upsert the rest.
-    judged_leads = lead_reasons(leads_batch, parents, sizes)
+    # Judged once: the quarantine and the upsert both read the result.
+    judged_path = new_work_dir(spark, "judged-leads")
+    lead_reasons(leads_batch, parents, sizes).write.parquet(judged_path)
+    judged_leads = spark.read.parquet(judged_path)
     folder, rows = wh.write_data("quarantine_leads", judged_leads.where(F.col("reason").isNotNull()))
     new_versions["quarantine_leads"] = ([folder], rows)
     good_leads = judged_leads.where(F.col("reason").isNull()).drop("reason")
     lead_fact = current["fct_leads"]
     if n_leads:
         batch = to_table_types(clean.shape_lead_fact(good_leads), model.WAREHOUSE_DDL["fct_leads"])
-        folder, rows = wh.write_data("fct_leads", to_table_types(merge.upsert(current["fct_leads"], batch, "lead_id"), wh.ddl["fct_leads"]))
-        new_versions["fct_leads"] = ([folder], rows)
-        lead_fact = wh.read_paths("fct_leads", [folder])
+        new_versions["fct_leads"] = ranges.write_upsert(wh, ranges.plan_upsert(wh, current["fct_leads"], batch, n_leads))
+        lead_fact = wh.read_paths("fct_leads", new_versions["fct_leads"][0])
 
     # Sales: divert, then append the rest.
     judged_sales = sale_reasons(sales_batch, lead_fact, parents, sizes)
@@ -178,8 +187,7 @@ def run_quarantined_load(spark: SparkSession, sources: load.Sources, wh: Warehou
 
     for table in [*load.PUBLISH_ORDER, "quarantine_leads", "quarantine_sales"]:
         if table in new_versions:
-            paths, rows = new_versions[table]
-            wh.publish(table, paths, rows)
+            wh.publish(table, *new_versions[table])
 
     diverted_leads = wh.read("quarantine_leads").select(F.lit("fct_leads").alias("table_name"), F.col("lead_id").alias("row_key"), "reason")
     diverted_sales = (

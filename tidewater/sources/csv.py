@@ -5,7 +5,8 @@ text and null both become an empty field, and a line break splits a record.
 The options here keep every value:
 
 * null is written as ``\\N`` and empty text as a quoted empty field, so the two
-  stay apart;
+  stay apart; text that is the null mark itself gets one more backslash, which
+  reading takes off again;
 * leading and trailing white space is kept on write and read;
 * every field is quoted and quotes are doubled, so commas, quotes and line
   breaks survive, and records may span lines (``multiLine``);
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater import model
+from tidewater.session import new_work_dir
 
 NULL_MARK = "\\N"
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -57,21 +59,28 @@ READ_OPTIONS = {
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as a folder of CSV files with a header row."""
-    df.write.mode("errorifexists").options(**WRITE_OPTIONS).csv(path)
+    marked = {c: F.when(F.rlike(c, F.lit(r"^\\+N$")), F.concat(F.lit("\\"), c)).otherwise(F.col(c)) for c, kind in df.dtypes if kind == "string"}
+    df.withColumns(marked).write.mode("errorifexists").options(**WRITE_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, ddl: str) -> tuple[DataFrame, DataFrame]:
+def read_csv(spark: SparkSession, path: str, ddl: str, **options: str) -> tuple[DataFrame, DataFrame]:
     """Read a CSV folder with a declared schema; returns (rows, rejects).
 
     Types are never inferred. Rejects hold ``file`` and ``raw`` for each
-    record that did not fit the schema.
+    record that did not fit the schema. ``options`` are Spark's CSV options
+    for files in another dialect, such as ``sep``; without line breaks in
+    text, ``multiLine="false"`` lets many tasks share a file.
     """
     declared = model.schema(ddl)
     with_corrupt = T.StructType([*declared.fields, T.StructField(CORRUPT, T.StringType(), True)])
-    raw = spark.read.options(**READ_OPTIONS).schema(with_corrupt).csv(path).withColumn("_file", F.input_file_name())
-    # Parsing happens once; both outputs read the cached parse.
-    raw = raw.persist()
-    good = raw.where(F.col(CORRUPT).isNull()).select(*[f.name for f in declared.fields])
+    raw = spark.read.options(**READ_OPTIONS | options).schema(with_corrupt).csv(path).withColumn("_file", F.input_file_name())
+    # Parsing happens once; both outputs read what it wrote.
+    parsed = new_work_dir(spark, "csv-parsed")
+    raw.write.parquet(parsed)
+    raw = spark.read.schema(raw.schema).parquet(parsed)
+    texts = [f.name for f in declared.fields if isinstance(f.dataType, T.StringType)] if "nullValue" not in options else []
+    unmarked = {c: F.when(F.rlike(c, F.lit(r"^\\{2,}N$")), F.substr(F.col(c), F.lit(2))).otherwise(F.col(c)) for c in texts}
+    good = raw.where(F.col(CORRUPT).isNull()).withColumns(unmarked).select(*[f.name for f in declared.fields])
     rejects = raw.where(F.col(CORRUPT).isNotNull()).select(F.col("_file").alias("file"), F.col(CORRUPT).alias("raw"))
     return good, rejects
 

@@ -1,10 +1,9 @@
 """Sales appended to the sale fact from the source read as a stream, exactly once.
 
 Rows with a reservation date are cleaned and shaped like the batch load.
-``dropDuplicates`` on the sale id keeps one copy of an id seen more than
-once in the stream (its state is one key per sale). Each micro-batch then
-skips ids already in the fact and is appended as one new folder, committed
-with its batch id so that a replay after a restart is a no-op.
+Each micro-batch keeps one copy of a sale id, skips ids already in the fact
+and is appended as one new folder, committed with its batch id so that a
+replay after a restart is a no-op. The stream itself keeps no state.
 """
 
 from __future__ import annotations
@@ -35,8 +34,9 @@ def append_batch(wh: Warehouse, stream: str = STREAM):
     def write(batch: DataFrame, batch_id: int) -> None:
         if already_committed(wh, "fct_sales", stream, batch_id):
             return
-        fresh = merge.skip_stored(batch, wh.read("fct_sales"), "sale_id")
-        folder, rows = wh.write_data("fct_sales", fresh)
+        unique = batch.dropDuplicates(["sale_id"]).persist()
+        folder, rows = wh.write_data("fct_sales", merge.skip_stored(unique, wh.read("fct_sales"), "sale_id"))
+        unique.unpersist()
         previous = wh.current("fct_sales")
         paths = [*(previous.paths if previous else ()), *([folder] if rows else [])]
         total = (previous.rows if previous else 0) + rows
@@ -47,9 +47,8 @@ def append_batch(wh: Warehouse, stream: str = STREAM):
 
 def start_sales_append(spark: SparkSession, source_path: str, wh: Warehouse, files_per_batch: int | None = None):
     source = stream_source(spark, source_path, model.SOURCE_SALES_DDL, files_per_batch)
-    unique = shaped(source).dropDuplicates(["sale_id"])
     return (
-        unique.writeStream.outputMode("append")
+        shaped(source).writeStream.outputMode("append")
         .option("checkpointLocation", f"{wh.root}/_streams/{STREAM}")
         .foreachBatch(append_batch(wh))
         .trigger(availableNow=True)
