@@ -20,6 +20,8 @@ DICTIONARY_BYTES = 110_000
 #: Texts are encoded whole, in blocks of this size, so that the dictionary counts as much at their end.
 BLOCK_BYTES = 4000
 LEVEL = 6
+#: Blocks that cannot shrink are stored as they are, so short texts would tie. This run costs few bytes and lets all be encoded.
+PADDING = b" " * 100
 #: A text is rejected when its second smallest size is not larger by this share.
 LEAST_MARGIN = 0.001
 UNDETERMINED = "und"
@@ -64,7 +66,7 @@ class Classifier:
         words = _letters(text).encode()
         if not words or not self._encoders:
             return UNDETERMINED, 0.0, False
-        blocks = [words[i : i + BLOCK_BYTES] for i in range(0, len(words), BLOCK_BYTES)]
+        blocks = [words[i : i + BLOCK_BYTES] + PADDING for i in range(0, len(words), BLOCK_BYTES)]
         sizes = sorted((sum(len(e.compress(b)) for b in blocks), lang) for lang, e in self._encoders.items())
         least = sizes[0][0]
         score = 1 / sum(math.exp(least - size) for size, _ in sizes)
