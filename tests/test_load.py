@@ -71,6 +71,33 @@ def test_calendar_grows_with_later_sales(spark, consistent, tmp_path):
     assert set(days) <= set(after) and len(after) == len(days) + 365
 
 
+def test_violations_are_counted_as_planted(spark, consistent, tmp_path):
+    sources = load.read_sources(spark, consistent, True)
+    day = lambda text: F.lit(text).cast("timestamp_ntz")
+    known = {c: F.lit(sources.reference[t].where(f"{c} is not null").first()[c]) for t, c in (("customer_profiles", "customer_id"), ("agents", "user_id"), ("compounds", "compound_id"))}
+    lead = sources.leads.limit(1).withColumns({**known, "created_at": day("2024-01-01"), "updated_at": day("2024-01-01")})
+    leads = [{}, {"customer_id": -5}, {"user_id": -5}, {"compound_id": -5, "customer_id": -5}]
+    for i, broken in enumerate(leads):
+        sources.leads = sources.leads.unionByName(lead.withColumns({"id": F.lit(800000 + i), **{c: F.lit(v) for c, v in broken.items()}}))
+    dates = {"date_of_reservation": day("2024-01-02"), "date_of_contraction": day("2024-01-03")}
+    sale = sources.sales.limit(1).withColumns({**dates, "lead_id": F.lit(800000), "compound_id": known["compound_id"]})
+    sales = [
+        {"id": 1}, {"id": 2, "lead_id": None}, {"id": 3, "lead_id": -5, "compound_id": -5}, {"id": 4}, {"id": 4},
+        {"id": 5, "date_of_reservation": day("2027-01-01")}, {"id": 6, "date_of_contraction": day("2019-12-31")},
+    ]
+    for broken in sales:
+        row = {**broken, "id": 900000 + broken["id"]}
+        sources.sales = sources.sales.unionByName(sale.withColumns({c: v if c.startswith("date") else F.lit(v) for c, v in row.items()}))
+    extra = spark.createDataFrame([(-1, "a", -7, -7), (-2, "b", None, -7), (-3, "c", None, None)], "compound_id long, name string, area_id long, developer_id long")
+    sources.reference["compounds"] = sources.reference["compounds"].unionByName(extra)
+    agents = spark.createDataFrame([(-1, "a", "x"), (-1, "b", "x"), (-2, "c", "x")], "user_id long, name string, department string")
+    sources.reference["agents"] = sources.reference["agents"].unionByName(agents)
+    prepared = load.run_load(spark, sources, Warehouse(spark, str(tmp_path / "wh")), build_reference=True)
+    # Three leads; a sale without lead, one with two faults, two that share an id, two outside the calendar.
+    planted = {"fct_leads": 3, "fct_sales": 6, "dim_compound": 2, "dim_user": 2}
+    assert {t: n for t, n in prepared.violations.items() if n} == planted and not prepared.published
+
+
 def test_rerun_leaves_sales_alone_and_empty_batch_changes_nothing(spark, consistent, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"))
     sources = load.read_sources(spark, consistent, True)
