@@ -67,13 +67,13 @@ def shaped_sales(cleaned: DataFrame) -> DataFrame:
 
 
 def append_sales(wh: Warehouse, batch: DataFrame) -> DataFrame:
-    """Append fact-shaped sales as one new folder; a sale_id repeated in the batch fails with nothing written.
+    """Append fact-shaped sales as one new folder; a sale_id repeated in the batch fails with nothing published.
 
     Returns the appended rows.
     """
-    if quality.repeated_keys(batch, "sale_id").limit(1).count():
-        raise RepeatedKey("a sale_id occurs more than once among the sales to append")
     folder, rows = wh.write_data("fct_sales", batch)
+    if quality.repeated_keys(wh.read_paths("fct_sales", [folder]), "sale_id").limit(1).count():
+        raise RepeatedKey("a sale_id occurs more than once among the sales to append")
     if rows:
         previous = wh.current("fct_sales")
         paths = [*(previous.paths if previous else ()), folder]

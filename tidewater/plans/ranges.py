@@ -24,6 +24,7 @@ from tidewater.sources.warehouse import Version, Warehouse
 
 # Lead ids per range folder.
 LEAD_RANGE_SIZE = 1_000_000
+WRITERS_PER_RANGE = 4
 RANGE_COLUMN = "lead_range"
 TABLE = "fct_leads"
 
@@ -62,7 +63,10 @@ def plan_upsert(wh: Warehouse, current: DataFrame, batch: DataFrame, batch_rows:
 
 def write_upsert(wh: Warehouse, plan: RangedUpsert) -> tuple[list[str], int, dict]:
     """Write the touched ranges in one job; returns the version's paths, rows and metadata."""
-    folder, _ = wh.write_data(TABLE, plan.rewritten.withColumn(RANGE_COLUMN, range_of("lead_id")), partition_by=RANGE_COLUMN)
+    # Each range is written by a few tasks, not by all, so that it has few files.
+    writer = F.pmod(F.xxhash64("lead_id"), F.lit(WRITERS_PER_RANGE))
+    dealt = plan.rewritten.withColumn(RANGE_COLUMN, range_of("lead_id")).repartition(RANGE_COLUMN, writer)
+    folder, _ = wh.write_data(TABLE, dealt, partition_by=RANGE_COLUMN)
     written = wh.spark.read.parquet(folder)
     stats = written.groupBy(RANGE_COLUMN).agg(
         F.count(F.lit(1)).alias("rows"),

@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from tidewater import model
 from tidewater.functions.dates import wall_clock_micros
 from tidewater.functions.text import with_call_time_label
-from tidewater.operators import clean, merge
+from tidewater.operators import clean
 from tidewater.operators.clean import to_table_types
+from tidewater.plans import ranges
 from tidewater.plans.batches import CLEANED_LEADS_SQL
 from tidewater.session import new_work_dir
 from tidewater.sources import tables
@@ -67,8 +68,9 @@ def upsert_batch(wh: Warehouse, stream: str = STREAM):
         changed = finish(batch).persist()
         n = changed.count()
         if n:
-            new_state = merge.upsert(wh.read("fct_leads"), changed, "lead_id", n)
-            wh.replace("fct_leads", new_state, commit_meta(wh, "fct_leads", stream, batch_id))
+            # Only the lead-id ranges that the batch touches are rewritten.
+            paths, rows, meta = ranges.write_upsert(wh, ranges.plan_upsert(wh, wh.read("fct_leads"), changed, n))
+            wh.publish("fct_leads", paths, rows, meta | commit_meta(wh, "fct_leads", stream, batch_id))
         changed.unpersist()
 
     return write
