@@ -51,3 +51,9 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir):
     plan = _plan(reports.reservation_to_contract_lag(spark, f"{data_dir}/sf0.001"))
     assert "PushedFilters: [IsNotNull(date_of_reservation), IsNotNull(date_of_contraction)]" in plan
     assert "ReadSchema: struct<date_of_reservation:timestamp_ntz,date_of_contraction:timestamp_ntz,property_type_id:bigint>" in plan
+
+
+def test_foreign_key_counts_scan_each_fact_once(spark, data_dir):
+    plan = _plan(integrity.warehouse_integrity_report(spark, f"{data_dir}/sf0.001"))
+    # One scan each for the primary key, the required lead and all foreign keys; leads are a parent too.
+    assert plan.count("/dwh_sales.parquet") == 3 and plan.count("/dwh_leads.parquet") == 3

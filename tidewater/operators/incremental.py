@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater import model
@@ -60,11 +60,16 @@ def freeze_sales_mark(fct_sales: DataFrame) -> SalesMark:
     return SalesMark(day=row[0])
 
 
-def leads_changed_since(leads: DataFrame, marks: LeadMarks) -> DataFrame:
-    """Rows whose updated_at or created_at is strictly after its own mark (null compares false)."""
+def changed_since(marks: LeadMarks) -> Column:
+    """Whether a lead row's updated_at or created_at is strictly after its own mark (null when neither is known to be)."""
     updated = F.lit(marks.updated).cast("timestamp_ntz")
     created = F.lit(marks.created).cast("timestamp_ntz")
-    return leads.where((F.col("updated_at") > updated) | (F.col("created_at") > created))
+    return (F.col("updated_at") > updated) | (F.col("created_at") > created)
+
+
+def leads_changed_since(leads: DataFrame, marks: LeadMarks) -> DataFrame:
+    """Rows whose updated_at or created_at is strictly after its own mark (null compares false)."""
+    return leads.where(changed_since(marks))
 
 
 def sales_reserved_after(sales: DataFrame, mark: SalesMark) -> DataFrame:

@@ -46,24 +46,52 @@ def missing_parent_values(child: DataFrame, column: str, parent: DataFrame, pare
     return values.join(parents, values[column].cast("long") == parents[column].cast("long"), "left_anti")
 
 
-def orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """Child rows whose non-null ``column`` has no parent (nulls are never reported)."""
-    bad = missing_parent_values(child, column, parent, parent_column)
-    return child.join(bad, column, "left_semi")
+def foreign_keys(child: DataFrame, columns: list[str], *ids: str) -> DataFrame:
+    """``ids``, ``child_column`` and ``value`` for every non-null key in ``columns``, from one scan of the child."""
+    keys = child.select(*[F.col(c).cast("long").alias(f"_id_{c}") for c in ids], *[F.col(c).cast("long").alias(c) for c in columns])
+    rows = keys.unpivot([f"_id_{c}" for c in ids], list(columns), "child_column", "value")
+    return rows.where(F.col("value").isNotNull()).withColumnsRenamed({f"_id_{c}": c for c in ids})
 
 
-def orphan_report(
-    child: DataFrame, child_table: str, column: str, child_key: str, parent: DataFrame, parent_column: str
-) -> DataFrame:
-    """child_table, child_column, child_key, value for each child row with a missing parent."""
-    return orphans(child, column, parent, parent_column).select(
-        F.lit(child_table).alias("child_table"),
-        F.lit(column).alias("child_column"),
-        F.col(child_key).cast("long").alias("child_key"),
-        F.col(column).cast("long").alias("value"),
+def parent_keys(parents: dict[str, DataFrame]) -> DataFrame:
+    """``child_column`` and ``value`` for every key that a child column may hold; each parent has one column."""
+    keys = [p.select(F.lit(c).alias("child_column"), F.col(p.columns[0]).cast("long").alias("value")) for c, p in parents.items()]
+    return reduce(DataFrame.unionByName, keys).where(F.col("value").isNotNull())
+
+
+def orphan_report(child: DataFrame, child_table: str, child_key: str, parents: dict[str, DataFrame], sizes: dict[str, int]) -> DataFrame:
+    """child_table, child_column, child_key, value for each non-null key of the child without a parent row.
+
+    ``parents`` and their counted ``sizes`` are given per child column. The
+    keys of all small parents are broadcast together, so one scan without a
+    shuffle checks them; each large parent is joined on its own column alone.
+    """
+    small, size = {}, 0
+    for column in sorted(parents, key=sizes.get):
+        size += sizes[column]
+        if size <= BROADCAST_PARENT_ROWS:
+            small[column] = parents[column]
+    on = ["child_column", "value"]
+    found = [foreign_keys(child, [c], child_key).join(parent_keys({c: p}), on, "left_anti") for c, p in parents.items() if c not in small]
+    if small:
+        found.append(foreign_keys(child, list(small), child_key).join(F.broadcast(parent_keys(small)), on, "left_anti"))
+    return reduce(DataFrame.unionByName, found).select(
+        F.lit(child_table).alias("child_table"), "child_column", F.col(child_key).alias("child_key"), "value"
     )
 
 
+def orphan_counts(child: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+    """column_name and violations (possibly 0) for each child column in ``parents``.
+
+    Rows are counted per value before the parents are looked up, so a hot key
+    is one row by then and the child is scanned once.
+    """
+    per_value = foreign_keys(child, list(parents)).groupBy("child_column", "value").count()
+    missing = per_value.join(parent_keys(parents), ["child_column", "value"], "left_anti")
+    sums = [F.coalesce(F.sum(F.when(F.col("child_column") == c, F.col("count"))), F.lit(0)).cast("long").alias(c) for c in parents]
+    return missing.agg(*sums).unpivot([], list(parents), "column_name", "violations")
+
+
 # Parent key sets up to this many rows are broadcast to the check (one
 # bigint each), so checking against a dimension needs no shuffle at all.
 BROADCAST_PARENT_ROWS = 1_000_000

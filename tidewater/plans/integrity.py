@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tidewater import model
 from tidewater.operators import dimensions, incremental, quality
 from tidewater.plans import steps
+from tidewater.plans.load import count_all
 from tidewater.sources import tables
 
 # The ten given tables and their identifying first column.
@@ -66,41 +67,42 @@ def not_null_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return _union([quality.null_count_report(read_any(spark, source_dir, t), t, c) for t, c in NOT_NULL_PAIRS])
 
 
-def foreign_key_rules(spark: SparkSession, source_dir: str) -> list[tuple[str, DataFrame, str, str, DataFrame, str]]:
-    """(child table, child frame, column, child key, parent frame, parent column) for the eleven keys."""
-    sales = tables.read_exported_fact(spark, source_dir, "dwh_sales")
+def foreign_key_rules(spark: SparkSession, source_dir: str) -> list[tuple[str, DataFrame, str, dict[str, DataFrame]]]:
+    """The eleven keys: child table, its frame and key, and per child column the keys of its parent."""
     leads = tables.read_exported_fact(spark, source_dir, "dwh_leads")
     compounds = tables.read_reference(spark, source_dir, "compounds")
-    calendar = dimensions.build_calendar(spark)
-    property_types = steps.property_type_distinct(spark, source_dir)
-    compound_dim = dimensions.compound_dimension(compounds)
-    customers = tables.read_reference(spark, source_dir, "customer_profiles")
-    users = dimensions.user_dimension(tables.read_reference(spark, source_dir, "agents"))
-    lead_types = tables.read_reference(spark, source_dir, "lead_types")
-    areas = tables.read_reference(spark, source_dir, "areas")
-    developers = dimensions.seed_developers(tables.read_reference(spark, source_dir, "developers"))
+    calendar = dimensions.build_calendar(spark).select("date_id")
+    compound_keys = dimensions.compound_dimension(compounds).select("compound_id")
+    sale_parents = {
+        "lead_id": leads.select("lead_id"),
+        "date_of_reservation_id": calendar,
+        "date_of_contraction_id": calendar,
+        "property_type_id": steps.property_type_distinct(spark, source_dir).select("property_type_id"),
+        "compound_id": compound_keys,
+    }
+    lead_parents = {
+        "customer_id": tables.read_reference(spark, source_dir, "customer_profiles").select("customer_id"),
+        "user_id": dimensions.user_dimension(tables.read_reference(spark, source_dir, "agents")).select("user_id"),
+        "compound_id": compound_keys,
+        "lead_type_id": tables.read_reference(spark, source_dir, "lead_types").select("lead_type_id"),
+    }
+    compound_parents = {
+        "area_id": tables.read_reference(spark, source_dir, "areas").select("area_id"),
+        "developer_id": dimensions.seed_developers(tables.read_reference(spark, source_dir, "developers")).select("developer_id"),
+    }
     return [
-        ("dwh_sales", sales, "lead_id", "sale_id", leads, "lead_id"),
-        ("dwh_sales", sales, "date_of_reservation_id", "sale_id", calendar, "date_id"),
-        ("dwh_sales", sales, "date_of_contraction_id", "sale_id", calendar, "date_id"),
-        ("dwh_sales", sales, "property_type_id", "sale_id", property_types, "property_type_id"),
-        ("dwh_sales", sales, "compound_id", "sale_id", compound_dim, "compound_id"),
-        ("dwh_leads", leads, "customer_id", "lead_id", customers, "customer_id"),
-        ("dwh_leads", leads, "user_id", "lead_id", users, "user_id"),
-        ("dwh_leads", leads, "compound_id", "lead_id", compound_dim, "compound_id"),
-        ("dwh_leads", leads, "lead_type_id", "lead_id", lead_types, "lead_type_id"),
-        ("compounds", compounds, "area_id", "compound_id", areas, "area_id"),
-        ("compounds", compounds, "developer_id", "compound_id", developers, "developer_id"),
+        ("dwh_sales", tables.read_exported_fact(spark, source_dir, "dwh_sales"), "sale_id", sale_parents),
+        ("dwh_leads", leads, "lead_id", lead_parents),
+        ("compounds", compounds, "compound_id", compound_parents),
     ]
 
 
 def foreign_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """child_table, child_column, child_key, value for every non-null child key with no parent."""
+    rules = foreign_key_rules(spark, source_dir)
+    sizes = count_all({f"{table}.{column}": parent for table, _, _, parents in rules for column, parent in parents.items()})
     return _union(
-        [
-            quality.orphan_report(child, table, column, key, parent, parent_column)
-            for table, child, column, key, parent, parent_column in foreign_key_rules(spark, source_dir)
-        ]
+        [quality.orphan_report(child, table, key, parents, {c: sizes[f"{table}.{c}"] for c in parents}) for table, child, key, parents in rules]
     )
 
 
@@ -136,13 +138,9 @@ def warehouse_integrity_report(spark: SparkSession, source_dir: str) -> DataFram
             F.lit("not_null").alias("check_name"), F.lit("dwh_sales").alias("table_name"), F.lit("lead_id").alias("column_name"), "violations"
         )
     )
-    for table, child, column, _key, parent, parent_column in foreign_key_rules(spark, source_dir):
-        orphans = quality.orphans(child, column, parent, parent_column)
-        frames.append(
-            orphans.agg(F.count(F.lit(1)).cast("long").alias("violations")).select(
-                F.lit("foreign_key").alias("check_name"), F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "violations"
-            )
-        )
+    for table, child, _key, parents in foreign_key_rules(spark, source_dir):
+        counts = quality.orphan_counts(child, parents)
+        frames.append(counts.select(F.lit("foreign_key").alias("check_name"), F.lit(table).alias("table_name"), "column_name", "violations"))
     return _union(frames)
 
 
@@ -229,13 +227,12 @@ def missed_leads(spark: SparkSession, source_dir: str) -> DataFrame:
     fact = tables.read_exported_fact(spark, source_dir, "dwh_leads")
     marks = incremental.freeze_lead_marks(fact)
     leads = tables.read_leads(spark, source_dir)
-    loadable = incremental.leads_changed_since(leads, marks).select("id").distinct()
-    stored = fact.select(F.col("lead_id").alias("id"))
-    missed = leads.join(loadable, "id", "left_anti").join(stored, "id", "left_anti")
-    per_lead = missed.groupBy(F.col("id").alias("lead_id")).agg(
+    per_lead = leads.groupBy(F.col("id").alias("lead_id")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.coalesce("created_at", "updated_at")).alias("_stamped"),
+        F.max(F.coalesce(incremental.changed_since(marks), F.lit(False))).alias("_loadable"),
     )
+    per_lead = per_lead.where(~F.col("_loadable")).join(fact.select("lead_id"), "lead_id", "left_anti")
     reason = F.when(F.col("_stamped") == 0, F.lit("no_timestamps")).otherwise(F.lit("late"))
     return per_lead.select("lead_id", reason.alias("reason"), "rows")
 
