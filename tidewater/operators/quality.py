@@ -125,6 +125,20 @@ def _flag_orphans(
     return df.join(bad, column, "left").withColumn(marker, F.col(marker).isNotNull())
 
 
+def unlinked_rows(df: DataFrame, parents: list[tuple], rows: int | None = None, faults: list[Column] | None = None) -> DataFrame:
+    """Rows with a non-null foreign key that has no parent, or with one of the other ``faults``, each row once.
+
+    ``parents`` holds (column, parent frame, parent column) or (column, parent
+    frame, parent column, parent row count); a known small count lets the
+    parent keys be broadcast.
+    """
+    flagged, tests = df, list(faults or [])
+    for i, (column, parent, parent_column, *size) in enumerate(parents):
+        flagged = _flag_orphans(flagged, column, parent, parent_column, size[0] if size else None, f"_orphan_{i}", rows)
+        tests.append(F.col(f"_orphan_{i}"))
+    return flagged.where(reduce(lambda a, b: a | b, tests, F.lit(False)))
+
+
 def violating_rows(
     df: DataFrame,
     key: str,
@@ -135,25 +149,11 @@ def violating_rows(
     """Rows breaking any rule of one table, each row once.
 
     Rules: null or repeated ``key``; null in a ``required`` column; a
-    non-null value of a foreign-key column with no parent. ``parents`` holds
-    (column, parent frame, parent column) or (column, parent frame, parent
-    column, parent row count); a known small count lets the parent keys be
-    broadcast.
+    non-null foreign key without a parent (``parents`` as in ``unlinked_rows``).
     """
-    flagged = df
-    tests: list[Column] = [F.col(key).isNull()]
     dup = repeated_keys(df, key).select(F.col(key), F.lit(True).alias("_dup_key"))
-    flagged = flagged.join(dup, key, "left")
-    tests.append(F.col("_dup_key").isNotNull())
-    for c in required or []:
-        tests.append(F.col(c).isNull())
-    for i, spec in enumerate(parents or []):
-        column, parent, parent_column = spec[:3]
-        parent_rows = spec[3] if len(spec) > 3 else None
-        marker = f"_orphan_{i}"
-        flagged = _flag_orphans(flagged, column, parent, parent_column, parent_rows, marker, rows)
-        tests.append(F.col(marker))
-    return flagged.where(reduce(lambda a, b: a | b, tests)).select(*df.columns)
+    faults = [F.col(key).isNull(), F.col("_dup_key").isNotNull(), *[F.col(c).isNull() for c in required or []]]
+    return unlinked_rows(df.join(dup, key, "left"), parents or [], rows, faults).select(*df.columns)
 
 
 def profile(df: DataFrame) -> DataFrame:

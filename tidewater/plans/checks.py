@@ -8,18 +8,22 @@ stored row that passed its checks still passes them, and the rows that can
 break a rule in the new state are:
 
 * the batch rows themselves, and
-* the rows that already broke a rule in the stored version (kept with the
-  version's check record), minus those the upsert replaces.
+* the stored rows that already broke one, minus those the upsert replaces.
 
 Duplicate keys can only occur among those rows too, because an upsert
 removes the stored copies of every batch key and an append skips keys that
-are stored. The check therefore reads the batch and the recorded violators,
-plus one column of a parent fact through a broadcast semi join; it never
-shuffles a fact. A stored version without a record (an adopted export) gets
-one full check, once, and its violators are kept for later runs.
-
-Dimensions are small and checked in full; results are remembered by the
-exact folders of a table and its parents, which never change once written.
+are stored. A version that a load published has passed every check, so the
+next run reads only its batch, plus one column of a parent fact through a
+broadcast semi join; it never shuffles a fact.
+
+An adopted export has not passed them. Its rows with a bad key of their own,
+without a lead, or whose lead is not stored are found once and kept. Keys
+without a row in a dimension are often a fault of the dimension, not of the
+fact, and then concern most rows; they are not kept but counted anew, in one
+scan of the key columns, until a load publishes.
+
+Dimensions are small and checked in full; a warehouse object remembers the
+results by the folders of a table and its parents, if it wrote them itself.
 """
 
 from __future__ import annotations
@@ -30,15 +34,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater import model
-from tidewater.operators import quality
+from tidewater.operators import merge, quality
 from tidewater.session import run_together
 from tidewater.sources.warehouse import Warehouse
 
 FACTS = ("fct_leads", "fct_sales")
 
-# Results by (table, its folders, its parents' folders); folders are immutable.
-_REMEMBERED: dict[tuple, int] = {}
-
 
 @dataclass
 class TableState:
@@ -55,45 +56,64 @@ class TableState:
     pending: bool = False
 
 
-def _parents(table: str, states: dict[str, TableState]) -> list[tuple]:
+def _parents(table: str, states: dict[str, TableState], facts: bool = True, dims: bool = True) -> list[tuple]:
+    """The parents of a table, those that are facts, dimensions, or both."""
     return [
         (column, states[parent].frame, parent_column, states[parent].rows)
         for child, column, parent, parent_column in model.FOREIGN_KEYS
-        if child == table
+        if child == table and (facts if parent in FACTS else dims)
     ]
 
 
-def _memo_key(table: str, states: dict[str, TableState]) -> tuple | None:
-    """The folders that decide a table's result; None when any of them is not written yet."""
+def _memo_key(wh: Warehouse, table: str, states: dict[str, TableState]) -> tuple | None:
+    """The folders that decide a table's result; None when any is not written yet, or not by the warehouse and may change."""
     parents = sorted({parent for child, _, parent, _ in model.FOREIGN_KEYS if child == table})
-    if states[table].pending or any(states[p].pending for p in parents):
+    involved = [states[t] for t in (table, *parents)]
+    if any(s.pending or any(not p.startswith(f"{wh.root}/") for p in s.paths) for s in involved):
         return None
-    return (table, states[table].paths, tuple((p, states[p].paths) for p in parents))
+    return (table, *[s.paths for s in involved])
 
 
 def _violating(table: str, frame: DataFrame, states: dict[str, TableState], rows: int | None) -> DataFrame:
     return quality.violating_rows(frame, model.PRIMARY_KEYS[table], model.REQUIRED_COLUMNS.get(table), _parents(table, states), rows)
 
 
-def stored_violators(wh: Warehouse, table: str, published: dict[str, TableState]) -> tuple[DataFrame, int]:
-    """The rows of the published version of ``table`` that break a rule, from its check record.
+@dataclass
+class StoredFaults:
+    """What is known of a published fact version: whether it passed every check, else its rows with a lasting fault."""
+
+    passed: bool
+    rows: DataFrame
+    count: int = 0
 
-    Without a record the published version is checked in full against the
-    published parents, once, and the record is kept.
+
+def stored_faults(wh: Warehouse, table: str, published: dict[str, TableState]) -> StoredFaults:
+    """The rows of the published version of a fact with a bad key, a missing required value or an unknown lead.
+
+    They are found at the first call for a version and kept with it.
     """
     version = wh.current(table)
     empty = wh.read_paths(table, [])
     if version is None:
-        return empty, 0
+        return StoredFaults(True, empty)
     record = wh.check_record(table, version.number)
     if record is None:
-        bad = _violating(table, published[table].frame, published, published[table].rows)
+        state = published[table]
+        links = _parents(table, published, dims=False)
+        bad = quality.violating_rows(state.frame, model.PRIMARY_KEYS[table], model.REQUIRED_COLUMNS.get(table), links, state.rows)
         folder, n = wh.write_data(f"{table}/_violators", bad)
         wh.save_check_record(table, version.number, n, folder)
         record = {"violations": n, "folder": folder}
-    if not record["violations"]:
-        return empty, 0
-    return wh.read_paths(table, [record["folder"]]), int(record["violations"])
+    if record["folder"] is None:
+        return StoredFaults(True, empty)
+    return StoredFaults(False, wh.read_paths(table, [record["folder"]]), int(record["violations"]))
+
+
+def unlinked_stored_rows(table: str, stored: DataFrame, faults: StoredFaults, states: dict[str, TableState]) -> DataFrame:
+    """Key columns of the other stored rows of a fact that name a missing row of a dimension in ``states``."""
+    key, links = model.PRIMARY_KEYS[table], _parents(table, states, facts=False)
+    found = quality.unlinked_rows(stored.select(key, *[column for column, *_ in links]), links).select(key, *[column for column, *_ in links])
+    return merge.without_keys(found.where(F.col(key).isNotNull()), faults.rows.select(key).distinct(), key, faults.count)
 
 
 def check_new_state(
@@ -103,40 +123,41 @@ def check_new_state(
     full: bool,
     sizes_of: dict[str, DataFrame] | None = None,
     remember: bool = True,
+    tables: tuple[str, ...] = tuple(model.WAREHOUSE_TABLES),
 ) -> tuple[dict[str, int], dict[str, int]]:
     """Rows of each table's new state breaking a rule (each row once), and the sizes of ``sizes_of``.
 
     ``full`` forces a full check of the facts (needed when parents may have
     lost keys, as when reference dimensions are rebuilt). Everything not
     remembered is counted in one Spark job; ``remember=False`` counts everything.
+    Only ``tables`` are checked.
     """
     parts = []
     violations: dict[str, int] = {}
-    keys: dict[str, tuple] = {}
-    # The stored violators of both facts (a one-time full check for a version
-    # without a record) are independent jobs, so they run side by side.
-    pending_facts = [t for t in FACTS if not full and not (remember and _memo_key(t, states) in _REMEMBERED)]
-    found = run_together(*[lambda t=t: stored_violators(wh, t, published) for t in pending_facts])
-    stored = dict(zip(pending_facts, found))
-    for table in model.WAREHOUSE_TABLES:
-        key = _memo_key(table, states)
-        if remember and key is not None and key in _REMEMBERED:
-            violations[table] = _REMEMBERED[key]
-            continue
-        keys[table] = key
-        state = states[table]
-        if table in FACTS and not full:
-            old_bad, old_n = stored[table]
-            if state.delta is not None:
-                if state.replaces:
-                    old_bad = old_bad.join(state.delta.select(model.PRIMARY_KEYS[table]), model.PRIMARY_KEYS[table], "left_anti")
-                candidates = old_bad.unionByName(state.delta)
-            else:
-                candidates = old_bad
-            bad = _violating(table, candidates, states, old_n + state.delta_rows)
-        else:
-            bad = _violating(table, state.frame, states, state.rows)
+    keys = {t: _memo_key(wh, t, states) for t in tables}
+    if remember:
+        violations = {t: wh.checked[k] for t, k in keys.items() if k in wh.checked}
+    to_check = [t for t in tables if t not in violations]
+    # The faults of both facts are independent jobs, so they run side by side.
+    incremental = [t for t in to_check if t in FACTS and not full]
+    stored = dict(zip(incremental, run_together(*[lambda t=t: stored_faults(wh, t, published) for t in incremental])))
+
+    def count(table: str, bad: DataFrame) -> None:
         parts.append(bad.agg(F.count(F.lit(1)).alias("n")).select(F.lit("violations").alias("kind"), F.lit(table).alias("name"), "n"))
+
+    for table in to_check:
+        state = states[table]
+        if table not in stored:
+            count(table, _violating(table, state.frame, states, state.rows))
+            continue
+        key, faults = model.PRIMARY_KEYS[table], stored[table]
+        batch = state.delta.select(key).distinct() if state.delta is not None and state.replaces else None
+        kept = faults.rows if batch is None else merge.without_keys(faults.rows, batch, key, state.delta_rows)
+        candidates = kept if state.delta is None else kept.unionByName(state.delta)
+        count(table, _violating(table, candidates, states, faults.count + state.delta_rows))
+        if not faults.passed:
+            unlinked = unlinked_stored_rows(table, published[table].frame, faults, states)
+            count(table, unlinked if batch is None else merge.without_keys(unlinked, batch, key, state.delta_rows))
     for name, df in (sizes_of or {}).items():
         parts.append(df.agg(F.count(F.lit(1)).alias("n")).select(F.lit("size").alias("kind"), F.lit(name).alias("name"), "n"))
     sizes: dict[str, int] = {}
@@ -146,9 +167,8 @@ def check_new_state(
             union = union.unionByName(p)
         for r in union.collect():
             if r["kind"] == "violations":
-                violations[r["name"]] = int(r["n"])
-                if keys[r["name"]] is not None:
-                    _REMEMBERED[keys[r["name"]]] = int(r["n"])
+                violations[r["name"]] = violations.get(r["name"], 0) + int(r["n"])
             else:
                 sizes[r["name"]] = int(r["n"])
+    wh.checked.update({keys[t]: violations[t] for t in to_check if keys[t] is not None})
     return violations, sizes

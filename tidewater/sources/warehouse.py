@@ -59,6 +59,8 @@ class Warehouse:
         self._fs = self._Path(self.root).getFileSystem(self._conf)
         self._io = jvm.org.apache.commons.io.IOUtils
         self._frames: dict[tuple, DataFrame] = {}
+        #: Violations by table and the folders that decide them.
+        self.checked: dict[tuple, int] = {}
 
     # -- file helpers -------------------------------------------------------
 
