@@ -19,7 +19,10 @@ separate rejects frame with their file and raw text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -63,26 +66,53 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.withColumns(marked).write.mode("errorifexists").options(**WRITE_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, ddl: str, **options: str) -> tuple[DataFrame, DataFrame]:
+def _header(spark: SparkSession, path: str, declared: T.StructType, options: dict[str, str]) -> list[str]:
+    """The columns of the files in their order; without a header row the declared ones."""
+    if options["header"] != "true":
+        return declared.names
+    names = spark.read.options(**options).csv(path).columns
+    if missing := set(declared.names) - set(names):
+        raise ValueError(f"{path} lacks the columns {', '.join(sorted(missing))}")
+    return names
+
+
+def read_csv(spark: SparkSession, path: str, ddl: str, decimal: str = ".", **options: str) -> tuple[DataFrame, DataFrame]:
     """Read a CSV folder with a declared schema; returns (rows, rejects).
 
-    Types are never inferred. Rejects hold ``file`` and ``raw`` for each
+    Types are never inferred, and columns are found by their name in the
+    header, whatever their order. Rejects hold ``file`` and ``raw`` for each
     record that did not fit the schema. ``options`` are Spark's CSV options
     for files in another dialect, such as ``sep``; without line breaks in
     text, ``multiLine="false"`` lets many tasks share a file.
+    With ``nullValue=""`` an empty field is null, but a quoted one empty text.
+    ``decimal`` is the mark before the fraction of doubles (``","`` or ``"."``);
+    a record whose only fault is such a number is written anew for ``raw``.
     """
     declared = model.schema(ddl)
-    with_corrupt = T.StructType([*declared.fields, T.StructField(CORRUPT, T.StringType(), True)])
-    raw = spark.read.options(**READ_OPTIONS | options).schema(with_corrupt).csv(path).withColumn("_file", F.input_file_name())
+    own_marks = "nullValue" not in options
+    if options.get("nullValue") == "":
+        # Spark reads fields equal to the null value as null, so it must differ from any text.
+        options["nullValue"] = f"null-{uuid.uuid4().hex}"
+    settings = {**READ_OPTIONS, "enforceSchema": "false", **options}
+    types = {f.name: f.dataType for f in declared.fields}
+    amounts = [c for c, t in types.items() if isinstance(t, T.DoubleType)] if decimal != "." else []
+    names = _header(spark, path, declared, settings)
+    fields = [T.StructField(c, T.StringType() if c in amounts else types.get(c, T.StringType())) for c in names]
+    raw = spark.read.options(**settings).schema(T.StructType([*fields, T.StructField(CORRUPT, T.StringType())])).csv(path)
     # Parsing happens once; both outputs read what it wrote.
     parsed = new_work_dir(spark, "csv-parsed")
-    raw.write.parquet(parsed)
-    raw = spark.read.schema(raw.schema).parquet(parsed)
-    texts = [f.name for f in declared.fields if isinstance(f.dataType, T.StringType)] if "nullValue" not in options else []
+    raw.withColumn("_file", F.input_file_name()).write.parquet(parsed)
+    raw = spark.read.parquet(parsed)
+
+    grouping = "." if decimal == "," else ","
+    numbers = {c: F.translate(c, decimal + grouping, ".").try_cast("double") for c in amounts}
+    unread = reduce(Column.__or__, [F.col(c).isNotNull() & n.isNull() for c, n in numbers.items()], F.lit(False))
+    bad = F.col(CORRUPT).isNotNull() | unread
+    texts = [c for c, t in types.items() if isinstance(t, T.StringType)] if own_marks else []
     unmarked = {c: F.when(F.rlike(c, F.lit(r"^\\{2,}N$")), F.substr(F.col(c), F.lit(2))).otherwise(F.col(c)) for c in texts}
-    good = raw.where(F.col(CORRUPT).isNull()).withColumns(unmarked).select(*[f.name for f in declared.fields])
-    rejects = raw.where(F.col(CORRUPT).isNotNull()).select(F.col("_file").alias("file"), F.col(CORRUPT).alias("raw"))
-    return good, rejects
+    good = raw.where(~bad).withColumns(unmarked | numbers).select(*declared.names)
+    record = F.to_csv(F.struct(*names), {k: v for k, v in settings.items() if k in ("sep", "quote", "escape", "timestampNTZFormat")})
+    return good, raw.where(bad).select(F.col("_file").alias("file"), F.coalesce(CORRUPT, record).alias("raw"))
 
 
 def read_leads_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
