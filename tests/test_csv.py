@@ -45,6 +45,12 @@ def test_awkward_text_survives(spark):
     assert rejects.count() == 0
 
 
+def test_empty_table_survives(spark, tmp_path):
+    csv.write_csv(spark.createDataFrame([], "id bigint, txt string"), str(tmp_path / "t"))
+    back, rejects = csv.read_csv(spark, str(tmp_path / "t"), "txt string, id bigint")
+    assert back.columns == ["txt", "id"] and back.count() == rejects.count() == 0
+
+
 def test_unparsable_line_goes_to_rejects(spark):
     out = tempfile.mkdtemp(prefix="tidewater-csv-test-")
     path = f"{out}/bad.csv"
