@@ -105,6 +105,15 @@ def test_equal_samples_estimate_weighted_likeness():
     assert abs(np.mean(errors)) < 0.015 and np.std(errors) < 0.06
 
 
+def test_a_passage_repeated_often_counts_by_its_weight():
+    often, other = ["again"] * 10_004, ["anew"] * 10_004
+    one, two = prose(1270, 1).split(), prose(1270, 2).split()
+    for a, b in (([*often, *one], [*often, *two]), ([*often, *one], [*other, *one]), (often, [*often, *often])):
+        first, second = shingles(" ".join(a)), shingles(" ".join(b))
+        prints = fingerprints.signatures([" ".join(a).encode(), " ".join(b).encode()])
+        assert abs((prints[0] == prints[1]).mean() - (first & second).total() / (first | second).total()) < 0.12
+
+
 def test_edits_take_their_second_half_from_the_next_document(spark):
     texts = [(i, t) for i, t in dict(odd_texts()).items()]
     rows = {r["doc_id"]: r for r in fingerprints.fingerprint_edits(documents(spark, texts)).collect()}

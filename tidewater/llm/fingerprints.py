@@ -15,8 +15,8 @@ from tidewater.llm.store import documents
 SHINGLE_WORDS = 5
 #: Samples in a fingerprint, of 16 bits each; a likeness is off by about 0.04.
 SAMPLES = 128
-#: Texts of so many bytes are handled at once.
-BLOCK_BYTES = 4_000_000
+#: Texts of so many bytes are handled at once, and the draws of so many terms.
+BLOCK_BYTES, BLOCK_TERMS = 4_000_000, 1 << 13
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14)]] = True
@@ -39,7 +39,7 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 
 
 def weighted_terms(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, hash and count of each text's distinct word shingles; shorter texts are one shingle."""
+    """Text number, hash and count of each text's distinct word shingles, in this order; shorter texts are one shingle."""
     data = np.frombuffer(b" ".join(t.lower() for t in texts) + b" ", np.uint8)
     gap = _SPACE[data]
     edges = np.flatnonzero(np.diff(np.r_[True, gap]))
@@ -63,39 +63,65 @@ def weighted_terms(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarr
     if not owners:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
     owner, term = np.concatenate(owners), np.concatenate(hashes)
-    both = _mixed(term + owner.astype(np.uint64) * np.uint64(_INVERSE))
-    order = np.argsort(both)
-    new = np.flatnonzero(np.r_[True, np.diff(both[order]) != 0])
-    return owner[order[new]], term[order[new]], np.diff(np.r_[new, len(order)])
+    order = np.argsort(term)
+    # Small numbers are sorted faster.
+    order = order[np.argsort(owner[order].astype(np.min_scalar_type(len(texts))), kind="stable")]
+    owner, term = owner[order], term[order]
+    new = np.flatnonzero(np.r_[True, (owner[1:] != owner[:-1]) | (term[1:] != term[:-1])])
+    return owner[new], term[new], np.diff(np.r_[new, len(order)])
+
+
+def _offers(term: np.ndarray, sample: int, out: np.ndarray) -> None:
+    """What terms held once offer to a sample: a uniform value in the upper half of the bits, a name in the lower."""
+    np.multiply(term, np.uint64((2 * sample + 1) * _BASE % 2**64), out=out)
+    out ^= out >> np.uint64(32)
+    out *= np.uint64(0xBF58476D1CE4E5B9)
+    out ^= out >> np.uint64(32)
+
+
+def _weighted(offers: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The same for terms held ``count`` times.
+
+    Four exponential numbers give a term's draws: the first two add up to one
+    gamma number (``scale``), and the logarithm of the first's share in it and
+    the fourth to another (``step``), in which the fourth's share is uniform.
+    Steps of that size cut the logarithm of the weight. At a count of 1 the
+    value left is the first number, so such terms need no other.
+    """
+    more = _mixed(offers)
+    chance = lambda bits: ((bits & np.uint64(0xFFFFFFFF)) + 0.5) * 2.0**-32
+    first = -np.log1p(-chance(offers >> np.uint64(32)))
+    scale = first - np.log(chance(more))
+    late = -np.log(chance(more >> np.uint64(32)))
+    step = np.log(scale / first) + late
+    level = np.floor((np.log(count) + late) / step)
+    value = -np.expm1(-scale * np.exp(late - step * (level + 1)))
+    name = _mixed(offers + level.astype(np.uint64) * np.uint64(_BASE))
+    name = np.where(level == 0, offers, name) & np.uint64(0xFFFFFFFF)
+    return (value * 2.0**32).astype(np.uint64) << np.uint64(32) | name
 
 
 def signatures(texts: list[bytes]) -> np.ndarray:
     """One row of samples per text; the share of equal samples estimates the generalised Jaccard likeness.
 
-    Each term draws two gamma numbers and a uniform one from its hash. They
-    cut its weight into steps and give the step a value; among the terms of
-    one sample, each text keeps the step of the smallest value, so texts keep
-    the same one as often as their weights overlap. Terms are dealt over the
-    samples by hash; a sample without terms borrows from the first in a fixed
-    order that has some. Texts without words share one fingerprint.
+    For each sample, every term draws two gamma numbers and a uniform one from
+    its hash. They cut its weight into steps and give the step a value; each
+    text keeps the step of the smallest value, so texts keep the same one as
+    often as their weights overlap. Texts without words share one fingerprint.
     """
     owner, term, count = weighted_terms(texts)
-    draws = [((_mixed(term + np.uint64(i * 0x632BE59BD9B4E019 % 2**64)) >> np.uint64(11)) + np.uint64(1)) * 2.0**-53 for i in range(1, 6)]
-    step, scale = -np.log(draws[0] * draws[1]), -np.log(draws[2] * draws[3])
-    level = np.floor(np.log(count) / step + draws[4])
-    value = scale * np.exp(-step * (level - draws[4]) - step)
-    code = _mixed(term ^ level.astype(np.int64).view(np.uint64)) & np.uint64(0xFFFF)
-    none = np.uint64(2**64 - 1)
-    least = np.full(len(texts) * SAMPLES, none)
-    np.minimum.at(least, owner * SAMPLES + (term >> np.uint64(57)).astype(np.int64), (value.view(np.uint64) & ~np.uint64(0xFFFF)) | code)
-    least = least.reshape(-1, SAMPLES)
-    lenders = np.argsort(_mixed(np.arange(1, SAMPLES**2 + 1, dtype=np.uint64)).reshape(SAMPLES, SAMPLES), axis=1)
-    partial = np.flatnonzero((least == none).any(axis=1))
-    for rows in np.array_split(partial, len(partial) // 256 + 1):
-        own = least[rows]
-        lender = lenders[np.arange(SAMPLES), np.argmax((own != none)[:, lenders], axis=2)]
-        least[rows] = np.where(own == none, np.take_along_axis(own, lender, axis=1), own)
-    return (least & np.uint64(0xFFFF)).astype(">u2")
+    least = np.full((len(texts), SAMPLES), 0xFFFF, ">u2")
+    if not len(owner):
+        return least
+    starts = np.flatnonzero(np.r_[True, np.diff(owner) != 0])
+    often = np.flatnonzero(count > 1)
+    offers = np.empty(len(term), np.uint64)
+    for sample in range(SAMPLES):
+        for i in range(0, len(term), BLOCK_TERMS):
+            _offers(term[i : i + BLOCK_TERMS], sample, offers[i : i + BLOCK_TERMS])
+        offers[often] = _weighted(offers[often], count[often])
+        least[owner[starts], sample] = np.minimum.reduceat(offers, starts) & np.uint64(0xFFFF)
+    return least
 
 
 def fingerprint_edits(docs: DataFrame) -> DataFrame:
