@@ -81,14 +81,26 @@ def test_embedding_links_equal_brute_force(spark):
     near = unit @ unit.T >= 0.95
     ids = [i for i, _ in vectors]
     exact = {i: int(near[k].sum()) - 1 for k, i in enumerate(ids)}
-    assert all(found[i]["n_links"] <= n for i, n in exact.items())
-    assert sum(found[i]["n_links"] for i in ids) >= 0.95 * sum(exact.values()) > 0
+    assert {i: found[i]["n_links"] for i in ids} == exact and sum(exact.values()) > 0
     wanted = classes([(ids[a], ids[b]) for a, b in zip(*np.nonzero(near))], ids)
-    assert np.mean([found[i]["component_id"] == wanted[i] for i in ids]) > 0.95
+    assert {i: found[i]["component_id"] for i in ids} == wanted
     assert all((found[i]["n_links"], found[i]["component_id"], found[i]["kept"]) == (0, i, True) for i, _ in odd)
     assert embeddings.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
 
+def test_loose_pairs_are_found_beside_a_large_tight_group(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "CELL_VECTORS", 20)
+    chance = np.random.default_rng(2)
+    tight = chance.normal(size=16) + chance.normal(size=(1000, 16)) * 0.001
+    ends = chance.normal(size=(1000, 16))
+    vectors = np.concatenate([tight, ends, ends + chance.normal(size=(1000, 16)) * 0.28]).astype(np.float32)
+    rows = embeddings.near_vectors(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")).collect()
+    unit = vectors / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    exact = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    assert 500 < exact[1000:].sum() < 3000
+    assert {r["vec_id"]: r["n_links"] for r in rows} == dict(enumerate(exact.tolist()))
+
+
 def shingles(text: str) -> Counter:
     words = text.split()
     return Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4))

@@ -13,12 +13,11 @@ from tidewater.llm.components import components, stars
 from tidewater.llm.store import saved
 
 LEAST_COSINE = 0.95
-#: Share of the links to be found, measured on sampled queries against all vectors.
-TARGET_RECALL = 0.995
-#: The codebooks are fitted on so many vector components at most, the recall on so many queries.
-SAMPLE_COMPONENTS, QUERIES = 4_000_000, 512
-#: Vectors that a cell of the grid holds on average, and words of a codebook at most.
-CELL_VECTORS, MOST_WORDS = 20, 1024
+#: The codebooks are fitted on so many vector components at most.
+SAMPLE_COMPONENTS = 4_000_000
+#: Vectors that a cell of the grid holds on average, and words of a codebook at most. A search that misses no
+#: link visits a large share of the cells, so smaller ones would only multiply the copies sent to them.
+CELL_VECTORS, MOST_WORDS = 2000, 1024
 #: Larger cells are compared in blocks of so many vectors.
 BLOCK_VECTORS = 2000
 
@@ -77,65 +76,44 @@ class Grid:
         return found
 
 
-def _reach(vectors: DataFrame, grid: Grid, queries: np.ndarray, least: float) -> float:
-    """How far the traversal must go to find the target share of the queries' links.
-
-    All vectors are compared with the sampled queries. If these have too few
-    links to tell, the reach is the largest distance a link can have, which
-    finds all.
-    """
-
-    def compare(frames):
-        for frame in frames:
-            unit = _unit(np.stack(frame["embedding"].to_numpy()))
-            cosine = queries @ unit.T
-            q, v = np.nonzero((cosine >= least) & (cosine < 1 - 1e-9))
-            cell, _ = grid.bounds(unit)
-            _, regions = grid.bounds(queries)
-            away = regions[0][q, cell[v] // grid.words] + regions[1][q, cell[v] % grid.words]
-            # Only counts by distance leave the task.
-            bins, counts = np.unique(np.ceil(away * 1e4).astype(int), return_counts=True)
-            yield pd.DataFrame({"away": bins, "links": counts})
-
-    rows = sorted(vectors.select("embedding").mapInPandas(compare, "away long, links long").groupBy("away").sum("links").collect())
-    sums = np.cumsum([n for _, n in rows])
-    if not len(sums) or sums[-1] < 100:
-        return 2 - 2 * least
-    return (rows[int(np.searchsorted(sums, TARGET_RECALL * sums[-1]))][0] + 1) / 1e4
+def dealt(placed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The vectors that live in each cell and those that visit it, in blocks: each ``home`` meets each ``guest`` once."""
+    columns = ["node", "copies", "embedding", "cell"]
+    # At most MOST_WORDS squared cells, whatever the number of vectors.
+    blocks = placed.groupBy("cell").count().select("cell", F.ceil(F.col("count") / BLOCK_VECTORS).cast("int").alias("blocks"))
+    salt = lambda c: F.pmod(F.xxhash64("node", c), F.col("blocks")).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    homes = placed.join(F.broadcast(blocks), "cell").select(*columns, F.col("cell").alias("at"), salt("cell").alias("home"), every.alias("guest"))
+    guests = placed.withColumn("at", F.explode("visits")).join(F.broadcast(blocks.withColumnRenamed("cell", "at")), "at")
+    return homes, guests.select(*[F.col(c).alias(c) for c in [*columns, "at"]], salt("at").alias("guest"), every.alias("home"))
 
 
 def link_counts(vectors: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
     """Links among distinct ``vectors`` (``node``, ``copies``, ``embedding``), one row per node and block.
 
     ``links`` counts the linked vectors with their copies, ``root`` is the
-    smallest node reached within the block. Every link is counted once for
-    each of its ends, in the cell of the other end or, where only one end
-    visits the other's cell, for both at once.
+    smallest node reached within the block. Every link is found: its ends are
+    no farther apart than the traversal goes. The end in the lower cell visits
+    the other's, where the link is counted for both.
     """
     spark = vectors.sparkSession
     count, width = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
     if not count:
         return spark.createDataFrame([], "node long, root long, links long")
     words = min(MOST_WORDS, math.ceil(math.sqrt(count / CELL_VECTORS)))
-    sample = vectors.select("embedding").orderBy(F.xxhash64("node")).limit(max(QUERIES, SAMPLE_COMPONENTS // width)).toPandas()
+    sample = vectors.select("embedding").orderBy(F.xxhash64("node")).limit(max(words, SAMPLE_COMPONENTS // width)).toPandas()
     sample = _unit(np.stack(sample["embedding"].to_numpy()))
     grid = Grid(sample, min(words, len(sample)))
-    reach = _reach(vectors, grid, sample[:QUERIES], least)
+    # The squared distance of two unit vectors at the least cosine, and some room for rounding.
+    reach = 2 - 2 * least + 1e-6
 
     def place(frames):
         for frame in frames:
             cell, regions = grid.bounds(_unit(np.stack(frame["embedding"].to_numpy())))
-            yield frame.assign(cell=cell, visits=grid.visits(regions, reach))
+            yield frame.assign(cell=cell, visits=[v[v >= own] for own, v in zip(cell, grid.visits(regions, reach))])
 
     placed = saved(vectors.mapInPandas(place, "node long, copies long, embedding array<float>, cell long, visits array<long>"), "embedding-cells")
-    # At most MOST_WORDS squared cells, whatever the number of vectors.
-    blocks = placed.groupBy("cell").count().select("cell", F.ceil(F.col("count") / BLOCK_VECTORS).cast("int").alias("blocks"))
-    salt = lambda c: F.pmod(F.xxhash64("node", c), F.col("blocks")).cast("int")
-    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    columns = ["node", "copies", "embedding", "cell", "visits"]
-    homes = placed.join(F.broadcast(blocks), "cell").select(*columns, F.col("cell").alias("at"), salt("cell").alias("home"), every.alias("guest"))
-    guests = placed.withColumn("at", F.explode("visits")).join(F.broadcast(blocks.withColumnRenamed("cell", "at")), "at")
-    guests = guests.select(*[F.col(c).alias(c) for c in columns], F.col("at").alias("at"), salt("at").alias("guest"), every.alias("home"))
+    homes, guests = dealt(placed)
     keys = ["at", "home", "guest"]
 
     def compare(home: pd.DataFrame, guest: pd.DataFrame) -> pd.DataFrame:
@@ -143,8 +121,6 @@ def link_counts(vectors: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
         if len(home) and len(guest):
             there = _unit(np.stack(home["embedding"].to_numpy()))
             h_node, h_copies, h_cell = (home[c].to_numpy() for c in ("node", "copies", "cell"))
-            sizes = home["visits"].map(len).to_numpy()
-            visited = np.repeat(np.arange(len(home)), sizes) * grid.words**2 + np.concatenate(home["visits"].to_numpy())
             for i in range(0, len(guest), 500):
                 part = guest.iloc[i : i + 500]
                 g_node, g_copies, g_cell = (part[c].to_numpy() for c in ("node", "copies", "cell"))
@@ -152,7 +128,7 @@ def link_counts(vectors: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
                 g, h = g[g_node[g] != h_node[h]], h[g_node[g] != h_node[h]]
                 if not len(g):
                     continue
-                one_way = (g_cell[g] != h_cell[h]) & ~np.isin(h * grid.words**2 + g_cell[g], visited)
+                one_way = g_cell[g] != h_cell[h]
                 node, root = stars(g_node[g], h_node[h])
                 ends.append(pd.DataFrame({"node": node, "root": root, "links": 0}))
                 ends.append(pd.DataFrame({"node": g_node[g], "root": g_node[g], "links": h_copies[h]}).groupby(["node", "root"], as_index=False).sum())
