@@ -101,6 +101,16 @@ def test_loose_pairs_are_found_beside_a_large_tight_group(spark, monkeypatch):
     assert {r["vec_id"]: r["n_links"] for r in rows} == dict(enumerate(exact.tolist()))
 
 
+def test_visitors_of_a_small_cell_come_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "BLOCK_VECTORS", 50)
+    rows = [(i, 1, [1.0], 0, [0, 1]) for i in range(1000)] + [(1000 + i, 1, [1.0], 1, [1]) for i in range(10)]
+    placed = spark.createDataFrame(rows, "node long, copies long, embedding array<float>, cell long, visits array<long>")
+    homes, guests = (side.filter("at = 1").select("node", "home", "guest").collect() for side in embeddings.dealt(placed))
+    blocks = Counter((r["home"], r["guest"]) for r in guests)
+    assert max(blocks.values()) < 100 and len(guests) == 1010
+    assert Counter((h["node"], r["node"]) for h in homes for r in guests if h[1:] == r[1:]) == Counter((h, g) for h in range(1000, 1010) for g in range(1010))
+
+
 def shingles(text: str) -> Counter:
     words = text.split()
     return Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4))

@@ -18,7 +18,7 @@ SAMPLE_COMPONENTS = 4_000_000
 #: Vectors that a cell of the grid holds on average, and words of a codebook at most. A search that misses no
 #: link visits a large share of the cells, so smaller ones would only multiply the copies sent to them.
 CELL_VECTORS, MOST_WORDS = 2000, 1024
-#: Larger cells are compared in blocks of so many vectors.
+#: A cell's vectors and its visitors are compared in blocks of so many.
 BLOCK_VECTORS = 2000
 
 
@@ -80,12 +80,13 @@ def dealt(placed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The vectors that live in each cell and those that visit it, in blocks: each ``home`` meets each ``guest`` once."""
     columns = ["node", "copies", "embedding", "cell"]
     # At most MOST_WORDS squared cells, whatever the number of vectors.
-    blocks = placed.groupBy("cell").count().select("cell", F.ceil(F.col("count") / BLOCK_VECTORS).cast("int").alias("blocks"))
-    salt = lambda c: F.pmod(F.xxhash64("node", c), F.col("blocks")).cast("int")
-    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    homes = placed.join(F.broadcast(blocks), "cell").select(*columns, F.col("cell").alias("at"), salt("cell").alias("home"), every.alias("guest"))
-    guests = placed.withColumn("at", F.explode("visits")).join(F.broadcast(blocks.withColumnRenamed("cell", "at")), "at")
-    return homes, guests.select(*[F.col(c).alias(c) for c in [*columns, "at"]], salt("at").alias("guest"), every.alias("home"))
+    blocks = lambda cells, name: cells.groupBy("at").agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias(name))
+    living, visiting = placed.withColumn("at", F.col("cell")), placed.withColumn("at", F.explode("visits"))
+    sizes = F.broadcast(blocks(living, "homes").join(blocks(visiting, "guests"), "at"))
+    one = lambda count: F.pmod(F.xxhash64("node", "at"), F.col(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    homes = living.join(sizes, "at").select(*columns, "at", one("homes").alias("home"), every("guests").alias("guest"))
+    return homes, visiting.join(sizes, "at").select(*[F.col(c).alias(c) for c in [*columns, "at"]], one("guests").alias("guest"), every("homes").alias("home"))
 
 
 def link_counts(vectors: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
