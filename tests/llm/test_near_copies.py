@@ -111,6 +111,12 @@ def test_visitors_of_a_small_cell_come_in_blocks(spark, monkeypatch):
     assert Counter((h["node"], r["node"]) for h in homes for r in guests if h[1:] == r[1:]) == Counter((h, g) for h in range(1000, 1010) for g in range(1010))
 
 
+def test_vectors_of_each_width_are_compared(spark):
+    vectors = [(1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [0.0, 1.0]), (4, [1.0, 0.0, 0.0]), (5, [1.0, 0.1, 0.0]), (6, [1.0] * 9), (7, [2.0]), (8, [3.0])]
+    rows = embeddings.near_vectors(spark.createDataFrame(vectors, "vec_id long, embedding array<float>")).collect()
+    assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in rows} == {1: (1, 1), 2: (1, 1), 3: (0, 3), 4: (1, 4), 5: (1, 4), 6: (0, 6), 7: (1, 7), 8: (1, 7)}
+
+
 def shingles(text: str) -> Counter:
     words = text.split()
     return Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4))

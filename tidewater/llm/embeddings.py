@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -90,7 +91,7 @@ def dealt(placed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def link_counts(vectors: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
-    """Links among distinct ``vectors`` (``node``, ``copies``, ``embedding``), one row per node and block.
+    """Links among distinct ``vectors`` of one width (``node``, ``copies``, ``embedding``), one row per node and block.
 
     ``links`` counts the linked vectors with their copies, ``root`` is the
     smallest node reached within the block. Every link is found: its ends are
@@ -145,17 +146,19 @@ def near_vectors(vectors: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
 
     Two vectors link at a cosine of ``least`` or more, in double precision.
     Vectors that are null, empty, zero or hold a null, infinite or NaN
-    component link with nothing, nor do those of another width than the widest.
+    component link with nothing; the others link with those of their own width.
     Equal vectors are compared once and count as so many links. Rows that
     repeat a vec_id are all kept and count each; an empty table gives no rows.
     """
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<float>").alias("embedding"))
     sound = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
     sound = F.coalesce(sound, F.lit(False)) & F.col("vec_id").isNotNull()
-    width = rows.filter(sound).agg(F.max(F.size("embedding"))).first()[0] or 0
-    sound = sound & (F.size("embedding") == width)
     distinct = saved(rows.filter(sound).groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")), "embeddings")
-    found = saved(link_counts(distinct.select("node", "copies", "embedding"), least), "embedding-links")
+    width = F.size("embedding")
+    widths = [r["width"] for r in distinct.groupBy(width.alias("width")).count().filter("count > 1").collect()]
+    # Without a width that two vectors share, an empty search gives the columns.
+    searched = [link_counts(distinct.filter(width == w).select("node", "copies", "embedding"), least) for w in widths or [0]]
+    found = saved(reduce(DataFrame.unionByName, searched), "embedding-links")
     classes = components(found.select("node", "root").filter("node != root"))
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     joined = distinct.join(counts, "node", "left").join(classes, "node", "left")
