@@ -23,10 +23,16 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each class of near copies; rows without a doc_id all stay."""
-    first = simhash.near_duplicates(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    chosen = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return chosen.unionByName(docs.filter("doc_id is null")).select(*docs.columns)
+    """The document with the smallest doc_id of each class of near copies; rows without a doc_id all stay.
+
+    Unlike texts that share a doc_id are documents of their own.
+    """
+    keyed = docs.filter("doc_id is not null").withColumn("row_key", F.xxhash64("doc_id", "text"))
+    classes = simhash.near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text")).select(F.col("doc_id").alias("row_key"), "component_id")
+    ids = keyed.select("row_key", "doc_id").distinct()
+    first = classes.distinct().join(ids, "row_key").groupBy("component_id").agg(F.min(F.struct("doc_id", "row_key")).alias("first"))
+    chosen = keyed.join(first.select("first.row_key"), "row_key", "left_semi").dropDuplicates(["row_key"]).select(*docs.columns)
+    return chosen.unionByName(docs.filter("doc_id is null"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
