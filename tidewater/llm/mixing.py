@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.store import documents
@@ -67,16 +67,21 @@ def mix(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
 
     Adds ``copy``, counted from 0 (a column of that name is replaced); a count
     of 0 leaves the document out. The same seed gives the same copies. Null
-    sources are a source of their own. Rows that repeat a doc_id get the
-    same number of copies each.
+    sources are a source of their own. Every row draws for itself, also those
+    that lack a doc_id or repeat another row.
     """
     if rates.count() <= BROADCAST_SOURCES:
         rates = F.broadcast(rates)
-    rows = docs.select(F.struct(*[c for c in docs.columns if c != "copy"]).alias("doc"))
+    rows = docs.select(F.struct(*[c for c in docs.columns if c != "copy"]).alias("doc"), F.xxhash64("text").alias("text_hash"))
+    same = ["doc.source", "doc.doc_id", "text_hash"]
+    # Numbering moves whole documents, so it is left out where every number would be 1.
+    unique = rows.groupBy(*same).count().filter("count > 1").isEmpty()
+    rows = rows.withColumn("number", F.lit(1) if unique else F.row_number().over(Window.partitionBy(*same).orderBy("text_hash")))
+    key = [F.col("doc.doc_id"), F.col("text_hash"), F.col("number")]
     rated = rows.join(rates, F.col("doc.source").eqNullSafe(F.col("source")))
-    counted = rated.select("doc", poisson(F.col("rate"), F.lit(seed), F.col("doc.doc_id")).alias("n")).filter("n > 0")
-    copies = counted.select("doc", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("copy"))
-    placed = copies.withColumn("place", F.xxhash64(F.lit(seed + 1), "doc.doc_id", "copy"))
+    counted = rated.select("doc", "text_hash", "number", poisson(F.col("rate"), F.lit(seed), *key).alias("n")).filter("n > 0")
+    copies = counted.select("doc", "text_hash", "number", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("copy"))
+    placed = copies.withColumn("place", F.xxhash64(F.lit(seed + 1), *key, "copy"))
     return placed.repartition("place").sortWithinPartitions("place").select("doc.*", "copy")
 
 
