@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.store import documents
 
-#: The labelled sample: at most so many distinct texts for each language, each of at most so many characters.
+#: The labelled sample: at most so many distinct texts for each language, and of each at most so many characters.
 SAMPLE_TEXTS, SAMPLE_CHARS = 300, 4000
 DICTIONARY_BYTES = 110_000
 #: Texts are encoded whole, in blocks of this size, so that the dictionary counts as much at their end.
@@ -41,7 +41,8 @@ def learn(labelled: DataFrame) -> dict[str, bytes]:
     sampled one gain nothing. Rows with a null text or language are skipped,
     and copies of a text count once.
     """
-    rows = labelled.filter(F.col("lang").isNotNull() & F.char_length("text").between(1, SAMPLE_CHARS)).select("lang", "text", F.xxhash64("text").alias("key"))
+    rows = labelled.filter(F.col("lang").isNotNull() & (F.char_length("text") > 0))
+    rows = rows.select("lang", F.substring("text", 1, SAMPLE_CHARS).alias("text"), F.xxhash64("text").alias("key"))
     first = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
     chosen = rows.select("lang", "key").distinct().withColumn("n", first).filter(F.col("n") <= SAMPLE_TEXTS).drop("n")
     words: dict[str, list[str]] = {}
