@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
+import warnings
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,36 +13,89 @@ from pyspark.sql import functions as F
 from tidewater.llm.store import documents, saved
 
 
+#: A pattern's required words are listed up to so many.
+MOST_WORDS = 64
+
+
+def _strings(kind: object, value: object) -> set[str] | None:
+    """All strings, in lower case, that a part of a parsed pattern can match; None if they are too many to list."""
+    match str(kind):
+        case "LITERAL":
+            return {chr(value).lower()}
+        case "IN":
+            return {chr(c).lower() for _, c in value} if all(str(k) == "LITERAL" for k, _ in value) else None
+        case "SUBPATTERN":
+            found = {""}
+            for part in value[-1]:
+                more = _strings(*part)
+                if more is None or len(found) * len(more) > MOST_WORDS:
+                    return None
+                found = {a + b for a in found for b in more}
+            return found
+        case "BRANCH":
+            found = [_strings("SUBPATTERN", (branch,)) for branch in value[1]]
+            return None if None in found else set().union(*found)
+        case "MAX_REPEAT" if tuple(value[:2]) == (0, 1):
+            found = _strings("SUBPATTERN", (value[2],))
+            return None if found is None else found | {""}
+    return None
+
+
+def required_words(pattern: str) -> tuple[str, ...]:
+    """Lower-case strings of which every match of a pattern holds one; none if it has no such strings of three characters."""
+    try:
+        with warnings.catch_warnings():
+            # Sets within sets mean something else to Spark's regular expressions.
+            warnings.simplefilter("error")
+            parts = re._parser.parse(pattern)
+    except (re.error, Warning):
+        return ()
+    runs = [{""}]
+    for part in parts:
+        more = _strings(*part)
+        if more is None or "" in more:
+            runs.append({""})
+        elif len(runs[-1]) * len(more) > MOST_WORDS:
+            runs.append(more)
+        else:
+            runs[-1] = {a + b for a in runs[-1] for b in more}
+    best = max(runs, key=lambda run: (min(map(len, run)), -len(run)))
+    return tuple(sorted(best)) if min(map(len, best)) >= 3 else ()
+
+
 @dataclass(frozen=True)
 class Rule:
     """A kind of secret: its pattern, and what a match must hold to count.
 
-    ``words``: lower-case strings of which every match holds one; without them
-    all texts are candidates. ``value``: the group that must have ``least``
-    characters, 0 for the whole match.
+    ``value``: the group that must have ``least`` characters, 0 for the whole
+    match.
     """
 
     kind: str
     pattern: str
-    words: tuple[str, ...] = ()
     value: int = 0
     least: int = 1
 
+    @cached_property
+    def words(self) -> tuple[str, ...]:
+        """Lower-case strings of which every match holds one; without them all texts are candidates."""
+        return required_words(self.pattern)
+
     def trigrams(self) -> list[list[str]]:
         """Alternatives of trigrams that all stand in a text with a match."""
         return [sorted({w[i : i + 3] for i in range(len(w) - 2)}) for w in self.words]
 
 
 BASE_RULES = (
-    Rule("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", ("password", "passwd", "secret", "token", "apikey", "api_key"), 2, 8),
-    Rule("access", r"AKIA[A-Z0-9]+", ("akia",), 0, 16),
+    Rule("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+    Rule("access", r"AKIA[A-Z0-9]+", 0, 16),
     # Only whole runs match, and shorter ones would be dropped, so the pattern itself asks for 32.
     Rule("hex", r"[0-9a-f]{32,}"),
 )
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----", ("private key-----",)),
-    Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}", (".eyj",)),
-    Rule("code_host", r"gh[pousr]_[A-Za-z0-9]{36,}", ("ghp_", "gho_", "ghu_", "ghs_", "ghr_")),
+    Rule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"),
+    Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
+    Rule("code_host", r"gh[pousr]_[A-Za-z0-9]{36,}"),
 )
 
 
