@@ -20,9 +20,7 @@ FILES = {name: os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byt
 
 @pytest.fixture(scope="module", params=FILES)
 def pair(request):
-    plain = Tokenizer.from_file(FILES[request.param])
-    plain.encode_special_tokens = True
-    return plain, Encoder(FILES[request.param])
+    return Tokenizer.from_file(FILES[request.param]), Encoder(FILES[request.param])
 
 
 def plain_ids(tokenizer: Tokenizer, text: str | None) -> list[int]:
@@ -36,6 +34,18 @@ def test_encoder_gives_the_tokenizers_ids(pair, text):
     assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain_ids(plain, text)
 
 
+def test_strings_of_special_tokens_give_the_token(spark, tmp_path):
+    texts = [(1, "hello <|endoftext|> world"), (2, "<|endoftext|>"), (3, "a<|endoftext|>b"), (4, "x\n<|endoftext|>\n")]
+    docs = documents(spark, texts)
+    packed = packing.pack_documents(docs, FILES["byte_bpe_50k.json"], end_id=2, keep_ids=True).collect()
+    token_files.write_tokens(docs, str(tmp_path / "ids"), FILES["word_bpe_49k.json"], end_id=1)
+    written = {r["doc_id"]: r["ids"] for r in token_files.read_tokens(spark, str(tmp_path / "ids")).collect()}
+    for name, end, found in (("byte_bpe_50k.json", 2, {r["doc_id"]: np.frombuffer(r["ids"], "<u4").tolist() for r in packed}), ("word_bpe_49k.json", 1, written)):
+        plain = Tokenizer.from_file(FILES[name])
+        special = plain.token_to_id("<|endoftext|>")
+        assert found == {i: [*plain_ids(plain, t), end] for i, t in texts} and all(special in ids for ids in found.values())
+
+
 def test_packing_places_every_token_once(spark):
     texts = [*odd_texts(), *((100 + i, prose(20 + 37 * i % 900, i)) for i in range(60))]
     plain = Tokenizer.from_file(FILES["byte_bpe_50k.json"])

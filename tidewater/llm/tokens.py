@@ -63,17 +63,15 @@ class Encoder:
     No token spans the start of a space or line feed that follows another
     character, nor the border of letters and marks, so a text's ids are those
     of its pieces. Only runs of white space can reach across a cut; a text
-    with a piece of white space alone is encoded whole. Strings of special
-    tokens in a text count as ordinary text.
+    with a piece of white space alone is encoded whole. A special token's
+    string in a text gives that token, as it does in the library.
     """
 
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        tokenizer.encode_special_tokens = True
-        self._words = _Words(tokenizer)
+        self._words = _Words(Tokenizer.from_file(tokenizer_file))
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
