@@ -69,13 +69,14 @@ def test_other_dialects_are_read_with_options(spark, tmp_path):
 
 
 def test_dialect_with_decimal_commas_and_its_own_column_order(spark, tmp_path):
-    # Made-up records: quoted empty text, an amount with grouping, an unreadable amount, a line break.
-    lines = ["more;txt;x;id", 'a;"";1.234,5;1', 'b;;;2', 'c;"say ""hi""; \\N\nthen";-0,25;3', 'd;"oops";1,2,3;4', 'e;"late";7;x']
+    # Made-up records: quoted empty text, an amount with grouping, an unreadable amount, a line break, amounts of another dialect.
+    lines = ["more;txt;x;id", 'a;"";1.234,5;1', 'b;;;2', 'c;"say ""hi""; \\N\nthen";-0,25;3', 'd;"oops";1,2,3;4', 'e;"late";7;x', 'f;"point";1234.5;5', 'g;"short";1.5;6']
     (tmp_path / "other.csv").write_text("\n".join(lines) + "\n", encoding="utf-8")
     back, rejects = csv.read_csv(spark, str(tmp_path / "other.csv"), "id bigint, txt string, x double", decimal=",", sep=";", nullValue="")
     assert _multiset(back) == [(1, "", 1234.5), (2, None, None), (3, 'say "hi"; \\N\nthen', -0.25)]
     bad = sorted(r["raw"] for r in rejects.collect())
-    assert len(bad) == 2 and "1,2,3" in bad[0] and bad[1] == lines[-1]
+    assert len(bad) == 4 and "1,2,3" in bad[0] and bad[1] == lines[5] and "1234.5" in bad[2] and "1.5" in bad[3]
+    assert all(r["file"].endswith("other.csv") for r in rejects.collect())
     with pytest.raises(ValueError, match="lacks the columns other"):
         csv.read_csv(spark, str(tmp_path / "other.csv"), "other string", sep=";")
 

@@ -22,9 +22,10 @@ def date_key(c: Column | str) -> Column:
 
 
 def date_from_key(c: Column | str) -> Column:
-    """The date whose year, month and day are key / 10000, (key / 100) mod 100 and key mod 100."""
+    """The date whose year, month and day are key / 10000, (key / 100) mod 100 and key mod 100; null if there is none."""
     k = _col(c).cast("int")
-    return F.make_date(F.floor(k / 10000).cast("int"), (F.floor(k / 100) % 100).cast("int"), (k % 100).cast("int"))
+    parts = [F.floor(k / 10000).cast("int"), (F.floor(k / 100) % 100).cast("int"), (k % 100).cast("int")]
+    return F.try_make_timestamp_ntz(*parts, F.lit(0), F.lit(0), F.lit(0)).cast("date")
 
 
 def day_of_week_sunday_zero(c: Column | str) -> Column:

@@ -27,10 +27,15 @@ def lead_marks(fct_leads: DataFrame) -> DataFrame:
     )
 
 
+def latest_reservation_key() -> Column:
+    """The largest reservation key that is a real date, as an aggregate; a key like 20240231 must not move the mark."""
+    return F.max(F.when(date_from_key("date_of_reservation_id").isNotNull(), F.col("date_of_reservation_id")))
+
+
 def sales_mark(fct_sales: DataFrame) -> DataFrame:
-    """One row: the date of the largest reservation key, or 1900-01-01."""
+    """One row: the date of the largest reservation key that is a real date, or 1900-01-01."""
     return fct_sales.agg(
-        F.coalesce(date_from_key(F.max("date_of_reservation_id")), F.to_date(F.lit(model.FLOOR_DATE))).alias("reservation_mark")
+        F.coalesce(date_from_key(latest_reservation_key()), F.to_date(F.lit(model.FLOOR_DATE))).alias("reservation_mark")
     )
 
 

@@ -118,7 +118,7 @@ def lead_mark_stats() -> dict:
 
 
 def sales_mark_stats() -> dict:
-    return {"reservation_key": F.max("date_of_reservation_id")}
+    return {"reservation_key": incremental.latest_reservation_key()}
 
 
 def lead_marks_of(wh: Warehouse, fct_leads: DataFrame) -> incremental.LeadMarks:

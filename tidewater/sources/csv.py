@@ -85,7 +85,9 @@ def read_csv(spark: SparkSession, path: str, ddl: str, decimal: str = ".", **opt
     for files in another dialect, such as ``sep``; without line breaks in
     text, ``multiLine="false"`` lets many tasks share a file.
     With ``nullValue=""`` an empty field is null, but a quoted one empty text.
-    ``decimal`` is the mark before the fraction of doubles (``","`` or ``"."``);
+    ``decimal`` is the mark before the fraction of doubles (``","`` or ``"."``).
+    The other of the two may only stand before groups of three digits, as in
+    ``1.234,5``, so an amount in another dialect is rejected and never misread;
     a record whose only fault is such a number is written anew for ``raw``.
     """
     declared = model.schema(ddl)
@@ -105,7 +107,8 @@ def read_csv(spark: SparkSession, path: str, ddl: str, decimal: str = ".", **opt
     raw = spark.read.parquet(parsed)
 
     grouping = "." if decimal == "," else ","
-    numbers = {c: F.translate(c, decimal + grouping, ".").try_cast("double") for c in amounts}
+    allowed = F.lit(rf"^[^{grouping}]*$|^[-+]?\d{{1,3}}([{grouping}]\d{{3}})+([{decimal}]\d*)?$")
+    numbers = {c: F.when(F.rlike(c, allowed), F.translate(c, decimal + grouping, ".").try_cast("double")) for c in amounts}
     unread = reduce(Column.__or__, [F.col(c).isNotNull() & n.isNull() for c, n in numbers.items()], F.lit(False))
     bad = F.col(CORRUPT).isNotNull() | unread
     texts = [c for c, t in types.items() if isinstance(t, T.StringType)] if own_marks else []
