@@ -43,8 +43,7 @@ def plain_collocations(docs: list[tuple[str | None, str | None]], least: int, mo
 
 
 def test_collocations_equal_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(collocations, "SHARD_PLACES", 500)
-    monkeypatch.setattr(collocations, "NUMBERED_WORDS", 20)
+    monkeypatch.setattr(collocations, "SHARD_WORDS", 500)
     texts = [(i, t) for i, t in odd_texts() if len(t or "") < 9999]
     texts += [(100 + i, f"{prose(60, i, 'ab')}. One two three, FOUR five\tsix seven eight! é\xa0x \x00 é\xa0x \x00\x0bone two; one two three") for i in range(60)]
     docs = documents(spark, texts).union(documents(spark, texts[9:40], lang=None)).union(documents(spark, [(1, "solo")], lang="few")).repartition(5)
@@ -72,7 +71,7 @@ def test_quotient_filters_lose_nothing(bits, quotient):
     found = Counter()
     for shard, lower, times in counter.shards(keys, counts):
         assert shard < 1 << quotient
-        for a, b, n in zip(*counter.pairs(shard, counter.remainders(lower)), np.frombuffer(times, "<u4")):
+        for a, b, n in zip(*counter.pairs(shard, counter.remainders(lower)), collocations.unpacked(times)):
             found[int(a), int(b)] += int(n)
     assert found == Counter(zip(left.tolist(), right.tolist()))
 

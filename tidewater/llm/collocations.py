@@ -3,18 +3,22 @@
 Texts become blocks of word numbers. Level by level, each block finds its
 phrases of two words, three and so on, as pairs of the shorter phrases that
 start at neighbouring places, and puts their counts into a quotient filter.
-Filters of all blocks are merged shard by shard. Only phrases that are frequent everywhere
-get numbers, which go back to the blocks and are paired at the next level.
+The filters of all blocks are merged shard by shard. Only phrases that are
+frequent in all blocks together get numbers, which go back to the blocks and
+are paired at the next level.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 from functools import reduce
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,8 +28,8 @@ from tidewater.llm.store import discard, documents, saved
 LEAST_COUNT, MOST_WORDS, MOST_PHRASES = 100, 5, 2000
 #: A phrase is left out if a longer one around it has this percentage of its occurrences.
 COVERED_PERCENT = 100
-#: Words that a task collects for a block, places of the corpus that a filter's shard stands for, and words numbered together.
-BLOCK_WORDS, SHARD_PLACES, NUMBERED_WORDS = 2_000_000, 2_000_000, 50_000
+#: Words that a task collects before it writes blocks, and words of the corpus for each shard of the filters.
+BLOCK_WORDS, SHARD_WORDS = 4_000_000, 2_000_000
 #: Longer texts are read in parts, cut between pieces.
 PART_BYTES = 8_000_000
 
@@ -36,10 +40,19 @@ NONE = np.uint32(0xFFFFFFFF)
 FILTER = "block long, shard int, keys binary, counts binary"
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """Unsigned 32-bit numbers, compressed byte by byte, as their upper bytes are much alike."""
+    return zstandard.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+
+
 class _Numbers(dict):
-    """Words by order of appearance; the end of a piece is number 0."""
+    """Words by order of appearance."""
 
-    def __missing__(self, word: bytes) -> int:
+    def __missing__(self, word: object) -> int:
         self[word] = len(self)
         return self[word]
 
@@ -54,8 +67,17 @@ def _parts(text: str | None) -> Iterator[list[bytes]]:
         start = end
 
 
+def _hashes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(zlib.crc32, words), np.uint32, len(words))
+
+
 def blocks(docs: DataFrame) -> DataFrame:
-    """Texts of one language each: distinct ``words`` with their ``counts``, and the ``places`` as indexes of words, NONE between pieces."""
+    """Texts of one language each, as numbers.
+
+    ``words`` are the distinct ones in the order of their hashes, ``counts``
+    says how often each occurs and ``size`` how often all do. ``places`` has
+    the index of each word of the texts, and NONE where a piece ends.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         made = TaskContext.get().partitionId() << 32
@@ -66,11 +88,14 @@ def blocks(docs: DataFrame) -> DataFrame:
             nonlocal made
             for lang, (numbers, parts) in held.items():
                 places = np.concatenate(parts)
-                counts = np.bincount(places, minlength=len(numbers))[1:]
-                columns = [pa.array([made]), pa.array([lang]), pa.array([[w.decode() for w in numbers][1:]], pa.list_(pa.string()))]
-                # Number 0, the end of a piece, wraps around to NONE.
-                columns += [pa.array([counts], pa.list_(pa.int64())), pa.array([(places - np.uint32(1)).tobytes()])]
-                yield pa.record_batch(columns, names=["block", "lang", "words", "counts", "places"])
+                # The end of a piece has number 0.
+                words = list(numbers)[1:]
+                order = np.argsort(_hashes(words), kind="stable")
+                index = np.full(len(numbers), NONE)
+                index[order + 1] = np.arange(len(order))
+                counts = np.bincount(places, minlength=len(numbers))[1:][order]
+                columns = [[made], [lang], [int(counts.sum())], [b" ".join([words[i] for i in order])], [packed(counts)], [packed(index[places])]]
+                yield pa.record_batch([pa.array(c) for c in columns], names=["block", "lang", "size", "words", "counts", "places"])
                 made += 1
 
         for batch in batches:
@@ -85,7 +110,43 @@ def blocks(docs: DataFrame) -> DataFrame:
         yield from rows()
 
     lang = F.coalesce(F.col("lang").cast("string"), F.lit("und"))
-    return docs.select(lang.alias("lang"), "text").mapInArrow(read, "block long, lang string, words array<string>, counts array<long>, places binary")
+    return docs.select(lang.alias("lang"), "text").mapInArrow(read, "block long, lang string, size long, words binary, counts binary, places binary")
+
+
+def merged_words(read: DataFrame, shards: int, least: int) -> DataFrame:
+    """The word counts of all blocks, added up shard by shard; a word's hash names its shard.
+
+    The rows are those of ``merged``, with ``lang`` and ``phrase`` in place of a pair.
+    """
+
+    def split(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for row in frame.itertuples():
+                words, counts = row.words.split(), unpacked(row.counts)
+                cuts = np.searchsorted(_hashes(words), np.arange(shards + 1, dtype=np.uint64) * (2**32 // shards))
+                parts = [(row.block, k, row.lang, b" ".join(words[a:b]), packed(counts[a:b])) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+                yield pd.DataFrame(parts, columns=["block", "shard", "lang", "words", "counts"])
+
+    def merge(rows: pd.DataFrame) -> pd.DataFrame:
+        shard, numbers = int(rows["shard"].iloc[0]), _Numbers()
+        own = [np.fromiter(map(numbers.__getitem__, zip(repeat(lang), words.split())), np.int64) for lang, words in zip(rows["lang"], rows["words"])]
+        totals = np.bincount(np.concatenate(own), np.concatenate([unpacked(c) for c in rows["counts"]])).astype(np.int64)
+        ids, often = _new_numbers(totals >= least, shard, shards)
+        out = [(b, shard, packed(ids[at]), None, None, None, None) for b, at in zip(rows["block"], own)]
+        names = [name for name, kept in zip(numbers, totals >= least) if kept]
+        out.append((None, shard, None, often, [lang for lang, _ in names], [word.decode() for _, word in names], totals[totals >= least]))
+        return pd.DataFrame(out, columns=["block", "shard", "ids", "id", "lang", "phrase", "f"]).astype({"block": "Int64"})
+
+    parts = read.select("block", "lang", "words", "counts").mapInPandas(split, "block long, shard int, lang string, words binary, counts binary")
+    return parts.groupBy("shard").applyInPandas(merge, "block long, shard int, ids binary, id array<long>, lang array<string>, phrase array<string>, f array<long>")
+
+
+def _new_numbers(often: np.ndarray, shard: int, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers that no other shard gives: one for each entry, NONE for rare ones, and those of the frequent ones alone."""
+    numbers = np.arange(often.sum()) * shards + shard
+    ids = np.full(len(often), NONE)
+    ids[often] = numbers
+    return ids, numbers
 
 
 class QuotientFilter:
@@ -117,12 +178,12 @@ class QuotientFilter:
         return x >> self._bits, x & (np.uint64(1) << self._bits) - np.uint64(1)
 
     def shards(self, keys: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, bytes, bytes]]:
-        """Each shard's part of sorted ``keys``, as bytes of remainders and counts."""
+        """Each shard's part of sorted ``keys``, as bytes of remainders and packed counts."""
         shard = keys >> self._rest
         starts = np.flatnonzero(np.r_[True, shard[1:] != shard[:-1]]) if len(keys) else []
         lower = (keys & (np.uint64(1) << self._rest) - np.uint64(1)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, : self._width]
         for a, b in zip(starts, [*starts[1:], len(keys)]):
-            yield int(shard[a]), lower[a:b].tobytes(), counts[a:b].astype("<u4").tobytes()
+            yield int(shard[a]), lower[a:b].tobytes(), packed(counts[a:b])
 
     def remainders(self, data: bytes) -> np.ndarray:
         lower = np.frombuffer(data, np.uint8).reshape(-1, self._width)
@@ -138,33 +199,25 @@ def _neighbours(places: np.ndarray, counter: QuotientFilter) -> tuple[np.ndarray
 def _block_rows(block: int, places: np.ndarray, counter: QuotientFilter) -> pd.DataFrame:
     """A block's places, in a row without a shard, and the filter of their pairs."""
     keys, counts = np.unique(_neighbours(places, counter)[1], return_counts=True)
-    rows = [(block, None, places.tobytes(), None), *((block, *part) for part in counter.shards(keys, counts))]
+    rows = [(block, None, packed(places), None), *((block, *part) for part in counter.shards(keys, counts))]
     return pd.DataFrame(rows, columns=["block", "shard", "keys", "counts"]).astype({"shard": "Int32"})
 
 
-def _numbering_words(counter: QuotientFilter) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
-    """Puts the numbers of frequent words (``place`` in the block's list, ``id``) in their places."""
-
-    def number(block: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        places = np.frombuffer(block["places"].iloc[0], "<u4")
-        # The last entry is for the ends of pieces and for rare words after the last frequent one.
-        ids = np.full(int(known["place"].max()) + 2 if len(known) else 1, NONE)
-        ids[known["place"]] = known["id"]
-        return _block_rows(block["block"].iloc[0], ids[np.minimum(places, len(ids) - 1)], counter)
-
-    return number
-
+def _numbering(counter: QuotientFilter, before: QuotientFilter | None = None) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    """Puts the numbers of frequent words or phrases where they start in a block, and counts their pairs.
 
-def _numbering_phrases(before: QuotientFilter, counter: QuotientFilter) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
-    """Puts the numbers of frequent phrases where they start; ``before`` is the filter that counted them."""
+    ``before`` is the filter that counted the phrases; without it the block's places are still indexes of its words.
+    """
 
     def number(block: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
-        places = np.frombuffer(block["keys"].iloc[0], "<u4")
-        at, keys = _neighbours(places, before)
-        numbered = np.full(len(places), NONE)
-        if len(at):
-            # The filter's entries come back in the order in which they were sent.
-            ids = np.concatenate([np.frombuffer(i, "<u4") for i in found.sort_values("shard")["ids"]])
+        places = unpacked(block["places"].iloc[0])
+        # The entries come back in the order in which they were sent; the last one stands for the ends of pieces.
+        ids = np.concatenate([*map(unpacked, found.sort_values("shard")["ids"]), [NONE]]).astype(np.uint32)
+        if before is None:
+            numbered = ids[np.minimum(places, len(ids) - 1)]
+        else:
+            numbered = np.full(len(places), NONE)
+            at, keys = _neighbours(places, before)
             numbered[at] = ids[np.unique(keys, return_inverse=True)[1]]
         return _block_rows(block["block"].iloc[0], numbered, counter)
 
@@ -183,14 +236,12 @@ def merged(filters: DataFrame, counter: QuotientFilter, shards: int, least: int)
         shard = int(rows["shard"].iloc[0])
         own = [counter.remainders(k) for k in rows["keys"]]
         keys, at = np.unique(np.concatenate(own), return_inverse=True)
-        totals = np.bincount(at, np.concatenate([np.frombuffer(c, "<u4") for c in rows["counts"]])).astype(np.int64)
+        totals = np.bincount(at, np.concatenate([unpacked(c) for c in rows["counts"]])).astype(np.int64)
         often = totals >= least
-        ids = np.full(len(keys), NONE)
-        numbers = np.arange(often.sum()) * shards + shard
-        ids[often] = numbers
+        ids, numbers = _new_numbers(often, shard, shards)
         left, right = counter.pairs(shard, keys[often])
         back = np.split(ids[at], np.cumsum([len(k) for k in own])[:-1])
-        out = [(b, shard, i.tobytes(), None, None, None, None) for b, i in zip(rows["block"], back)]
+        out = [(b, shard, packed(i), None, None, None, None) for b, i in zip(rows["block"], back)]
         out.append((None, shard, None, numbers, left.astype(np.int64), right.astype(np.int64), totals[often]))
         return pd.DataFrame(out, columns=["block", "shard", "ids", "id", "left", "right", "f"]).astype({"block": "Int64"})
 
@@ -211,43 +262,31 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, most_words: int
     the occurrences of the most frequent phrase one word longer around it
     (null if none is frequent). Languages: ``lang`` and ``n``, all its words.
     """
-    read = saved(blocks(docs), "word-blocks")
-    words = read.select("block", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "word"))
-    words = words.select("block", "lang", "place", "word.words", "word.counts").withColumnRenamed("words", "phrase")
-    totals = saved(words.groupBy("lang", "phrase").agg(F.sum("counts").alias("f")), "word-counts")
-    sizes = totals.groupBy("lang").agg(F.sum("f").alias("n"))
-    # Powers of two, so that the upper bits of a mixed pair are its shard.
-    places = totals.agg(F.sum("f")).first()[0] or 0
-    shards = 1 << max(0, int(places // SHARD_PLACES)).bit_length()
-
-    often = saved(totals.filter(F.col("f") >= least), "frequent-words")
-    groups = max(1, often.count() // NUMBERED_WORDS)
-    group = F.pmod(F.xxhash64("lang", "phrase"), F.lit(groups))
-    number = (F.row_number().over(Window.partitionBy(group).orderBy("lang", "phrase")) - 1) * groups + group
-    level = saved(often.select("lang", "phrase", F.col("phrase").alias("last"), "f", number.alias("id")), "phrases-1")
-    counter = _filter_for(level, shards)
-    known = words.join(level.select("lang", "phrase", "id"), ["lang", "phrase"]).select(F.col("block").alias("of"), "place", "id")
-    state = saved(read.select("block", "places").groupBy("block").cogroup(known.groupBy("of")).applyInPandas(_numbering_words(counter), FILTER), "phrase-places")
+    state = read = saved(blocks(docs), "word-blocks")
+    sizes = saved(read.groupBy("lang").agg(F.sum("size").alias("n")), "language-sizes")
+    # A power of two, so that the upper bits of a hash or a mixed pair are its shard.
+    shards = 1 << int((read.agg(F.sum("size")).first()[0] or 0) // SHARD_WORDS).bit_length()
+    found = saved(merged_words(read, shards, least), "phrase-filters")
+    words = found.filter("block is null").select(F.explode(F.arrays_zip("id", "lang", "phrase", "f")).alias("p"))
+    level = saved(words.select("p.*", F.col("p.phrase").alias("last")), "phrases-1")
+    counter, before = _filter_for(level, shards), None
     levels = []
     for size in range(2, most_words + 1):
+        places = state if before is None else state.filter("shard is null").withColumnRenamed("keys", "places")
+        ids = found.filter("block is not null").select("block", "shard", "ids")
+        following = places.select("block", "places").groupBy("block").cogroup(ids.groupBy("block")).applyInPandas(_numbering(counter, before), FILTER)
+        following = saved(following, "phrase-places")
+        discard(found, state)
+        state = following
         found = saved(merged(state.filter("shard is not null"), counter, shards, least), "phrase-filters")
         pairs = found.filter("block is null").select(F.explode(F.arrays_zip("id", "left", "right", "f")).alias("p")).select("p.*")
-        shorter = level.select("lang", "phrase", "last", "id")
-        texts = pairs.join(shorter.select(F.col("id").alias("left"), "lang", "phrase"), "left").join(shorter.select(F.col("id").alias("right"), "last"), "right")
+        texts = pairs.join(level.select(F.col("id").alias("left"), "lang", "phrase"), "left").join(level.select(F.col("id").alias("right"), "last"), "right")
         longer = saved(texts.select("id", "lang", F.concat_ws(" ", "phrase", "last").alias("phrase"), "last", "f", "left", "right"), f"phrases-{size}")
         around = longer.select(F.explode(F.array("left", "right")).alias("id"), "f").groupBy("id").agg(F.max("f").alias("longer"))
         levels.append(level.join(around, "id", "left").select("lang", "phrase", F.lit(size - 1).alias("size"), "f", "longer"))
-        level = longer
-        if size == most_words:
-            discard(found, state)
-            break
-        before, counter = counter, _filter_for(level, shards)
-        ids = found.filter("block is not null").select("block", "shard", "ids")
-        following = saved(state.filter("shard is null").select("block", "keys").groupBy("block").cogroup(ids.groupBy("block")).applyInPandas(_numbering_phrases(before, counter), FILTER), "phrase-places")
-        discard(found, state)
-        state = following
+        level, before, counter = longer, counter, _filter_for(longer, shards)
+    discard(found, state)
     levels.append(level.select("lang", "phrase", F.lit(most_words).alias("size"), "f", F.lit(None).cast("long").alias("longer")))
-    discard(read)
     return reduce(DataFrame.unionByName, levels), sizes
 
 
