@@ -312,8 +312,8 @@ def mine_collocations(docs: DataFrame, least: int = LEAST_COUNT, most_words: int
     score = F.call_function("div", F.lit(1000).cast("decimal(38,0)") * wide("a") * wide("n"), wide("l") * wide("r"))
     weakest = cuts.groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase"))
-    best = weakest.withColumn("rank", place.cast("long")).filter(F.col("rank") <= most)
-    return best.select("lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
+    best = weakest.withColumn("rank", place).filter(F.col("rank") <= most)
+    return best.select("lang", F.col("rank").cast("long"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
 
 
 def document_collocations(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from tidewater import model
 from tidewater.operators import merge, quality
 from tidewater.session import run_together
-from tidewater.sources.warehouse import Warehouse
+from tidewater.sources.warehouse import Version, Warehouse
 
 FACTS = ("fct_leads", "fct_sales")
 
@@ -80,7 +80,7 @@ def _violating(table: str, frame: DataFrame, states: dict[str, TableState], rows
 
 @dataclass
 class StoredFaults:
-    """What is known of a published fact version: whether it passed every check, else its rows with a lasting fault."""
+    """What is known of a published fact version: its rows with a lasting fault, and whether all others passed every check."""
 
     passed: bool
     rows: DataFrame
@@ -106,7 +106,40 @@ def stored_faults(wh: Warehouse, table: str, published: dict[str, TableState]) -
         record = {"violations": n, "folder": folder}
     if record["folder"] is None:
         return StoredFaults(True, empty)
-    return StoredFaults(False, wh.read_paths(table, [record["folder"]]), int(record["violations"]))
+    return StoredFaults(record.get("rest_passed", False), wh.read_paths(table, [record["folder"]]), int(record["violations"]))
+
+
+def published_states(wh: Warehouse) -> dict[str, TableState]:
+    """The published state of every warehouse table."""
+    states = {}
+    for table in model.WAREHOUSE_TABLES:
+        v = wh.current(table)
+        states[table] = TableState(wh.read(table), tuple(v.paths) if v else (), v.rows if v else 0)
+    return states
+
+
+def record_change(wh: Warehouse, before: Version | None, after: Version, delta: DataFrame, delta_rows: int) -> None:
+    """Keeps the check result of a fact version that a job published without the checks of a daily load.
+
+    ``delta`` are the rows it inserted or replaced. Only they and the rows
+    that broke a rule in the version ``before`` are read, so the next daily
+    load need not check the fact as a whole. Where that version was never
+    checked, or a parent table is missing, nothing is known and nothing kept.
+    """
+    table = after.table
+    record = {"violations": 0, "folder": None} if before is None else wh.check_record(table, before.number)
+    parents = {parent for child, _, parent, _ in model.FOREIGN_KEYS if child == table}
+    if record is None or any(wh.current(p) is None for p in parents):
+        return
+    key = model.PRIMARY_KEYS[table]
+    rows = delta
+    if record["folder"]:
+        old = wh.read_paths(table, [record["folder"]])
+        rows = merge.without_keys(old, delta.select(key).distinct(), key, delta_rows).unionByName(delta)
+    bad = _violating(table, rows, published_states(wh), int(record["violations"]) + delta_rows)
+    folder, n = wh.write_data(f"{table}/_violators", bad)
+    passed = record["folder"] is None or record.get("rest_passed", False)
+    wh.save_check_record(table, after.number, n, folder if n or not passed else None, passed)
 
 
 def unlinked_stored_rows(table: str, stored: DataFrame, faults: StoredFaults, states: dict[str, TableState]) -> DataFrame:

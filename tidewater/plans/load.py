@@ -35,7 +35,7 @@ from tidewater.plans import checks, ranges
 from tidewater.operators.clean import to_table_types
 from tidewater.session import run_together
 from tidewater.sources import tables
-from tidewater.sources.warehouse import Warehouse
+from tidewater.sources.warehouse import Version, Warehouse
 
 log = logging.getLogger("tidewater.load")
 
@@ -121,6 +121,14 @@ def sales_mark_stats() -> dict:
     return {"reservation_key": incremental.latest_reservation_key()}
 
 
+def later_sales_mark(previous: Version | None, observed: dict) -> dict:
+    """The mark metadata of a sale fact that gained rows with the ``observed`` mark; none if the stored rows' mark is unknown."""
+    if previous is not None and previous.rows and "reservation_key" not in previous.meta:
+        return {}
+    keys = [m["reservation_key"] for m in (observed, previous.meta if previous else {}) if m.get("reservation_key") is not None]
+    return {"reservation_key": max(keys) if keys else None}
+
+
 def lead_marks_of(wh: Warehouse, fct_leads: DataFrame) -> incremental.LeadMarks:
     """The lead marks of the published lead fact: from its metadata, or one aggregate job."""
     v = wh.current("fct_leads")
@@ -232,10 +240,7 @@ def prepare_load(
         "dim_lead_type": rows_before["dim_lead_type"] + n_leads,
         "dim_property_type": rows_before["dim_property_type"] + n_sales,
     }
-    published = {}
-    for t in model.WAREHOUSE_TABLES:
-        v = wh.current(t)
-        published[t] = checks.TableState(current[t], tuple(v.paths) if v else (), rows_before[t])
+    published = checks.published_states(wh)
     states = dict(published)
     for t, frame in typed.items():
         states[t] = checks.TableState(frame, (), bounds.get(t), pending=True)
@@ -270,9 +275,8 @@ def prepare_load(
         def write_sales() -> tuple[list[str], int, dict]:
             folder, rows, observed = wh.write_observed("fct_sales", sale_fact_batch, sales_mark_stats())
             previous = wh.current("fct_sales")
-            keys = [k for k in [observed["reservation_key"], previous.meta.get("reservation_key") if previous else None] if k is not None]
             paths = [*(previous.paths if previous else ()), folder]
-            return paths, rows_before["fct_sales"] + rows, {"reservation_key": max(keys) if keys else None}
+            return paths, rows_before["fct_sales"] + rows, later_sales_mark(previous, observed)
 
         writes: dict[str, object] = {t: (lambda t=t: write_table(t)) for t in PUBLISH_ORDER if t in typed and t not in ("fct_leads", "fct_sales")}
         if n_leads:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidewater import model
 from tidewater.operators import clean, dimensions, merge, quality
 from tidewater.operators.clean import to_table_types
-from tidewater.plans import steps
+from tidewater.plans import checks, ranges, steps
 from tidewater.plans.batches import CLEANED_LEADS_SQL, CLEANED_SALES_SQL, cleaned_leads, cleaned_sales
 from tidewater.session import new_work_dir
 from tidewater.sources import tables
@@ -52,12 +52,16 @@ def load_property_type_dimension(wh: Warehouse, cleaned: DataFrame) -> DataFrame
 
 
 def load_lead_fact(wh: Warehouse, cleaned_leads: DataFrame) -> DataFrame:
-    """Stage the shaped batch, then publish the lead fact with new leads inserted and known ones replaced."""
+    """Stage the shaped batch, then publish the lead fact with new leads inserted and known ones replaced.
+
+    Only the lead-id ranges that the batch touches are written anew.
+    """
     stage_replace(wh, "stg_leads", clean.shape_lead_fact(cleaned_leads))
     n = wh.rows("stg_leads")
     if n:
         batch = to_table_types(wh.read("stg_leads"), model.WAREHOUSE_DDL["fct_leads"])
-        wh.replace("fct_leads", merge.upsert(wh.read("fct_leads"), batch, "lead_id", n))
+        before = wh.current("fct_leads")
+        checks.record_change(wh, before, ranges.upsert_leads(wh, batch, n), batch, n)
     return wh.read("fct_leads")
 
 

@@ -23,7 +23,7 @@ from tidewater import model
 from tidewater.functions.dates import date_key
 from tidewater.operators import clean, dimensions, incremental, merge, quality
 from tidewater.operators.clean import INT_MAX, INT_MIN, to_table_types
-from tidewater.plans import load, ranges
+from tidewater.plans import checks, load, ranges
 from tidewater.plans.batches import TRANSFORMED_LEADS_SQL, TRANSFORMED_SALES_SQL
 from tidewater.session import new_work_dir
 from tidewater.sources.warehouse import Warehouse
@@ -150,6 +150,8 @@ def run_quarantined_load(spark: SparkSession, sources: load.Sources, wh: Warehou
     sizes["dim_property_type"] += n_property_types
     sizes["_batch"] = n_sales
     new_versions: dict[str, tuple] = {}
+    # The rows that a fact gains or that replace stored ones, and how many they are at most.
+    added: dict[str, tuple[DataFrame, int]] = {}
     if n_lead_types:
         folder, rows = wh.write_data("dim_lead_type", to_table_types(dimensions.upsert_lead_types(current["dim_lead_type"], lead_types), wh.ddl["dim_lead_type"]))
         new_versions["dim_lead_type"] = ([folder], rows)
@@ -172,22 +174,31 @@ def run_quarantined_load(spark: SparkSession, sources: load.Sources, wh: Warehou
     lead_fact = current["fct_leads"]
     if n_leads:
         batch = to_table_types(clean.shape_lead_fact(good_leads), model.WAREHOUSE_DDL["fct_leads"])
+        added["fct_leads"] = (batch, n_leads)
         new_versions["fct_leads"] = ranges.write_upsert(wh, ranges.plan_upsert(wh, current["fct_leads"], batch, n_leads))
         lead_fact = wh.read_paths("fct_leads", new_versions["fct_leads"][0])
 
     # Sales: divert, then append the rest.
-    judged_sales = sale_reasons(sales_batch, lead_fact, parents, sizes)
+    judged_path = new_work_dir(spark, "judged-sales")
+    sale_reasons(sales_batch, lead_fact, parents, sizes).write.parquet(judged_path)
+    judged_sales = spark.read.parquet(judged_path)
     folder, rows = wh.write_data("quarantine_sales", judged_sales.where(F.col("reason").isNotNull()))
     new_versions["quarantine_sales"] = ([folder], rows)
     if n_sales:
         good_sales = judged_sales.where(F.col("reason").isNull()).drop("reason")
-        folder, rows = wh.write_data("fct_sales", to_table_types(clean.shape_sale_fact(good_sales), model.WAREHOUSE_DDL["fct_sales"]))
+        shaped = to_table_types(clean.shape_sale_fact(good_sales), model.WAREHOUSE_DDL["fct_sales"])
+        folder, rows, observed = wh.write_observed("fct_sales", shaped, load.sales_mark_stats())
+        added["fct_sales"] = (wh.read_paths("fct_sales", [folder]), rows)
         previous = wh.current("fct_sales")
-        new_versions["fct_sales"] = ([*(previous.paths if previous else ()), folder], (previous.rows if previous else 0) + rows)
+        paths = [*(previous.paths if previous else ()), folder]
+        new_versions["fct_sales"] = (paths, (previous.rows if previous else 0) + rows, load.later_sales_mark(previous, observed))
 
+    before = {table: wh.current(table) for table in added}
     for table in [*load.PUBLISH_ORDER, "quarantine_leads", "quarantine_sales"]:
         if table in new_versions:
-            wh.publish(table, *new_versions[table])
+            published = wh.publish(table, *new_versions[table])
+            if table in added:
+                checks.record_change(wh, before[table], published, *added[table])
 
     diverted_leads = wh.read("quarantine_leads").select(F.lit("fct_leads").alias("table_name"), F.col("lead_id").alias("row_key"), "reason")
     diverted_sales = (

@@ -61,13 +61,20 @@ def plan_upsert(wh: Warehouse, current: DataFrame, batch: DataFrame, batch_rows:
     return RangedUpsert(untouched.unionByName(rewritten), kept, rewritten)
 
 
+def upsert_leads(wh: Warehouse, batch: DataFrame, batch_rows: int, meta: dict | None = None) -> Version:
+    """Upserts fact-shaped leads and publishes the new version; ranges without a lead of the batch keep their folders."""
+    paths, rows, own = write_upsert(wh, plan_upsert(wh, wh.read(TABLE), batch, batch_rows))
+    return wh.publish(TABLE, paths, rows, {**own, **(meta or {})})
+
+
 def write_upsert(wh: Warehouse, plan: RangedUpsert) -> tuple[list[str], int, dict]:
     """Write the touched ranges in one job; returns the version's paths, rows and metadata."""
     # Each range is written by a few tasks, not by all, so that it has few files.
     writer = F.pmod(F.xxhash64("lead_id"), F.lit(WRITERS_PER_RANGE))
     dealt = plan.rewritten.withColumn(RANGE_COLUMN, range_of("lead_id")).repartition(RANGE_COLUMN, writer)
     folder, _ = wh.write_data(TABLE, dealt, partition_by=RANGE_COLUMN)
-    written = wh.spark.read.parquet(folder)
+    # With its schema given, as there is no file if every row was diverted.
+    written = wh.spark.read.schema(dealt.schema).parquet(folder)
     stats = written.groupBy(RANGE_COLUMN).agg(
         F.count(F.lit(1)).alias("rows"),
         F.max("updated_at").cast("string").alias("updated_mark"),

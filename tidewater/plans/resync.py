@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidewater import model
 from tidewater.operators import clean
 from tidewater.operators.clean import to_table_types
-from tidewater.plans import loads, quarantine
+from tidewater.plans import checks, load, loads, quarantine, ranges
 from tidewater.plans.batches import CLEANED_LEADS_SQL, CLEANED_SALES_SQL
 from tidewater.session import new_work_dir
 from tidewater.sources import tables
@@ -74,18 +74,30 @@ def resync(wh: Warehouse, leads: DataFrame, sales: DataFrame) -> DataFrame:
     simply unchanged. ``rejected`` keys keep their stored row: a value does not
     fit its column, the source rows of a sale contradict each other, or the
     sale's lead is unknown. Stored rows that the source lacks stay
-    (``not_in_source``). Running it again inserts and replaces nothing.
+    (``not_in_source``). Running it again inserts and replaces nothing, and a
+    fact without a difference keeps its version.
     """
-    compared, versions = {}, {}
+    compared, changed, counts, written = {}, {}, {}, {}
+    known_leads = wh.read("fct_leads")
     for table in ("fct_leads", "fct_sales"):
-        wanted = wanted_leads(leads) if table == "fct_leads" else with_known_leads(wanted_sales(sales), wh.read_paths("fct_leads", [versions["fct_leads"][0]]))
+        wanted = wanted_leads(leads) if table == "fct_leads" else with_known_leads(wanted_sales(sales), known_leads)
         # Compared once: the new version and the report both read the result.
         path = new_work_dir(wh.spark, f"resync-{table}")
         compare(wanted, wh.read(table)).write.parquet(path)
         compared[table] = wh.spark.read.parquet(path)
-        versions[table] = wh.write_data(table, compared[table].where(F.col("row").isNotNull()).select("row.*"))
-    for table, (folder, rows) in versions.items():
-        wh.publish(table, [folder], rows)
+        changed[table] = to_table_types(compared[table].where(F.col("action").isin("inserted", "replaced")).select("row.*"), wh.ddl[table])
+        counts[table] = changed[table].count()
+        if table == "fct_leads" and counts[table]:
+            # Only the lead-id ranges with a difference are written anew.
+            written[table] = ranges.write_upsert(wh, ranges.plan_upsert(wh, wh.read(table), changed[table], counts[table]))
+            known_leads = wh.read_paths(table, written[table][0])
+        elif counts[table]:
+            folder, rows, marks = wh.write_observed(table, compared[table].where(F.col("row").isNotNull()).select("row.*"), load.sales_mark_stats())
+            written[table] = [folder], rows, marks
+    before = {table: wh.current(table) for table in written}
+    after = {table: wh.publish(table, *new) for table, new in written.items()}
+    for table, version in after.items():
+        checks.record_change(wh, before[table], version, changed[table], counts[table])
     reports = [rows.where(F.col("action").isNotNull()).select(F.lit(table).alias("table_name"), "row_key", "action") for table, rows in compared.items()]
     return reports[0].unionByName(reports[1])
 

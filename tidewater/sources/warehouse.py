@@ -32,6 +32,8 @@ from tidewater.operators.clean import to_table_types
 
 COMMITS = "_commits"
 CHECKS = "_verified"
+#: Metadata that stays with a table whoever publishes it: the last micro-batch that each stream has written.
+STREAM_BATCHES = "stream_batch"
 
 
 @dataclass(frozen=True)
@@ -156,12 +158,18 @@ class Warehouse:
         return folder, rows
 
     def publish(self, table: str, paths: list[str] | tuple[str, ...], rows: int, meta: dict | None = None) -> Version:
-        """Make ``paths`` the next version of ``table`` in one atomic step."""
+        """Make ``paths`` the next version of ``table`` in one atomic step.
+
+        The positions of streams are carried over, so that a micro-batch is
+        not applied again because another job has published in between.
+        """
         previous = self.current(table)
         n = 1 if previous is None else previous.number + 1
-        body = {"paths": list(paths), "rows": int(rows), "meta": meta or {}}
+        lasting = {k: v for k, v in (previous.meta if previous else {}).items() if k == STREAM_BATCHES}
+        meta = {**lasting, **(meta or {})}
+        body = {"paths": list(paths), "rows": int(rows), "meta": meta}
         self._write_new_file(self._path(table, COMMITS), f"{n:010d}.json", json.dumps(body))
-        return Version(table, n, tuple(paths), int(rows), meta or {})
+        return Version(table, n, tuple(paths), int(rows), meta)
 
     def replace(self, table: str, df: DataFrame, meta: dict | None = None, observe: dict[str, Column] | None = None) -> Version:
         """Write ``df`` as the complete new version of ``table`` and publish it.
@@ -180,11 +188,15 @@ class Warehouse:
             return None
         return json.loads(self._read_text(path))
 
-    def save_check_record(self, table: str, number: int, violations: int, folder: str | None) -> None:
-        """Keep the key-check result of a version: its violation count and a folder of the violating rows."""
+    def save_check_record(self, table: str, number: int, violations: int, folder: str | None, rest_passed: bool = False) -> None:
+        """Keep the key-check result of a version: its violation count and a folder of the violating rows.
+
+        ``rest_passed`` says that all rows outside the folder passed every check, those against dimensions too.
+        """
         name = f"{number:010d}.json"
         if not self._fs.exists(self._path(table, CHECKS, name)):
-            self._write_new_file(self._path(table, CHECKS), name, json.dumps({"violations": violations, "folder": folder}))
+            record = {"violations": violations, "folder": folder, "rest_passed": rest_passed}
+            self._write_new_file(self._path(table, CHECKS), name, json.dumps(record))
 
     def adopt(self, table: str, paths: list[str], meta: dict | None = None, observe: dict[str, Column] | None = None) -> Version:
         """Publish existing Parquet files (for example an export of a running warehouse) as a version.

@@ -23,7 +23,7 @@ from tidewater.functions.dates import wall_clock_micros
 from tidewater.functions.text import with_call_time_label
 from tidewater.operators import clean
 from tidewater.operators.clean import to_table_types
-from tidewater.plans import ranges
+from tidewater.plans import checks, ranges
 from tidewater.plans.batches import CLEANED_LEADS_SQL
 from tidewater.session import new_work_dir
 from tidewater.sources import tables
@@ -69,8 +69,9 @@ def upsert_batch(wh: Warehouse, stream: str = STREAM):
         n = changed.count()
         if n:
             # Only the lead-id ranges that the batch touches are rewritten.
-            paths, rows, meta = ranges.write_upsert(wh, ranges.plan_upsert(wh, wh.read("fct_leads"), changed, n))
-            wh.publish("fct_leads", paths, rows, meta | commit_meta(wh, "fct_leads", stream, batch_id))
+            before = wh.current("fct_leads")
+            after = ranges.upsert_leads(wh, changed, n, commit_meta(wh, "fct_leads", stream, batch_id))
+            checks.record_change(wh, before, after, changed, n)
         changed.unpersist()
 
     return write

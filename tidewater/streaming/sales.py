@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidewater import model
 from tidewater.operators import clean, merge
 from tidewater.operators.clean import to_table_types
+from tidewater.plans import checks, load
 from tidewater.plans.batches import CLEANED_SALES_SQL
 from tidewater.session import new_work_dir
 from tidewater.sources import tables
@@ -35,12 +36,15 @@ def append_batch(wh: Warehouse, stream: str = STREAM):
         if already_committed(wh, "fct_sales", stream, batch_id):
             return
         unique = batch.dropDuplicates(["sale_id"]).persist()
-        folder, rows = wh.write_data("fct_sales", merge.skip_stored(unique, wh.read("fct_sales"), "sale_id"))
+        unseen = merge.skip_stored(unique, wh.read("fct_sales"), "sale_id")
+        folder, rows, observed = wh.write_observed("fct_sales", unseen, load.sales_mark_stats())
         unique.unpersist()
         previous = wh.current("fct_sales")
         paths = [*(previous.paths if previous else ()), *([folder] if rows else [])]
         total = (previous.rows if previous else 0) + rows
-        wh.publish("fct_sales", paths, total, commit_meta(wh, "fct_sales", stream, batch_id))
+        meta = load.later_sales_mark(previous, observed) | commit_meta(wh, "fct_sales", stream, batch_id)
+        after = wh.publish("fct_sales", paths, total, meta)
+        checks.record_change(wh, previous, after, wh.read_paths("fct_sales", [folder]), rows)
 
     return write
 

@@ -11,24 +11,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater import model
-from tidewater.sources.warehouse import Warehouse
-
-BATCH_META = "stream_batch"
+from tidewater.sources.warehouse import STREAM_BATCHES, Warehouse
 
 
 def already_committed(wh: Warehouse, table: str, stream: str, batch_id: int) -> bool:
     v = wh.current(table)
     if v is None:
         return False
-    done = v.meta.get(BATCH_META, {}).get(stream)
+    done = v.meta.get(STREAM_BATCHES, {}).get(stream)
     return done is not None and int(done) >= batch_id
 
 
 def commit_meta(wh: Warehouse, table: str, stream: str, batch_id: int) -> dict:
     v = wh.current(table)
-    previous = dict(v.meta.get(BATCH_META, {})) if v is not None else {}
+    previous = dict(v.meta.get(STREAM_BATCHES, {})) if v is not None else {}
     previous[stream] = batch_id
-    return {BATCH_META: previous}
+    return {STREAM_BATCHES: previous}
 
 
 def stream_source(spark: SparkSession, path: str, ddl: str, files_per_batch: int | None = None) -> DataFrame:
