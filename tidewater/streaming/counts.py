@@ -25,28 +25,13 @@ from tidewater.functions.dates import instant_wall_clock, wall_clock_instant
 from tidewater.session import new_work_dir
 from tidewater.sources import tables
 from tidewater.sources.warehouse import Warehouse
-from tidewater.streaming.sink import already_committed, commit_meta, run_to_end, stream_source
+from tidewater.streaming.sink import append_batch, run_to_end, start_stateful, stream_source
 
 DAY_LEAD_DDL = "day date, lead_id bigint, rows bigint"
 HOURLY_DDL = "compound_id bigint, hour timestamp_ntz, reservations bigint"
 DEFAULT_LATENESS = "2 hours"
 
 
-def _append_counts(wh: Warehouse, table: str, stream: str):
-    """A foreachBatch function appending the changed counts of each micro-batch, once."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        if already_committed(wh, table, stream, batch_id):
-            return
-        folder, rows = wh.write_data(table, batch)
-        previous = wh.current(table)
-        paths = [*(previous.paths if previous else ()), *([folder] if rows else [])]
-        total = (previous.rows if previous else 0) + rows
-        wh.publish(table, paths, total, commit_meta(wh, table, stream, batch_id))
-
-    return write
-
-
 def latest_counts(appended: DataFrame, keys: list[str], count: str) -> DataFrame:
     """The current count per key: the largest appended, since counts only grow (null keys group together)."""
     return appended.groupBy(*keys).agg(F.max(count).alias(count))
@@ -59,13 +44,12 @@ def start_daily_lead_counts(spark: SparkSession, source_path: str, wh: Warehouse
         .groupBy(F.col("created_at").cast("date").alias("day"), F.col("id").alias("lead_id"))
         .agg(F.count(F.lit(1)).alias("rows"))
     )
-    return (
+    writer = (
         pairs.writeStream.outputMode("update")
         .option("checkpointLocation", f"{wh.root}/_streams/daily_lead_counts")
-        .foreachBatch(_append_counts(wh, "day_lead_rows", "daily_lead_counts"))
-        .trigger(availableNow=True)
-        .start()
+        .foreachBatch(append_batch(wh, "day_lead_rows", "daily_lead_counts"))
     )
+    return start_stateful(writer, spark)
 
 
 def daily_counts(wh: Warehouse) -> DataFrame:
@@ -91,13 +75,12 @@ def start_hourly_reservations(
         .agg(F.count(F.lit(1)).alias("reservations"))
         .select("compound_id", instant_wall_clock(F.col("w.start")).alias("hour"), "reservations")
     )
-    return (
+    writer = (
         hourly.writeStream.outputMode("update")
         .option("checkpointLocation", f"{wh.root}/_streams/hourly_reservations")
-        .foreachBatch(_append_counts(wh, "hourly_reservations", "hourly_reservations"))
-        .trigger(availableNow=True)
-        .start()
+        .foreachBatch(append_batch(wh, "hourly_reservations", "hourly_reservations"))
     )
+    return start_stateful(writer, spark)
 
 
 def late_reservations_stream(spark: SparkSession, source_dir: str, lateness: str = DEFAULT_LATENESS) -> DataFrame:

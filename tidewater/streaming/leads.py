@@ -28,7 +28,7 @@ from tidewater.plans.batches import CLEANED_LEADS_SQL
 from tidewater.session import new_work_dir
 from tidewater.sources import tables
 from tidewater.sources.warehouse import Warehouse
-from tidewater.streaming.sink import already_committed, commit_meta, run_to_end, stream_source
+from tidewater.streaming.sink import already_committed, commit_meta, run_to_end, start_stateful, stream_source
 
 STREAM = "leads_upsert"
 
@@ -42,15 +42,16 @@ def winner_key(columns: list[str]) -> Column:
         if c in ("lead_id", "updated_at"):
             continue
         parts += [F.col(c).isNull().alias(f"k_null_{c}"), F.col(c).alias(f"k_{c}")]
-    parts.append(F.struct(*[F.col(c) for c in columns]).alias("row"))
-    return F.struct(*parts)
+    # Its exact value for the row; all other columns are read from the key parts.
+    return F.struct(*parts, F.col("updated_at"))
 
 
 def winners(filled: DataFrame) -> DataFrame:
     """lead_id and its winning filled row, as a (streaming or batch) aggregation."""
     columns = filled.columns
     best = filled.groupBy("lead_id").agg(F.min(winner_key(columns)).alias("best"))
-    return best.select("best.row.*")
+    kept = {"lead_id": F.col("lead_id"), "updated_at": F.col("best.updated_at")}
+    return best.select(*[kept.get(c, F.col(f"best.k_{c}")).alias(c) for c in columns])
 
 
 def finish(winning: DataFrame) -> DataFrame:
@@ -81,13 +82,12 @@ def start_leads_upsert(spark: SparkSession, source_path: str, wh: Warehouse, fil
     """Start the stream from ``source_path`` (a Parquet file or folder of lead exports) into ``wh``."""
     source = stream_source(spark, source_path, model.SOURCE_LEADS_DDL, files_per_batch)
     best = winners(clean.fill_lead_defaults(clean.project_leads(source)))
-    return (
+    writer = (
         best.writeStream.outputMode("update")
         .option("checkpointLocation", f"{wh.root}/_streams/{STREAM}")
         .foreachBatch(upsert_batch(wh))
-        .trigger(availableNow=True)
-        .start()
     )
+    return start_stateful(writer, spark)
 
 
 def leads_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:

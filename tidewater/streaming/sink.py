@@ -8,11 +8,17 @@ a restart neither loses nor repeats input.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidewater import model
 from tidewater.sources.warehouse import STREAM_BATCHES, Warehouse
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def already_committed(wh: Warehouse, table: str, stream: str, batch_id: int) -> bool:
     v = wh.current(table)
@@ -29,6 +35,31 @@ def commit_meta(wh: Warehouse, table: str, stream: str, batch_id: int) -> dict:
     return {STREAM_BATCHES: previous}
 
 
+def append_batch(wh: Warehouse, table: str, stream: str) -> Callable[[DataFrame, int], None]:
+    """A foreachBatch function appending each micro-batch's rows to a table, once."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if already_committed(wh, table, stream, batch_id):
+            return
+        folder, rows = wh.write_data(table, batch)
+        previous = wh.current(table)
+        paths = [*(previous.paths if previous else ()), *([folder] if rows else [])]
+        wh.publish(table, paths, (previous.rows if previous else 0) + rows, commit_meta(wh, table, stream, batch_id))
+
+    return write
+
+
+def start_stateful(writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:
+    """Starts a stream whose state grows with its keys: it is kept in RocksDB, on disk, and not in executor memory."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        # The query takes over the settings as they are when it starts.
+        return writer.trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
 def stream_source(spark: SparkSession, path: str, ddl: str, files_per_batch: int | None = None) -> DataFrame:
     """A Parquet file or folder read as a stream with its declared schema (types never inferred)."""
     reader = spark.readStream.schema(model.schema(ddl))
