@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.session import new_work_dir
+from tidewater.sources.working import saved
 
 
 def as_of(events: DataFrame, states: DataFrame, key: str, event_time: str, state_time: str) -> DataFrame:
@@ -58,3 +59,24 @@ def unbroken(first: str, last: str, *keys: str) -> tuple[Column, Column]:
     reached = F.max(last).over(in_turn.rowsBetween(Window.unboundedPreceding, -1))
     starts = F.coalesce(F.col(first) > F.date_add(reached, 1), F.lit(True))
     return starts, F.sum(F.col("starts").cast("int")).over(in_turn.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+
+def steps_in_order(rows: DataFrame, key: str, order: list[str], place: str, start: Column, end: str, purpose: str) -> DataFrame:
+    """``origin``, ``target`` and ``steps``: how often one ``place`` follows another among rows of a key.
+
+    Each key's rows are taken by ``order``, which no two of them share. A step
+    leads from ``start`` to the first one, and from the last one to its
+    ``end``. The rows are sorted into ranges that may divide a key, and the
+    steps between ranges are added, so a key with most of the rows keeps all
+    tasks busy.
+    """
+    rows = rows.select(F.col(key).alias("key"), F.struct(*order).alias("at"), F.col(place).alias("place"), F.col(end).alias("end"))
+    placed = saved(rows.repartitionByRange("key", "at").withColumn("range", F.spark_partition_id()), purpose)
+
+    inside = placed.select(F.lag("place").over(Window.partitionBy("key", "range").orderBy("at")).alias("origin"), F.col("place").alias("target"))
+    borders = placed.groupBy("key", "range").agg(F.min_by("place", "at").alias("first"), F.max_by(F.struct("place", "end"), "at").alias("last"))
+    by_range = Window.partitionBy("key").orderBy("range")
+    borders = borders.select("first", "last", F.lag("last.place").over(by_range).alias("before"), F.lead("range").over(by_range).isNull().alias("ends"))
+    between = borders.select(F.coalesce("before", start).alias("origin"), F.col("first").alias("target"))
+    ends = borders.where("ends").select(F.col("last.place").alias("origin"), F.col("last.end").alias("target"))
+    return inside.where("origin is not null").unionByName(between).unionByName(ends).groupBy("origin", "target").agg(F.count(F.lit(1)).alias("steps"))
