@@ -10,8 +10,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.components import components, stars
+from tidewater.llm.components import stars
 from tidewater.llm.store import saved
+from tidewater.operators.components import components
 
 LEAST_COSINE = 0.95
 #: The codebooks are fitted on so many vector components at most.

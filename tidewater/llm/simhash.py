@@ -11,8 +11,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.components import components, stars
+from tidewater.llm.components import stars
 from tidewater.llm.store import documents, saved
+from tidewater.operators.components import components
 
 SHINGLE_WORDS, MOST_BITS = 3, 3
 SEED = 42

@@ -1,32 +1,14 @@
-"""Working tables: written once to shared storage, so later steps neither recompute nor lose them."""
+"""The corpus tables of a folder, and working tables on shared storage."""
 
 from __future__ import annotations
 
-from weakref import WeakKeyDictionary
+from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import DataFrame
+from tidewater.sources.working import discard, saved
 
-from tidewater.session import new_work_dir
+__all__ = ["discard", "documents", "saved"]
 
-_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
-
-def saved(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written as Parquet under the cluster's checkpoint folder and read back."""
-    path = new_work_dir(df.sparkSession, purpose)
-    df.write.option("compression", "zstd").parquet(path)
-    table = df.sparkSession.read.schema(df.schema).parquet(path)
-    _folders[table] = path
-    return table
-
-
-def discard(*tables: DataFrame) -> None:
-    """Deletes tables that ``saved`` returned, once no result reads them any more."""
-    for table in tables:
-        path = table.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
-        path.getFileSystem(table.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
-
-
-def documents(spark, folder: str) -> DataFrame:
+def documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents table of a folder."""
     return spark.read.parquet(f"{folder}/documents.parquet")
