@@ -59,3 +59,18 @@ def test_each_lead_is_reported_once_when_it_falls_due(spark, tmp_path):
     assert arrive((2, None, "2024-01-08"), (5, "2024-01-09 00:00:01", None)) == [1]
     assert arrive((3, None, "2024-01-12"), (1, "2024-01-01", "2024-01-12")) == [1, 3]
     assert arrive((1, "2024-01-01", None), (6, "2024-03-01", None)) == [1, 3, 5]
+
+
+def test_many_leads_share_a_state(spark, tmp_path):
+    wh, inbox, first = Warehouse(spark, str(tmp_path / "wh"), waits.REPORTS), f"{tmp_path}/leads", 2**53
+    # Made-up leads, of which every third is contacted in time. A float could not tell their ids apart.
+    contact = F.when(F.col("id") % 3 == 0, F.lit("2024-01-05").cast("timestamp_ntz"))
+    made = spark.range(first, first + 5000).select("id", F.lit("2024-01-01").cast("timestamp_ntz").alias("created_at"), contact.alias("date_of_last_contact"))
+    made.write.parquet(inbox)
+    query = waits.start_uncontacted_leads(spark, inbox, wh)
+    run_to_end(query)
+    # Each row of state costs a call of Python whenever it changes or falls due.
+    assert 0 < query.lastProgress["stateOperators"][0]["numRowsTotal"] < 2500
+    waits.tick(wh, "uncontacted_leads", "2024-02-01")
+    run_to_end(waits.start_uncontacted_leads(spark, inbox, wh))
+    assert sorted(r["lead_id"] for r in wh.read("uncontacted_leads").collect()) == [i for i in range(first, first + 5000) if i % 3]

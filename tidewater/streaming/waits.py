@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,12 @@ MATCH_HOURS, MATCH_LATENESS = 60 * 24, "7 days"
 CONTACT_HOURS, CONTACT_LATENESS = 7 * 24, "1 day"
 TICK = "at timestamp"
 NO_LEAD = -(2**63)
+#: Leads wait for their contact in so many parts, as one call of Python per lead takes far longer than its work.
+#: Stored state depends on the number: a stream started with another one cannot go on.
+LEAD_PARTS = 1024
+#: What a part keeps of each lead, times in microseconds. A reported lead counts as contacted at ``REPORTED``, so it is never due again.
+LEAD_TIMES = ["id", "created", "contact"]
+NEVER, REPORTED = 2**63 - 1, -(2**63)
 
 
 def tick(wh: Warehouse, stream: str, at: str) -> None:
@@ -103,23 +110,28 @@ RESERVATION_MATCH_SQL = (
 )
 
 
+def _earliest(rows: np.ndarray) -> np.ndarray:
+    """One row of ``LEAD_TIMES`` per lead, with the earliest of its times."""
+    rows = rows[np.argsort(rows[:, 0])]
+    first = np.append(True, rows[1:, 0] != rows[:-1, 0])
+    return np.minimum.reduceat(rows, np.flatnonzero(first))
+
+
 def _due_leads(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keeps a lead's creation and first contact, and reports it when its time has run out without one."""
-    created, contact, reported = state.getOption or (None, None, False)
-    for frame in frames:
-        for contacted, at in frame.groupby("contacted")["micros"].min().items():
-            if contacted:
-                contact = int(at) if contact is None else min(contact, int(at))
-            else:
-                created = int(at) if created is None else min(created, int(at))
-    due = None if created is None else created + CONTACT_HOURS * 3_600_000_000
-    if due is not None and not reported and (contact is None or contact > due):
-        if state.hasTimedOut or due // 1000 < state.getCurrentWatermarkMs():
-            reported = True
-            yield pd.DataFrame({"lead_id": [key[0]], "created": [created], "due": [due]})
-        else:
-            state.setTimeoutTimestamp(due // 1000)
-    state.update((created, contact, reported))
+    """Keeps the creation and first contact of a part of the leads, and reports those whose time has run out without one."""
+    known = [np.frombuffer(stored, "int64").reshape(-1, len(LEAD_TIMES)) for stored in state.getOption or ()]
+    new = [np.column_stack([frame[name].to_numpy("int64") for name in LEAD_TIMES]) for frame in frames]
+    leads = _earliest(np.concatenate([*known, *new]))
+    lead_id, created, contact = leads.T
+    due = np.where(created == NEVER, NEVER, created + CONTACT_HOURS * 3_600_000_000)
+    waits = contact > due
+    over = waits & (due // 1000 < state.getCurrentWatermarkMs())
+    if over.any():
+        yield pd.DataFrame({"lead_id": lead_id[over], "created": created[over], "due": due[over]})
+        contact[over] = REPORTED
+    state.update((leads.tobytes(),))
+    if (waits & ~over).any():
+        state.setTimeoutTimestamp(int(due[waits & ~over].min()) // 1000)
 
 
 def start_uncontacted_leads(spark: SparkSession, source_path: str, wh: Warehouse, files_per_batch: int | None = None):
@@ -127,14 +139,18 @@ def start_uncontacted_leads(spark: SparkSession, source_path: str, wh: Warehouse
     source = stream_source(spark, source_path, model.SOURCE_LEADS_DDL, files_per_batch)
     event = lambda time, contacted: F.struct(F.col(time).alias("at"), F.lit(contacted).alias("contacted"))
     events = source.select("id", F.explode(F.array(event("created_at", False), event("date_of_last_contact", True))).alias("e")).where("e.at is not null")
-    events = events.select("id", "e.contacted", wall_clock_micros("e.at").alias("micros"), wall_clock_instant("e.at").alias("at"))
+    micros = wall_clock_micros("e.at")
+    events = events.select("id", F.when(~F.col("e.contacted"), micros).alias("created"), F.when(F.col("e.contacted"), micros).alias("contact"), wall_clock_instant("e.at").alias("at"))
     events = events.unionByName(_ticks(wh, "uncontacted_leads", "at"), allowMissingColumns=True).withWatermark("at", CONTACT_LATENESS)
     # Ticks are events of no lead. They must pass here, as a filter would drop them before their time is taken.
-    due = events.groupBy("id").applyInPandasWithState(
-        _due_leads, "lead_id long, created long, due long", "created long, contact long, reported boolean", "append", GroupStateTimeout.EventTimeTimeout
+    # No number may be null, as pandas would turn its column into floats, which cannot hold every id.
+    whole = [F.coalesce(F.col(name), F.lit(none)).alias(name) for name, none in zip(LEAD_TIMES, (NO_LEAD, NEVER, NEVER))]
+    events = events.select(*whole, "at").withColumn("part", F.pmod(F.hash("id"), F.lit(LEAD_PARTS)))
+    due = events.groupBy("part").applyInPandasWithState(
+        _due_leads, "lead_id long, created long, due long", "leads binary", "append", GroupStateTimeout.EventTimeTimeout
     )
     clock = lambda micros: instant_wall_clock(F.timestamp_micros(micros))
-    found = due.select("lead_id", clock("created").alias("created_at"), clock("due").alias("due_at"))
+    found = due.select(F.nullif("lead_id", F.lit(NO_LEAD)).alias("lead_id"), clock("created").alias("created_at"), clock("due").alias("due_at"))
     writer = found.writeStream.outputMode("append").option("checkpointLocation", f"{wh.root}/_streams/uncontacted_leads")
     return start_stateful(writer.foreachBatch(append_batch(wh, "uncontacted_leads", "uncontacted_leads")), spark)
 
