@@ -57,12 +57,16 @@ def learn(leads: DataFrame) -> PipelineModel:
     rows = leads.select("lead_source", "campaign", "budget", "bought", F.lit(1.0).alias("weight")).unionByName(nobody, allowMissingColumns=True)
     count = rows.count()
     features = ["lead_source", "campaign", "budget_step"]
-    return Pipeline(stages=[
+    fitted = Pipeline(stages=[
         QuantileDiscretizer(inputCol="budget", outputCol="budget_step", numBuckets=BUDGET_STEPS, handleInvalid="keep"),
         FeatureHasher(inputCols=features, outputCol="features", numFeatures=WEIGHTS, categoricalCols=["budget_step"]),
         # The penalty is weighed against the mean loss, so it fades as leads are added.
         LogisticRegression(labelCol="bought", weightCol="weight", regParam=DOUBT / count, standardization=False),
     ]).fit(rows)
+    # A fitted model holds on to the session, which cannot always be sent to executors; a loaded one does not.
+    folder = new_work_dir(leads.sparkSession, "fitted-model")
+    fitted.write().save(folder)
+    return PipelineModel.load(folder)
 
 
 def score(model: PipelineModel, leads: DataFrame) -> DataFrame:
